@@ -8,10 +8,17 @@ whole chain from Parquet scan to ranked report is one Catalyst plan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally import tables
+from logtally.functions.arguments import run_decisions
 from logtally.operators import approx, counts, quality, ranking, records
+from logtally.plans import jobs, runs
+from logtally.session import new_work_dir
+from logtally.sinks import console
+from logtally.sinks import tables as table_sinks
 
 DEFAULT_TOP_N = 5
 
@@ -128,3 +135,57 @@ def approx_top_hosts_per_day(spark: SparkSession, tables_dir: str, n: int = DEFA
 
 def approx_top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.URL_KEYS)
+
+
+# -- deliveries ----------------------------------------------------------------
+
+
+def console_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, out=None) -> DataFrame:
+    """Print the whole daily top-N pair report (every row, values whole); return its rows."""
+    report = top_pairs_per_day(spark, tables_dir, n)
+    console.print_report(report, jobs.report_order(counts.PAIR_KEYS), out)
+    return report
+
+
+def csv_report_roundtrip(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, path: str | None = None) -> DataFrame:
+    """Write the daily top-N pair report as one headerless CSV file and read it back."""
+    path = path or new_work_dir(spark, "csv-report")
+    return jobs.deliver(spark, top_pairs_per_day(spark, tables_dir, n), counts.PAIR_KEYS, "csv", path)
+
+
+CLEAN_RECORDS_SCHEMA = "hostname string, url string, accessDate date"
+
+
+def land_clean_records(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the accepted records as a table partitioned by day (NULL day included)
+    and return the table as read back.  A rerun replaces the table."""
+    path = path or new_work_dir(spark, "clean-records")
+    table_sinks.write_day_partitioned(_clean(spark, tables_dir), path)
+    return table_sinks.read_day_partitioned(spark, path, CLEAN_RECORDS_SCHEMA)
+
+
+# -- submitted runs ------------------------------------------------------------
+
+
+def validate_run_arguments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per submitted run: valid, top_n, ranking_used, sink and the reason if invalid."""
+    return run_decisions(tables.job_runs(spark, tables_dir))
+
+
+def run_requested_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None, out=None) -> DataFrame:
+    """Serve every valid submitted run with the report it asks for; return all rows.
+
+    Console runs are printed to ``out`` (default: a text file in the work
+    folder), CSV runs are written under the work folder.
+    """
+    work_dir = work_dir or new_work_dir(spark, "runs")
+    close = None
+    if out is None and not work_dir.startswith(("hdfs:", "s3", "gs:", "abfs")):
+        local = work_dir[len("file:"):] if work_dir.startswith("file:") else work_dir
+        os.makedirs(local, exist_ok=True)
+        out = close = open(os.path.join(local, "console.txt"), "w", encoding="utf-8")
+    try:
+        return runs.serve_runs(spark, tables.job_runs(spark, tables_dir), _lines(spark, tables_dir), work_dir, out)
+    finally:
+        if close is not None:
+            close.close()
