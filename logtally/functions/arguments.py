@@ -83,7 +83,7 @@ def check_arguments(env_arg: str | None, n_arg: str | None, ranking: str | None
 def top_n_value(n_arg: Column) -> Column:
     """N as INT, or NULL when the text is not a valid N."""
     ascii_text = F.translate(n_arg, UNICODE_DIGITS, ASCII_VALUES)
-    shaped = ascii_text.rlike(r"^[+-]?[0-9]+$")
+    shaped = ascii_text.rlike(r"^[+-]?[0-9]+\z")
     negative = F.startswith(ascii_text, F.lit("-"))
     digits = F.regexp_replace(ascii_text, r"^[+-]?0*", "")
     in_range = (F.length(digits) >= 1) & (F.length(digits) <= 10)

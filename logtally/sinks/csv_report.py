@@ -2,8 +2,9 @@
 
 Every field is quoted and a quote inside a value is doubled, so commas,
 quotes, Latin-1 letters, control characters and leading or trailing white
-space inside values read back unchanged.  A NULL day is written as an empty
-unquoted field and reads back as NULL.
+space inside values read back unchanged.  A NULL is written as an empty
+field and reads back as NULL; report keys are never empty strings (a log
+token holds at least one character), so the two cannot be confused.
 """
 
 from __future__ import annotations
