@@ -30,30 +30,37 @@ def line_text(line: Column | str) -> Column:
     return F.coalesce(F.col(line) if isinstance(line, str) else line, F.lit(""))
 
 
+def is_access_line(line: Column | str) -> Column:
+    """True when the line is in the access log format (a NULL line is not)."""
+    return line_text(line).rlike(LEADING_TOKENS_PATTERN)
+
+
 def leading_tokens(line: Column | str) -> Column:
-    """Array of the seven leading tokens, or NULL when the line is rejected.
+    """Array of the seven leading tokens, or ``['']`` for a rejected line.
 
-    One regular-expression evaluation finds the matched prefix; since a token
-    holds no space, splitting that prefix on single spaces yields exactly the
-    seven tokens.
+    One regular-expression evaluation extracts the matched prefix ('' when
+    there is none); since a token holds no space, splitting that prefix on
+    single spaces yields exactly the seven tokens.  Read the elements with
+    ``F.get`` so that the single empty element of a rejected line reads as
+    NULL instead of failing under ANSI mode.
     """
-    matched = F.regexp_substr(line_text(line), F.lit(LEADING_TOKENS_PATTERN))
+    matched = F.regexp_extract(line_text(line), LEADING_TOKENS_PATTERN, 0)
     return F.split(matched, " ")
 
 
 def hostname_of(tokens: Column) -> Column:
     """Client host: token 1, or '' for a rejected line."""
-    return F.coalesce(tokens.getItem(0), F.lit(""))
+    return F.coalesce(F.get(tokens, 0), F.lit(""))
 
 
 def access_time_of(tokens: Column) -> Column:
     """Time text: token 4 without its leading '[', or '' for a rejected line."""
-    return F.coalesce(F.substring(tokens.getItem(3), 2, 1 << 30), F.lit(""))
+    return F.coalesce(F.substring(F.get(tokens, 3), 2, 1 << 30), F.lit(""))
 
 
 def url_of(tokens: Column) -> Column:
     """Requested URL: token 7 exactly as written, or '' for a rejected line."""
-    return F.coalesce(tokens.getItem(6), F.lit(""))
+    return F.coalesce(F.get(tokens, 6), F.lit(""))
 
 
 def access_date(access_time: Column | str) -> Column:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtally.operators.ranking import check_top_n, top_n_per_day
+from logtally.session import python_workers_import_logtally
 
 DEFAULT_COUNTERS = 2047
 
@@ -105,6 +106,7 @@ def partition_summaries(records: DataFrame, keys: Sequence[str], counters: int =
     """Per-task Misra-Gries summaries as rows (keys..., accessDate, weight)."""
     key_fields = [T.StructField(k, T.StringType()) for k in keys]
     schema = T.StructType([*key_fields, T.StructField("day", T.IntegerType()), T.StructField("weight", T.LongType())])
+    python_workers_import_logtally(records.sparkSession)
     staged = records.select(*keys, F.unix_date("accessDate").alias("day"))
     summaries = staged.mapInArrow(_summarizer(keys, counters), schema)
     day = F.when(F.col("day") != F.lit(int(_NULL_DAY)), F.date_from_unix_date("day"))

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.logformat import access_date, access_time_of, leading_tokens
+from logtally.functions.logformat import access_date, access_time_of, hostname_of, leading_tokens
 
 
 def _flags(lines: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
-    tokens = leading_tokens(line_col)
-    return lines.select(*keep, tokens.alias("__tokens")).select(
+    tokens = F.col("__tokens")
+    rejected = hostname_of(tokens) == ""
+    return lines.select(*keep, leading_tokens(line_col).alias("__tokens")).select(
         *keep,
-        F.col("__tokens").isNull().alias("rejected"),
-        F.when(F.col("__tokens").isNotNull(), access_date(access_time_of(F.col("__tokens")))).alias(
-            "accessDate"
-        ),
+        rejected.alias("rejected"),
+        F.when(~rejected, access_date(access_time_of(tokens))).alias("accessDate"),
     )
 
 

@@ -18,6 +18,7 @@ from logtally.functions.logformat import (
     access_date,
     access_time_of,
     hostname_of,
+    is_access_line,
     leading_tokens,
     line_text,
     url_of,
@@ -47,7 +48,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
 
 def rejected_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that do not match the access log format, NULL reported as ''."""
-    return lines.where(leading_tokens(line_col).isNull()).select(
+    return lines.where(~is_access_line(line_col)).select(
         *keep, line_text(line_col).alias("line")
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import tempfile
 import uuid
@@ -35,3 +36,21 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder path under the shared folder."""
     return posixpath.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def python_workers_import_logtally(spark: SparkSession) -> None:
+    """Let Python workers started from now on import this package from where it lives.
+
+    Operators that run Python on executors (Arrow batch functions) need the
+    package on the workers' path.  Installing it on the cluster or shipping it
+    with ``--py-files`` does that; this adds the package's folder to the
+    environment Spark hands to new Python workers, which suffices when that
+    folder is visible to the executors (single machine or shared mount).
+    """
+    import logtally
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(logtally.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([*paths, root])

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logtally.session import python_workers_import_logtally
+
 GZIP_MAGIC = b"\x1f\x8b"
 BATCH_LINES = 8192
 TIMEOUT_SECONDS = 60.0
@@ -145,6 +147,7 @@ def fetch_lines(
         F.coalesce(F.col(charset_col), F.lit("ISO-8859-1")).alias("charset"),
         expected.alias("expected"),
     )
+    python_workers_import_logtally(files.sparkSession)
     if tasks is None:
         tasks = max(1, catalogue.count())
     spread = catalogue.repartition(tasks)
