@@ -24,7 +24,7 @@ DEFAULT_TOP_N = 5
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.access_log(spark, tables_dir).select("line")
+    return tables.access_log(spark, tables_dir)
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def parse_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines, rejected, undated and off-day records."""
-    lines = tables.access_log(spark, tables_dir).select("file_name", "line")
+    lines = tables.access_log(spark, tables_dir, ("file_name", "line"))
     return quality.parse_quality_by_file(lines, tables.log_files(spark, tables_dir))
 
 

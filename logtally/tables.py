@@ -28,8 +28,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, ACCESS_LOG)
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows round-robin when the scan yields fewer tasks than there are cores.
+
+    Parsing lines is the CPU-heavy part of every report.  A large table is
+    read in many splits and needs nothing; a single big Parquet row group or
+    gzip file is one split, and spreading its rows first lets every core parse.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def access_log(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("line",)) -> DataFrame:
+    """The access_log table, reduced to ``columns`` and spread over the cores."""
+    return spread_over_cores(read_table(spark, tables_dir, ACCESS_LOG).select(*columns))
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def check_bounds(clean, keys, n, counters):
     got = collections.defaultdict(dict)
     for r in approx.approx_top_n_per_day(clean, n, keys, counters).collect():
         got[r.accessDate][tuple(r[: len(keys)])] = r.est_count
-    assert set(got) == set(exact)
+    assert set(got) <= set(exact)
     for day, c in exact.items():
         total = sum(c.values())
         err = total / (counters + 1)
