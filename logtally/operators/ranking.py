@@ -38,13 +38,66 @@ def day_order(keys: Sequence[str]) -> list:
     return [F.col("count").desc(), *[F.col(k).asc() for k in keys]]
 
 
-def rank_within_day(counts: DataFrame, n: int, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
-    """The first ``n`` rows of every day with their 1-based ``rank`` (INT)."""
+def group_limit_threshold(spark) -> int:
+    """Largest N for which Spark trims each task's rows before the day shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+
+
+def rank_within_day(
+    counts: DataFrame, n: int, keys: Sequence[str] = PAIR_KEYS, threshold: int | None = None
+) -> DataFrame:
+    """The first ``n`` rows of every day with their 1-based ``rank`` (INT).
+
+    Up to the group-limit threshold this is a ``row_number`` window whose
+    partial limit bounds what each task sends.  Above it a window would sort
+    every day inside a single task, so the ranks are computed by
+    ``rank_by_range`` instead, which splits heavy days over many tasks.
+    """
     n = check_top_n(n)
+    if threshold is None:
+        threshold = group_limit_threshold(counts.sparkSession)
+    if n > threshold:
+        return rank_by_range(counts, keys).where(F.col("rank") <= n)
     window = Window.partitionBy("accessDate").orderBy(*day_order(keys))
     return counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
 
 
+def rank_by_range(counts: DataFrame, keys: Sequence[str] = PAIR_KEYS, partitions: int | None = None) -> DataFrame:
+    """Rank every row within its day without gathering a day into one task.
+
+    Rows are range-partitioned and sorted by (day, rank order), so a heavy day
+    spans several partitions, each holding a contiguous run of its ranks.  A
+    row's rank is its position within its partition's run of that day plus the
+    number of that day's rows in earlier partitions; those offsets come from a
+    small table with one row per (partition, day).  The numbered rows are
+    checkpointed so both uses see the same numbering.
+    """
+    spark = counts.sparkSession
+    order = [F.col("accessDate").asc_nulls_first(), *day_order(keys)]
+    if partitions is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (
+        counts.repartitionByRange(partitions, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+        .withColumn("_part", F.shiftright("_id", 33))
+        .withColumn("_pos", F.col("_id").bitwiseAND((1 << 33) - 1))
+    )
+    runs = numbered.groupBy("_part", "accessDate").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.partitionBy("accessDate").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).select(
+        F.col("_part").alias("_rpart"), F.col("accessDate").alias("_rday"), "_first", "_before"
+    )
+    joined = numbered.join(
+        runs, (numbered["_part"] == runs["_rpart"]) & numbered["accessDate"].eqNullSafe(runs["_rday"])
+    )
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    return joined.select(*counts.columns, rank.alias("rank"))
+
+
 def top_n_per_day(counts: DataFrame, n: int, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
     """The ``n`` highest-count rows of every day, columns as in ``counts``."""
     return rank_within_day(counts, n, keys).drop("rank")

@@ -53,3 +53,16 @@ def test_exact_counts_are_within_approx_bounds(dated):
 def test_bad_n(dated, bad):
     with pytest.raises(ValueError):
         ranking.top_n_per_day(counts.daily_counts(dated), bad)
+
+
+@pytest.mark.parametrize("n", [1, 5, 40, 10_000])
+def test_range_ranking_equals_window_ranking(spark, n):
+    from conftest import tables_dir
+    from logtally import tables
+    from logtally.operators import records
+
+    lines = tables.access_log(spark, tables_dir("sf0.01"))
+    c = counts.daily_counts(records.clean_records(lines), counts.PAIR_KEYS)
+    by_window = ranking.rank_within_day(c, n, threshold=1 << 31).collect()
+    by_range = ranking.rank_within_day(c, n, threshold=0).collect()
+    assert sorted(map(tuple, by_window), key=str) == sorted(map(tuple, by_range), key=str)
