@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ACCESS_LOG = "access_log"
 LOG_FILES = "log_files"
@@ -29,15 +30,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin when the scan yields fewer tasks than there are cores.
+    """Spread rows evenly when the scan yields fewer tasks than there are cores.
 
     Parsing lines is the CPU-heavy part of every report.  A large table is
     read in many splits and needs nothing; a single big Parquet row group or
     gzip file is one split, and spreading its rows first lets every core parse.
+    Rows are hashed by their position in the scan, which spreads repeated
+    lines too and, unlike a round-robin repartition, needs no sort first; the
+    position is the same when a lost task is recomputed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 
