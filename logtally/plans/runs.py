@@ -72,8 +72,10 @@ def serve_runs(
 
     Invalid runs and their reasons are written to ``work_dir/invalid_runs``.
     Runs whose environment is exactly 'local' are printed (every row, values
-    whole); every other valid run gets one headerless CSV file under
-    ``work_dir/reports/run_id=<id>/``, sorted by day, then rank.
+    whole); every other valid run gets a headerless CSV report in
+    ``work_dir/reports/run_id=<id>/``, sorted by day, then rank.  The sort is
+    a distributed range sort, so a run asking for every row of a large table
+    is written by many tasks (part files in order) rather than by one.
     """
     rows, decisions = requested_reports(runs, lines)
     decisions.where(~F.col("valid")).select("run_id", "reason").write.mode("overwrite").parquet(
@@ -85,8 +87,7 @@ def serve_runs(
     console.print_report(printed, (), out)
     (
         kept.where(F.col("sink") == "csv")
-        .repartition("run_id")
-        .sortWithinPartitions(*order)
+        .orderBy(*order)
         .select("run_id", "hostname", "url", "accessDate", "count")
         .write.mode("overwrite")
         .options(**WRITE_OPTIONS)
