@@ -1,9 +1,9 @@
 """A daily top-N report table kept current as batches of log lines land.
 
 Each batch's counts are added as delta partitions (one per written day and
-batch); the days a batch touches -- the NULL day included -- are re-ranked
-from their deltas and only those day partitions of the report table are
-replaced.  Days the batch did not touch keep their rows and files.  Applying
+batch) and folded into per-day totals; the days a batch touches -- the NULL
+day included -- are re-ranked from their totals and only those day
+partitions of the report table are replaced.  Days the batch did not touch keep their rows and files.  Applying
 the same batch id again rewrites the same partitions, so a retried batch is
 never counted twice.
 """
@@ -25,6 +25,7 @@ class DailyTopPairsTable:
     def __init__(self, deltas_path: str, report_path: str, n: int = 5):
         self.report_path = report_path
         self._updater = DailyCountsUpdater(deltas_path, counts.PAIR_KEYS, report_path=report_path, n=n)
+        self.totals_path = self._updater.totals_path
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw lines (column ``line``) into the report."""

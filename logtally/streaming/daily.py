@@ -4,15 +4,21 @@ Every micro-batch of arriving lines is parsed and counted per
 (keys, written day); these per-batch counts are written to a *delta table*
 partitioned by ``accessDate`` and ``batch_id``.  Writing a batch replaces
 exactly its own partitions, so a batch that Spark replays after a failure
-or restart rewrites the same files and nothing is counted twice; the file
-source's checkpoint makes sure no arriving file is skipped.
-
-After the deltas of a batch are written, the days it touched are re-derived
-from their delta partitions only (partition pruning keeps the work to those
-days): their absolute counts are summed and, when asked, ranked; then just
-those day partitions of the published tables are replaced.  Late lines
-simply touch an older day again.  No state lives in executor memory, and no
-line is dropped for being late.
+or restart rewrites the same files; the file source's checkpoint makes sure
+no arriving file is skipped.
+
+The *totals table* holds each day's absolute counts, partitioned by day, with
+the id of the last batch folded in (``through_batch``).  A batch advances
+only the days it touched: a day's new totals are its stored totals plus the
+delta partitions of the batches after ``through_batch`` -- usually just the
+current batch -- so the work per batch is proportional to the touched days,
+not to the history of the stream.  A day whose totals already include the
+batch (a replay) is left alone; a day whose totals partition is missing (a
+write interrupted between replacing and renaming) is rebuilt from all of its
+deltas.  Then, when asked, the touched days are re-ranked and only those day
+partitions of the report table are replaced.  Late lines simply touch an
+older day again.  No state lives in executor memory, and no line is dropped
+for being late.
 """
 
 from __future__ import annotations
@@ -20,7 +26,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,38 +46,52 @@ def day_filter(days: list) -> F.Column:
     return reduce(lambda a, b: a | b, parts)
 
 
+def _same_day(day) -> F.Column:
+    return F.col("accessDate").isNull() if day is None else F.col("accessDate") == F.lit(day)
+
+
 class DailyCountsUpdater:
-    """Applies one batch of raw lines to the delta, counts and report tables.
+    """Applies one batch of raw lines to the delta, totals and report tables.
 
-    Usable directly as a ``foreachBatch`` function, or called with explicit
-    batch ids for batch loads.  ``deltas_path`` is required; ``counts_path``
-    and ``report_path`` are the published tables (either may be None).
+    Usable directly as a ``foreachBatch`` function, or called with explicit,
+    increasing batch ids for batch loads.  ``deltas_path`` and
+    ``totals_path`` are the working tables; the totals table is also the
+    published counts (keys, count, accessDate, through_batch).
+    ``report_path``, when given, receives each touched day's top ``n``.
     """
 
     def __init__(
         self,
         deltas_path: str,
         keys: Sequence[str] = counts.PAIR_KEYS,
-        counts_path: str | None = None,
+        totals_path: str | None = None,
         report_path: str | None = None,
         n: int = 5,
         line_col: str = "line",
     ):
         self.deltas_path = deltas_path
         self.keys = tuple(keys)
-        self.counts_path = counts_path
+        self.totals_path = totals_path or deltas_path.rstrip("/") + "_totals"
         self.report_path = report_path
         self.n = ranking.check_top_n(n)
         self.line_col = line_col
 
-    def deltas_schema(self) -> str:
-        return ", ".join([*(f"{k} string" for k in self.keys), "count bigint", "accessDate date", "batch_id bigint"])
+    def _schema(self, last: str) -> str:
+        return ", ".join([*(f"{k} string" for k in self.keys), "count bigint", "accessDate date", f"{last} bigint"])
+
+    def _read(self, spark: SparkSession, path: str, last: str, days: list) -> DataFrame | None:
+        try:
+            return spark.read.schema(self._schema(last)).parquet(path).where(day_filter(days))
+        except AnalysisException:
+            return None
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        batch_id = int(batch_id)
+        spark = lines.sparkSession
         clean = records.clean_records(lines, self.line_col)
         delta = (
             counts.daily_counts(clean, self.keys)
-            .withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .select(*self.keys, "count", "accessDate", "batch_id")
             .checkpoint()
         )
@@ -83,19 +104,48 @@ class DailyCountsUpdater:
             .partitionBy("accessDate", "batch_id")
             .parquet(self.deltas_path)
         )
-        spark = lines.sparkSession
-        touched = (
-            spark.read.schema(self.deltas_schema())
-            .parquet(self.deltas_path)
-            .where(day_filter(days))
-            .groupBy(*self.keys, "accessDate")
+        totals = self._read(spark, self.totals_path, "through_batch", days)
+        marks = {}
+        if totals is not None:
+            marks = {
+                r.accessDate: r.through
+                for r in totals.groupBy("accessDate").agg(F.max("through_batch").alias("through")).collect()
+            }
+        stale = [d for d in days if marks.get(d) is None or marks[d] < batch_id]
+        if not stale:
+            return
+        newer = reduce(
+            lambda a, b: a | b,
+            [
+                _same_day(d) & (F.col("batch_id") > F.lit(marks.get(d, -1))) & (F.col("batch_id") <= F.lit(batch_id))
+                for d in stale
+            ],
+        )
+        parts = [
+            self._read(spark, self.deltas_path, "batch_id", stale).where(newer).select(*self.keys, "count", "accessDate")
+        ]
+        if totals is not None:
+            kept = [d for d in stale if d in marks]
+            if kept:
+                parts.append(totals.where(day_filter(kept)).select(*self.keys, "count", "accessDate"))
+        combined = reduce(lambda a, b: a.unionByName(b), parts)
+        advanced = (
+            combined.groupBy(*self.keys, "accessDate")
             .agg(F.sum("count").cast("bigint").alias("count"))
+            .withColumn("through_batch", F.lit(batch_id).cast("bigint"))
             .checkpoint()
         )
-        if self.counts_path:
-            table_sinks.replace_days(touched, self.counts_path)
+        table_sinks.replace_days(advanced, self.totals_path)
         if self.report_path:
-            table_sinks.replace_days(ranking.top_n_per_day(touched, self.n, self.keys), self.report_path)
+            report = ranking.top_n_per_day(advanced.drop("through_batch"), self.n, self.keys)
+            table_sinks.replace_days(report, self.report_path)
+
+
+def read_totals(spark: SparkSession, updater: DailyCountsUpdater) -> DataFrame:
+    """The published counts: keys, accessDate, count."""
+    return spark.read.schema(updater._schema("through_batch")).parquet(updater.totals_path).select(
+        *updater.keys, "accessDate", "count"
+    )
 
 
 def start_daily_counts_stream(

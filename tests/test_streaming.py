@@ -47,7 +47,7 @@ def run(spark, root, start):
 def test_counts_and_report_survive_a_restart(spark, scratch):
     updater = daily.DailyCountsUpdater(
         os.path.join(scratch, "deltas"), counts.PAIR_KEYS,
-        counts_path=os.path.join(scratch, "counts"), report_path=os.path.join(scratch, "report"), n=1,
+        totals_path=os.path.join(scratch, "counts"), report_path=os.path.join(scratch, "report"), n=1,
     )
     start = lambda s: daily.start_daily_counts_stream(s, updater, os.path.join(scratch, "ckpt"), available_now=True)
     land(os.path.join(scratch, "landing"), 0, BATCHES[0])
@@ -57,8 +57,7 @@ def test_counts_and_report_survive_a_restart(spark, scratch):
     run(spark, scratch, start)
     run(spark, scratch, start)  # nothing new: nothing recounted
     schema = "hostname string, url string, count bigint, accessDate date"
-    got = sorted(map(tuple, table_sinks.read_day_partitioned(spark, os.path.join(scratch, "counts"), schema)
-                     .select("hostname", "url", "accessDate", "count").collect()), key=str)
+    got = sorted(map(tuple, daily.read_totals(spark, updater).collect()), key=str)
     all_lines = spark.createDataFrame([(l,) for b in BATCHES for l in b], "line string")
     want = sorted(map(tuple, counts.daily_counts(records.clean_records(all_lines)).collect()), key=str)
     assert got == want
