@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.arguments import check_arguments
+from logtally.functions.logformat import access_date as access_date_of
+from logtally.functions.logformat import line_text
 from logtally.operators import counts, ranking, records
 from logtally.sinks import console, csv_report
+from logtally.session import new_work_dir
 from logtally.sources import failover, files
 
 KEYS_BY_RANKING = {
@@ -68,6 +71,26 @@ def deliver(
     return csv_report.read_csv_report(spark, csv_path, report_schema(keys))
 
 
+def land_parsed(lines: DataFrame, path: str, line_col: str = "line") -> DataFrame:
+    """Parse ``lines`` once and land the result at ``path``; return it read back.
+
+    Columns: hostname, url, accessDate for accepted lines; hostname '' and
+    the raw ``line`` for rejected ones (``line`` is NULL on accepted rows).
+    Both the quarantine and the report then read this columnar table instead
+    of decompressing and parsing the raw files a second time.
+    """
+    parsed = records.parse_lines(lines, line_col, keep=(line_col,))
+    rejected = F.col("hostname") == ""
+    landed = parsed.select(
+        "hostname",
+        "url",
+        F.when(~rejected, access_date_of(F.col("accessTime"))).alias("accessDate"),
+        F.when(rejected, line_text(line_col)).alias("line"),
+    )
+    landed.write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def folder_report(
     spark: SparkSession,
     folder: str,
@@ -76,18 +99,25 @@ def folder_report(
     n: int = 5,
     ranking_name: str = "pairs",
     encoding: str = files.LATIN1,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Daily top-N CSV report from a folder of (gzip) log files.
 
-    Fails on a bad N before reading.  Rejected lines go to the quarantine
-    table; the report is one headerless CSV file sorted by day, then rank,
-    replacing any earlier report.  Returns the report as read back.
+    Fails on a bad N before reading.  The files are read and parsed once
+    into a working table under ``work_dir`` (default: a fresh folder in the
+    shared checkpoint folder); rejected lines go from it to the quarantine
+    table, and the report -- one headerless CSV file sorted by day, then
+    rank, replacing any earlier report -- is computed from its accepted rows.
+    Returns the report as read back.
     """
     n = ranking.check_top_n(n)
     keys = KEYS_BY_RANKING[ranking_name]
-    lines = files.read_log_lines(spark, folder, encoding)
-    quarantine(lines, quarantine_path)
-    return deliver(spark, daily_report(lines, n, ranking_name), keys, "csv", report_path)
+    work_dir = work_dir or new_work_dir(spark, "folder-report")
+    landed = land_parsed(files.read_log_lines(spark, folder, encoding), f"{work_dir}/parsed")
+    landed.where(F.col("hostname") == "").select("line").write.mode("overwrite").parquet(quarantine_path)
+    clean = landed.where(F.col("hostname") != "").select("hostname", "url", "accessDate")
+    report = ranking.top_n_per_day(counts.daily_counts(clean, keys), n, keys)
+    return deliver(spark, report, keys, "csv", report_path)
 
 
 def daily_top_pairs_job(
