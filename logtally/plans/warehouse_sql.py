@@ -10,6 +10,8 @@ not an execution path.
 
 from __future__ import annotations
 
+from logtally.functions.arguments import ASCII_VALUES, UNICODE_DIGITS
+
 # A token: one or more characters other than space, tab, LF, VT, FF and CR.
 _TOKEN = r"[^ \t\n\v\f\r]+"
 _LINE_PATTERN = rf"^({_TOKEN}) {_TOKEN} {_TOKEN} \[({_TOKEN}) {_TOKEN} {_TOKEN} ({_TOKEN})"
@@ -124,3 +126,46 @@ QUALIFY row_number() OVER (PARTITION BY accessDate ORDER BY "count" DESC, url) <
 REPORT_ROW_COUNT = f"""
 SELECT count(*) AS n_rows FROM ({TOP_PAIRS_PER_DAY}) AS report
 """
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# Runs with valid arguments and the N and ranking they ask for.  Unicode digits
+# are mapped to ASCII with the same digit table the library uses.
+VALID_RUNS = f"""
+SELECT run_id, coalesce(ranking, 'pairs') AS ranking, CAST(digits AS BIGINT) AS top_n
+FROM (
+  SELECT run_id, ranking, env_arg, ascii_n,
+    regexp_replace(ascii_n, '^[+-]?0*', '') AS digits
+  FROM (
+    SELECT run_id, ranking, env_arg,
+      translate(n_arg, {_quoted(UNICODE_DIGITS)}, {_quoted(ASCII_VALUES)}) AS ascii_n
+    FROM job_runs
+  ) AS t
+) AS s
+WHERE env_arg IS NOT NULL
+  AND regexp_full_match(ascii_n, '[+]?[0-9]+')
+  AND length(digits) BETWEEN 1 AND 10
+  AND CAST(digits AS BIGINT) <= 2147483647
+  AND (ranking IS NULL OR ranking IN ('pairs', 'hosts', 'urls'))
+"""
+
+RUN_REQUESTED_REPORTS = f"""
+WITH ranked AS (
+  SELECT 'pairs' AS ranking, hostname, url, accessDate, "count",
+    row_number() OVER (PARTITION BY accessDate ORDER BY "count" DESC, hostname, url) AS rank
+  FROM ({DAILY_PAIR_COUNTS}) AS p
+  UNION ALL
+  SELECT 'hosts', hostname, NULL, accessDate, "count",
+    row_number() OVER (PARTITION BY accessDate ORDER BY "count" DESC, hostname)
+  FROM ({DAILY_HOST_COUNTS}) AS h
+  UNION ALL
+  SELECT 'urls', NULL, url, accessDate, "count",
+    row_number() OVER (PARTITION BY accessDate ORDER BY "count" DESC, url)
+  FROM ({DAILY_URL_COUNTS}) AS u
+)
+SELECT v.run_id, r.ranking, r.hostname, r.url, r.accessDate, r."count"
+FROM ({VALID_RUNS}) AS v JOIN ranked AS r ON r.ranking = v.ranking AND r.rank <= v.top_n
+"""

@@ -24,6 +24,7 @@ CASES = [
     (warehouse.top_hosts_per_day, warehouse_sql.TOP_HOSTS_PER_DAY),
     (warehouse.top_urls_per_day, warehouse_sql.TOP_URLS_PER_DAY),
     (warehouse.report_row_count, warehouse_sql.REPORT_ROW_COUNT),
+    (warehouse.run_requested_reports, warehouse_sql.RUN_REQUESTED_REPORTS),
 ]
 
 
