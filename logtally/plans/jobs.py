@@ -71,17 +71,18 @@ def deliver(
     return csv_report.read_csv_report(spark, csv_path, report_schema(keys))
 
 
-def land_parsed(lines: DataFrame, path: str, line_col: str = "line") -> DataFrame:
+def land_parsed(lines: DataFrame, path: str, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``lines`` once and land the result at ``path``; return it read back.
 
-    Columns: hostname, url, accessDate for accepted lines; hostname '' and
-    the raw ``line`` for rejected ones (``line`` is NULL on accepted rows).
-    Both the quarantine and the report then read this columnar table instead
-    of decompressing and parsing the raw files a second time.
+    Columns: ``keep``, then hostname, url, accessDate for accepted lines;
+    hostname '' and the raw ``line`` for rejected ones (``line`` is NULL on
+    accepted rows).  Both the quarantine and the report then read this
+    columnar table instead of decompressing and parsing the raw lines again.
     """
-    parsed = records.parse_lines(lines, line_col, keep=(line_col,))
+    parsed = records.parse_lines(lines, line_col, keep=(*keep, line_col))
     rejected = F.col("hostname") == ""
     landed = parsed.select(
+        *keep,
         "hostname",
         "url",
         F.when(~rejected, access_date_of(F.col("accessTime"))).alias("accessDate"),
@@ -91,6 +92,16 @@ def land_parsed(lines: DataFrame, path: str, line_col: str = "line") -> DataFram
     return lines.sparkSession.read.parquet(path)
 
 
+def quarantine_landed(landed: DataFrame, path: str, keep: tuple[str, ...] = ()) -> None:
+    """Overwrite the quarantine table at ``path`` with the rejected rows of a landed table."""
+    landed.where(F.col("hostname") == "").select(*keep, "line").write.mode("overwrite").parquet(path)
+
+
+def accepted_landed(landed: DataFrame) -> DataFrame:
+    """The accepted records of a landed table: hostname, url, accessDate."""
+    return landed.where(F.col("hostname") != "").select("hostname", "url", "accessDate")
+
+
 def folder_report(
     spark: SparkSession,
     folder: str,
@@ -114,9 +125,8 @@ def folder_report(
     keys = KEYS_BY_RANKING[ranking_name]
     work_dir = work_dir or new_work_dir(spark, "folder-report")
     landed = land_parsed(files.read_log_lines(spark, folder, encoding), f"{work_dir}/parsed")
-    landed.where(F.col("hostname") == "").select("line").write.mode("overwrite").parquet(quarantine_path)
-    clean = landed.where(F.col("hostname") != "").select("hostname", "url", "accessDate")
-    report = ranking.top_n_per_day(counts.daily_counts(clean, keys), n, keys)
+    quarantine_landed(landed, quarantine_path)
+    report = ranking.top_n_per_day(counts.daily_counts(accepted_landed(landed), keys), n, keys)
     return deliver(spark, report, keys, "csv", report_path)
 
 
@@ -135,15 +145,16 @@ def daily_top_pairs_job(
     before any file is opened.  Every catalogued file is loaded from its
     primary URL, or from its mirror when the primary is missing, empty or
     unreadable; if some file has neither the job fails naming both causes.
-    The loaded lines are landed once as a table under ``work_dir`` and the
-    quarantine and the report are computed from it.  Environment exactly
+    The loaded lines are parsed once into a table under ``work_dir``; the
+    quarantine (file, line number and text of every rejected line) and the
+    report are computed from it.  Environment exactly
     'local' prints every row whole; any other writes one CSV report to
     ``report_path`` (default ``work_dir/report``).
     """
     sink, n, ranking_name = check_arguments(env_arg, n_arg)
-    landed_path = f"{work_dir}/lines"
-    failover.load_with_failover(catalogue).write.mode("overwrite").parquet(landed_path)
-    lines = spark.read.parquet(landed_path)
-    quarantine(lines, f"{work_dir}/quarantine", keep=("file_name", "line_no"))
-    report = daily_report(lines, n, ranking_name)
-    return deliver(spark, report, KEYS_BY_RANKING[ranking_name], sink, report_path or f"{work_dir}/report", out)
+    keys = KEYS_BY_RANKING[ranking_name]
+    lines = failover.load_with_failover(catalogue)
+    landed = land_parsed(lines, f"{work_dir}/parsed", keep=("file_name", "line_no"))
+    quarantine_landed(landed, f"{work_dir}/quarantine", keep=("file_name", "line_no"))
+    report = ranking.top_n_per_day(counts.daily_counts(accepted_landed(landed), keys), n, keys)
+    return deliver(spark, report, keys, sink, report_path or f"{work_dir}/report", out)
