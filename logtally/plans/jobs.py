@@ -37,18 +37,6 @@ def report_order(keys) -> list:
     return [F.col("accessDate").asc_nulls_last(), *ranking.day_order(keys)]
 
 
-def daily_report(lines: DataFrame, n: int, ranking_name: str = "pairs", line_col: str = "line") -> DataFrame:
-    """Daily top ``n`` of a table of raw lines, for the named ranking."""
-    keys = KEYS_BY_RANKING[ranking_name]
-    clean = records.clean_records(lines, line_col)
-    return ranking.top_n_per_day(counts.daily_counts(clean, keys), n, keys)
-
-
-def quarantine(lines: DataFrame, path: str, keep: tuple[str, ...] = ()) -> None:
-    """Overwrite the quarantine table at ``path`` with the rejected lines."""
-    records.rejected_lines(lines, keep=keep).write.mode("overwrite").parquet(path)
-
-
 def deliver(
     spark: SparkSession,
     report: DataFrame,
