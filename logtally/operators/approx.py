@@ -16,6 +16,11 @@ Only the pruned summaries are shuffled: each task sends at most ``counters``
 rows per day, however many distinct keys it read, so the shuffle no longer
 grows with the long tail of rare hosts and URLs.  The ranking of the merged
 estimates is then the same ``row_number`` top-N as the exact report.
+
+Consequences of the bound: a key whose true count exceeds the fifth largest
+by more than twice the error is always returned, and a returned key is never
+more than twice the error below it.  A day whose counts all lie within the
+error (only rare keys) may come back with fewer than N rows, or none.
 """
 
 from __future__ import annotations
