@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from conftest import tables_dir
 from logtally.operators import approx, counts, records
@@ -50,3 +53,23 @@ def test_fewer_counters_than_n_is_refused(spark):
     lines = tables.access_log(spark, tables_dir("sf0.001")).select("line")
     with pytest.raises(ValueError):
         approx.approx_top_n_per_day(records.clean_records(lines), 5, counts.PAIR_KEYS, counters=4)
+
+
+DAYS = [dt.date(2025, 7, 1), dt.date(2025, 7, 2), None]
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 40), st.sampled_from(DAYS), st.integers(1, 30)),
+        min_size=1,
+        max_size=60,
+    ),
+    st.integers(5, 12),
+    st.integers(1, 6),
+)
+def test_bounds_hold_on_generated_skew(spark, groups, counters, parts):
+    # Made-up records: (host number, day, repeats); a few keys get most rows.
+    rows = [(f"h{h % 7 if h < 30 else h}", "/u", day) for h, day, k in groups for _ in range(k)]
+    df = spark.createDataFrame(rows, "hostname string, url string, accessDate date").repartition(parts)
+    check_bounds(df, counts.HOST_KEYS, 5, counters)
