@@ -9,6 +9,7 @@ from conftest import tables_dir
 from logtally import tables
 from logtally.functions import arguments as A
 
+# Made-up argument texts covering signs, zeros, other scripts' digits and junk.
 N_TEXTS = ["5", "+5", "-5", "-0", "0", "007", "5.0", "1e3", "five", " 5", "5 ", "", None, "５", "+０７",
            "٣", "\U0001d7d3", "2147483647", "2147483648", "99999999999999999999", "0" * 30 + "7", "+", "5\n"]
 

@@ -9,6 +9,7 @@ import pytest
 from logtally.operators import approx, counts, ranking
 
 D5, D6 = dt.date(2024, 3, 5), dt.date(2024, 3, 6)
+# Made-up dated records: (host, URL, day, times repeated).
 DATED = [("a", "/x", D5, 3), ("b", "/y", D5, 2), ("b", "/z", D5, 2), ("c", "/y", D5, 2), ("a", "/x", D6, 1), ("d", "/x", None, 2)]
 
 
