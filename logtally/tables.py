@@ -29,18 +29,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Scans with more splits than this are never spread: they already run in
+# parallel, and spreading them would shuffle every raw line of a large table.
+MAX_SPLITS_TO_SPREAD = 32
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows evenly when the scan yields fewer tasks than there are cores.
+    """Spread rows evenly when a small scan yields fewer tasks than there are cores.
 
     Parsing lines is the CPU-heavy part of every report.  A large table is
-    read in many splits and needs nothing; a single big Parquet row group or
-    gzip file is one split, and spreading its rows first lets every core parse.
+    read in many splits and is left alone (a shuffle of all its raw lines
+    would cost more than it saves); a single big Parquet row group or gzip
+    file is one split, and spreading its rows first lets every core parse.
     Rows are hashed by their position in the scan, which spreads repeated
     lines too and, unlike a round-robin repartition, needs no sort first; the
     position is the same when a lost task is recomputed.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= MAX_SPLITS_TO_SPREAD:
         return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
