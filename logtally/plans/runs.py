@@ -6,8 +6,9 @@ with their reason and give no rows, without failing the others.  Valid runs
 get the daily top-N report of the ranking and N they ask for.
 
 All runs are served by one plan: each ranking's daily counts are computed
-once, ranked once up to the largest N any run asks of it, and every run then
-picks its rows by rank.  Runs with equal N and ranking get equal rows.
+once and ranked once up to the largest N any run asks of it; each ranked row
+is emitted once per requested N it falls within, and runs are joined to
+those rows by (ranking, N).  Runs with equal N and ranking get equal rows.
 """
 
 from __future__ import annotations
@@ -26,16 +27,39 @@ from logtally.sinks.csv_report import WRITE_OPTIONS
 RUN_REPORT_COLUMNS = ("run_id", "ranking", "hostname", "url", "accessDate", "count")
 # Largest number of runs joined by broadcasting them to every task.
 BROADCAST_RUNS_LIMIT = 100_000
+# Distinct N values of one ranking served by one ranking pass; more are served
+# by further passes, so the per-row list of levels stays small.
+MAX_LEVELS_PER_PASS = 1_000
 
 
-def ranked_rows(clean: DataFrame, ranking_name: str, max_n: int) -> DataFrame:
-    """(ranking, hostname, url, accessDate, count, rank) for the first ``max_n`` rows per day."""
+def _chunks(values: list[int], size: int) -> list[list[int]]:
+    return [values[i : i + size] for i in range(0, len(values), size)]
+
+
+def ranked_rows(clean: DataFrame, ranking_name: str, thresholds: list[int]) -> DataFrame:
+    """Report rows of one ranking for every requested N, without comparing each row to each run.
+
+    ``thresholds`` are the distinct N values asked of this ranking.  Days are
+    ranked once up to the largest; a row of rank r belongs to the report of
+    every N >= r, so it is emitted once per such N (found among the sorted
+    thresholds), which is exactly the multiplicity the output needs.
+    Returns (ranking, hostname, url, accessDate, count, rank, top_n).
+    """
     keys = KEYS_BY_RANKING[ranking_name]
-    ranked = ranking.rank_within_day(counts.daily_counts(clean, keys), max_n, keys)
+    ordered = sorted(set(thresholds))
+    ranked = ranking.rank_within_day(counts.daily_counts(clean, keys), ordered[-1], keys)
     host = F.col("hostname") if "hostname" in keys else F.lit(None).cast("string")
     url = F.col("url") if "url" in keys else F.lit(None).cast("string")
+    levels = F.array(*[F.lit(t).cast("int") for t in ordered])
+    first = F.size(F.filter(levels, lambda t: t < F.col("rank"))) + 1
     return ranked.select(
-        F.lit(ranking_name).alias("ranking"), host.alias("hostname"), url.alias("url"), "accessDate", "count", "rank"
+        F.lit(ranking_name).alias("ranking"),
+        host.alias("hostname"),
+        url.alias("url"),
+        "accessDate",
+        "count",
+        "rank",
+        F.explode(F.slice(levels, first, len(ordered))).alias("top_n"),
     )
 
 
@@ -43,12 +67,20 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     """(report rows of every valid run, decisions of every run).
 
     ``runs`` has run_id, env_arg, n_arg, ranking; ``lines`` has ``line``.
+    Runs asking for the same ranking and N share one set of report rows,
+    joined to them by (ranking, N).
     """
     decisions = run_decisions(runs).checkpoint()
     valid = decisions.where("valid").select("run_id", "top_n", F.col("ranking_used").alias("ranking"), "sink")
-    wanted = valid.groupBy("ranking").agg(F.max("top_n").alias("max_n")).collect()
+    wanted: dict[str, list[int]] = {}
+    for r in valid.select("ranking", "top_n").distinct().collect():
+        wanted.setdefault(r.ranking, []).append(int(r.top_n))
     clean = records.clean_records(lines)
-    parts = [ranked_rows(clean, r.ranking, int(r.max_n)) for r in wanted]
+    parts = [
+        ranked_rows(clean, name, chunk)
+        for name, thresholds in sorted(wanted.items())
+        for chunk in _chunks(sorted(thresholds), MAX_LEVELS_PER_PASS)
+    ]
     columns = "run_id bigint, ranking string, hostname string, url string, accessDate date, count bigint"
     if not parts:
         return runs.sparkSession.createDataFrame([], columns), decisions
@@ -57,7 +89,7 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
         ranked = ranked.unionByName(part)
     n_valid = valid.count()
     picked = F.broadcast(valid) if n_valid <= BROADCAST_RUNS_LIMIT else valid
-    rows = ranked.join(picked, "ranking").where(F.col("rank") <= F.col("top_n"))
+    rows = ranked.join(picked, ["ranking", "top_n"])
     return rows.select(*RUN_REPORT_COLUMNS, "rank", "sink"), decisions
 
 
