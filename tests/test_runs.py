@@ -49,3 +49,13 @@ def test_serve_runs(spark, scratch):
     invalid = spark.read.parquet(os.path.join(scratch, "invalid_runs")).collect()
     assert invalid and all(r.reason for r in invalid)
     assert os.path.isdir(os.path.join(scratch, "reports"))
+
+
+def test_serving_in_several_passes_gives_the_same_rows(spark, scratch, monkeypatch):
+    folder = tables_dir("sf0.001")
+    job_runs = tables.job_runs(spark, folder)
+    lines = tables.access_log(spark, folder).select("line")
+    one_pass = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
+    monkeypatch.setattr(runs, "MAX_LEVELS_PER_PASS", 2)
+    several = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
+    assert several == one_pass
