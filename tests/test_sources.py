@@ -84,3 +84,18 @@ def test_failover_cases(spark, scratch):
     got = sorted((r.file_name, r.line_no, r.line) for r in loaded.collect())
     assert [g for g in got if g[0] == "truncated"] == [("truncated", 1, "m1"), ("truncated", 2, "m2")]
     assert len(got) == 6 + 2 + 2 + 2
+
+
+def test_corrupt_and_undecodable_primaries_fall_back(spark, scratch):
+    corrupt = write(os.path.join(scratch, "corrupt.gz"), b"\x1f\x8b" + b"not really gzip data")
+    bad_utf8 = write(os.path.join(scratch, "bad.log"), b"caf\xe9\n")  # Latin-1 bytes, declared UTF-8
+    mirror = write(os.path.join(scratch, "mirror.log"), "caf\xe9\n".encode("utf-8"))
+    u = lambda p: "file://" + p
+    cat = catalogue(spark, [(1, "corrupt", "UTF-8", u(corrupt), u(mirror)), (2, "bad", "UTF-8", u(bad_utf8), u(mirror))])
+    choices = {r.file_id: r for r in failover.choose_sources(cat).collect()}
+    assert [(choices[i].source, choices[i].n_lines) for i in (1, 2)] == [("mirror", 1), ("mirror", 1)]
+    assert [r.line for r in failover.load_with_failover(cat).collect()] == ["caf\xe9", "caf\xe9"]
+
+
+def test_out_of_memory_is_not_a_read_failure():
+    assert not issubclass(MemoryError, failover.READ_FAILURES)
