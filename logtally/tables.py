@@ -12,6 +12,7 @@ Only the columns a query uses are read: Spark prunes the others at the scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,17 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     Rows are hashed by their position in the scan, which spreads repeated
     lines too and, unlike a round-robin repartition, needs no sort first; the
     position is the same when a lost task is recomputed.
+
+    The spread rows are counted with an observed metric.  Besides reporting
+    how many rows were spread, the observation is a point Catalyst does not
+    move filters across, so the line-pattern filter of the parse runs after
+    the shuffle on every core instead of before it in the single scan task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits < cores and splits <= MAX_SPLITS_TO_SPREAD:
-        return df.repartition(cores, F.monotonically_increasing_id())
+        spread = df.repartition(cores, F.monotonically_increasing_id())
+        return spread.observe(f"spread-rows-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
     return df
 
 
