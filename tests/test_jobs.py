@@ -72,3 +72,24 @@ def test_catalogue_job_checks_arguments_before_reading(spark, scratch, env, n):
     )
     with pytest.raises(ValueError):
         jobs.daily_top_pairs_job(spark, env, n, catalogue, scratch)
+
+
+def test_command_line_checks_arguments_first(capsys):
+    from logtally import cli
+
+    assert cli.main(["prod", "five", "--catalogue", "/nonexistent", "--work-dir", "/nonexistent"]) == 2
+    assert "N must be a whole number" in capsys.readouterr().err
+
+
+def test_command_line_runs_the_job(spark, scratch):
+    from logtally import cli
+
+    path = write_gz(os.path.join(scratch, "primary"), "f.log", LINES)
+    catalogue = os.path.join(scratch, "catalogue")
+    spark.createDataFrame(
+        [(1, "f.log", "ISO-8859-1", "file://" + path, None)],
+        "file_id bigint, file_name string, charset string, primary_url string, mirror_url string",
+    ).write.parquet(catalogue)
+    work = os.path.join(scratch, "work")
+    assert cli.main(["prod", "5", "--catalogue", catalogue, "--work-dir", work]) == 0
+    assert len(glob.glob(os.path.join(work, "report", "part-*"))) == 1

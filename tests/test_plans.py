@@ -11,10 +11,10 @@ from logtally.operators import approx, counts, ranking, records
 from logtally.plans import warehouse
 
 
-def physical_plan(df) -> str:
+def physical_plan(df, mode: str = "formatted") -> str:
     buf = io.StringIO()
     with redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -50,3 +50,11 @@ def test_result_ignores_partitioning_and_session_time_zone(spark):
         assert sorted(spark_rows(warehouse.top_pairs_per_day(spark, folder)), key=str) == base
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_single_split_scan_is_spread_before_parsing(spark):
+    plan = physical_plan(warehouse.top_pairs_per_day(spark, tables_dir("sf0.01")), "simple")
+    spread = plan.index("REPARTITION_BY_NUM")
+    assert "CollectMetrics" in plan
+    # the simple plan lists operators top-down: the line filter must sit above the spreading exchange
+    assert "Filter NOT" in plan[:spread] and "Filter" not in plan[spread:]
