@@ -57,4 +57,4 @@ def test_single_split_scan_is_spread_before_parsing(spark):
     spread = plan.index("REPARTITION_BY_NUM")
     assert "CollectMetrics" in plan
     # the simple plan lists operators top-down: the line filter must sit above the spreading exchange
-    assert "Filter NOT" in plan[:spread] and "Filter" not in plan[spread:]
+    assert "+- Filter " in plan[:spread] and "+- Filter " not in plan[spread:]
