@@ -87,7 +87,7 @@ def top_n_value(n_arg: Column) -> Column:
     negative = F.startswith(ascii_text, F.lit("-"))
     digits = F.regexp_replace(ascii_text, r"^[+-]?0*", "")
     in_range = (F.length(digits) >= 1) & (F.length(digits) <= 10)
-    value = F.when(in_range, digits.cast("bigint"))
+    value = F.when(in_range, digits.try_cast("bigint"))
     ok = F.coalesce(shaped, F.lit(False)) & ~negative & in_range & (value <= MAX_TOP_N)
     return F.when(ok, value.cast("int"))
 

@@ -58,3 +58,18 @@ def test_single_split_scan_is_spread_before_parsing(spark):
     assert "CollectMetrics" in plan
     # the simple plan lists operators top-down: the line filter must sit above the spreading exchange
     assert "+- Filter " in plan[:spread] and "+- Filter " not in plan[spread:]
+
+
+def test_result_is_the_same_without_ansi_mode(spark):
+    folder = tables_dir("odd")
+    base = sorted(spark_rows(warehouse.top_pairs_per_day(spark, folder)), key=str)
+    totals = spark_rows(warehouse.parse_totals(spark, folder))
+    runs_rows = sorted(spark_rows(warehouse.validate_run_arguments(spark, folder)), key=str)
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert sorted(spark_rows(warehouse.top_pairs_per_day(spark, folder)), key=str) == base
+        assert spark_rows(warehouse.parse_totals(spark, folder)) == totals
+        assert sorted(spark_rows(warehouse.validate_run_arguments(spark, folder)), key=str) == runs_rows
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
