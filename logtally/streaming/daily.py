@@ -79,12 +79,16 @@ class DailyCountsUpdater:
     def _schema(self, last: str) -> str:
         return ", ".join([*(f"{k} string" for k in self.keys), "count bigint", "accessDate date", f"{last} bigint"])
 
-    def _read(self, spark: SparkSession, path: str, last: str, days: list) -> DataFrame | None:
+    def _read_all(self, spark: SparkSession, path: str, last: str) -> DataFrame | None:
         try:
-            return spark.read.schema(self._schema(last)).parquet(path).where(day_filter(days))
+            return spark.read.schema(self._schema(last)).parquet(path)
         except AnalysisException:
             return None
 
+    def _read(self, spark: SparkSession, path: str, last: str, days: list) -> DataFrame | None:
+        table = self._read_all(spark, path, last)
+        return None if table is None else table.where(day_filter(days))
+
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
         spark = lines.sparkSession
@@ -93,17 +97,20 @@ class DailyCountsUpdater:
             counts.daily_counts(clean, self.keys)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .select(*self.keys, "count", "accessDate", "batch_id")
-            .checkpoint()
         )
-        days = [r.accessDate for r in delta.select("accessDate").distinct().collect()]
-        if not days:
-            return
         (
             delta.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("accessDate", "batch_id")
             .parquet(self.deltas_path)
         )
+        written = self._read_all(spark, self.deltas_path, "batch_id")
+        if written is None:
+            return
+        this_batch = written.where(F.col("batch_id") == F.lit(batch_id))
+        days = [r.accessDate for r in this_batch.select("accessDate").distinct().collect()]
+        if not days:
+            return
         totals = self._read(spark, self.totals_path, "through_batch", days)
         marks = {}
         if totals is not None:
