@@ -119,8 +119,16 @@ class DailyCountsUpdater:
                 for r in totals.groupBy("accessDate").agg(F.max("through_batch").alias("through")).collect()
             }
         stale = [d for d in days if marks.get(d) is None or marks[d] < batch_id]
-        if not stale:
-            return
+        if stale:
+            self._advance(spark, totals, marks, stale, batch_id)
+        if self.report_path:
+            # Re-ranked from the stored totals, so a replay also repairs a report
+            # whose write was interrupted after the totals were replaced.
+            current = self._read(spark, self.totals_path, "through_batch", days).drop("through_batch")
+            table_sinks.replace_days(ranking.top_n_per_day(current, self.n, self.keys), self.report_path)
+
+    def _advance(self, spark: SparkSession, totals, marks: dict, stale: list, batch_id: int) -> None:
+        """Fold the deltas after each stale day's mark into its totals and replace those days."""
         newer = reduce(
             lambda a, b: a | b,
             [
@@ -131,10 +139,9 @@ class DailyCountsUpdater:
         parts = [
             self._read(spark, self.deltas_path, "batch_id", stale).where(newer).select(*self.keys, "count", "accessDate")
         ]
-        if totals is not None:
-            kept = [d for d in stale if d in marks]
-            if kept:
-                parts.append(totals.where(day_filter(kept)).select(*self.keys, "count", "accessDate"))
+        kept = [d for d in stale if d in marks]
+        if totals is not None and kept:
+            parts.append(totals.where(day_filter(kept)).select(*self.keys, "count", "accessDate"))
         combined = reduce(lambda a, b: a.unionByName(b), parts)
         advanced = (
             combined.groupBy(*self.keys, "accessDate")
@@ -143,9 +150,6 @@ class DailyCountsUpdater:
             .checkpoint()
         )
         table_sinks.replace_days(advanced, self.totals_path)
-        if self.report_path:
-            report = ranking.top_n_per_day(advanced.drop("through_batch"), self.n, self.keys)
-            table_sinks.replace_days(report, self.report_path)
 
 
 def read_totals(spark: SparkSession, updater: DailyCountsUpdater) -> DataFrame:
