@@ -65,3 +65,21 @@ def test_folder_ingest_lands_every_file_once_across_restarts(spark, scratch):
         ("s1/b", 1, "one"), ("s1/b", 2, "two"), ("s1/b", 3, ""), ("s1/b", 4, "three"),
         ("s2/c.log.gz", 1, "\x85mid\x85"),
     ]
+
+
+def test_missing_day_totals_are_rebuilt_from_all_deltas(spark, scratch):
+    from logtally.streaming import daily
+
+    deltas = os.path.join(scratch, "deltas")
+    frames = [spark.createDataFrame([(l,) for l in b], "line string") for b in BATCHES]
+    first = daily.DailyCountsUpdater(deltas, counts.PAIR_KEYS, totals_path=os.path.join(scratch, "totals-a"))
+    first(frames[0], 0)
+    first(frames[1], 1)
+    # A totals table without any day (as after an interrupted replacement) next to the same deltas.
+    second = daily.DailyCountsUpdater(deltas, counts.PAIR_KEYS, totals_path=os.path.join(scratch, "totals-b"))
+    second(frames[2], 2)
+    got = sorted(map(tuple, daily.read_totals(spark, second).collect()), key=str)
+    everything = spark.createDataFrame([(l,) for b in BATCHES for l in b], "line string")
+    day3 = [r for r in counts.daily_counts(records.clean_records(everything)).collect() if r.accessDate is not None
+            and r.accessDate.day == 3]
+    assert got == sorted(map(tuple, day3), key=str)
