@@ -3,9 +3,10 @@
 Each batch's counts are added as delta partitions (one per written day and
 batch) and folded into per-day totals; the days a batch touches -- the NULL
 day included -- are re-ranked from their totals and only those day
-partitions of the report table are replaced.  Days the batch did not touch keep their rows and files.  Applying
-the same batch id again rewrites the same partitions, so a retried batch is
-never counted twice.
+partitions of the report table are replaced.  Days the batch did not touch
+keep their rows and files.  Applying the same batch id again rewrites the
+same partitions, so a retried batch is never counted twice.  Batch ids must
+increase from one batch to the next.
 """
 
 from __future__ import annotations
