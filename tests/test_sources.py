@@ -99,3 +99,10 @@ def test_corrupt_and_undecodable_primaries_fall_back(spark, scratch):
 
 def test_out_of_memory_is_not_a_read_failure():
     assert not issubclass(MemoryError, failover.READ_FAILURES)
+
+
+def test_folder_scan_can_keep_the_source_file(spark, scratch):
+    write(os.path.join(scratch, "a.log.gz"), gzip.compress(b"x\ny\n"))
+    rows = files.read_log_lines(spark, scratch, files.LATIN1, with_source=True).collect()
+    assert [r.line for r in rows] == ["x", "y"]
+    assert all(r.source_file.endswith("/a.log.gz") for r in rows)
