@@ -4,7 +4,10 @@ Every field is quoted and a quote inside a value is doubled, so commas,
 quotes, Latin-1 letters, control characters and leading or trailing white
 space inside values read back unchanged.  A NULL is written as an empty
 field and reads back as NULL; report keys are never empty strings (a log
-token holds at least one character), so the two cannot be confused.
+token holds at least one character), so the two cannot be confused.  Nor do
+report keys hold line breaks; a value with a line break directly followed by
+a NUL character would lose that NUL, which Spark's CSV reader takes for a
+comment marker at the start of a physical line.
 """
 
 from __future__ import annotations

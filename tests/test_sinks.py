@@ -7,6 +7,9 @@ import glob
 import io
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from logtally.plans import jobs
 from logtally.sinks import console, csv_report, tables
 from logtally.operators import counts
@@ -69,3 +72,21 @@ def test_replace_days_keeps_other_days(spark, scratch):
     tables.replace_days(spark.createDataFrame([("z", 9, d2), ("n", 7, None)], schema), path)
     back = sorted(map(tuple, tables.read_day_partitioned(spark, path, schema).collect()), key=str)
     assert back == sorted([("a", 1, d1), ("z", 9, d2), ("n", 7, None)], key=str)
+
+
+# Report keys are log tokens and never hold a line break; every other Latin-1 character may appear.
+LATIN1_TEXT = st.text(
+    alphabet=st.characters(min_codepoint=0, max_codepoint=0xFF, blacklist_characters="\r\n"), min_size=1, max_size=40
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(LATIN1_TEXT, LATIN1_TEXT, st.integers(1, 10**12)), min_size=1, max_size=30))
+def test_csv_roundtrip_of_any_latin1_values(spark, tmp_path_factory, values):
+    # Made-up report rows: arbitrary non-empty Latin-1 keys, including control characters.
+    rows = [(h, u, dt.date(2025, 7, 1 + i % 3) if i % 4 else None, c) for i, (h, u, c) in enumerate(values)]
+    path = str(tmp_path_factory.mktemp("csv"))
+    df = spark.createDataFrame(rows, SCHEMA)
+    csv_report.write_csv_report(df, path, jobs.report_order(counts.PAIR_KEYS))
+    back = csv_report.read_csv_report(spark, path, SCHEMA).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
