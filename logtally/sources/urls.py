@@ -29,6 +29,8 @@ from logtally.session import python_workers_import_logtally
 
 GZIP_MAGIC = b"\x1f\x8b"
 BATCH_LINES = 8192
+# Files are spread one per task up to this many tasks; beyond it each task streams several files.
+MAX_TASKS = 100_000
 TIMEOUT_SECONDS = 60.0
 
 LINES_SCHEMA = T.StructType(
@@ -149,7 +151,7 @@ def fetch_lines(
     )
     python_workers_import_logtally(files.sparkSession)
     if tasks is None:
-        tasks = max(1, catalogue.count())
+        tasks = max(1, min(catalogue.count(), MAX_TASKS))
     spread = catalogue.repartition(tasks)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
