@@ -1,0 +1 @@
+"""Where reports go: the console, single-file CSV reports and day-partitioned tables."""
