@@ -36,7 +36,20 @@ def _chunks(values: list[int], size: int) -> list[list[int]]:
     return [values[i : i + size] for i in range(0, len(values), size)]
 
 
-def ranked_rows(clean: DataFrame, ranking_name: str, thresholds: list[int]) -> DataFrame:
+def counts_by_ranking(pair_counts: DataFrame, ranking_name: str) -> DataFrame:
+    """Daily counts of a ranking's keys, derived from the (host, URL, day) counts.
+
+    Host and URL counts are sums over the much smaller pair counts, so all
+    three rankings share one scan, one parse and one pair-count shuffle
+    (Spark reuses the identical exchange within the plan).
+    """
+    keys = KEYS_BY_RANKING[ranking_name]
+    if tuple(keys) == tuple(counts.PAIR_KEYS):
+        return pair_counts
+    return pair_counts.groupBy(*keys, "accessDate").agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def ranked_rows(daily: DataFrame, ranking_name: str, thresholds: list[int]) -> DataFrame:
     """Report rows of one ranking for every requested N, without comparing each row to each run.
 
     ``thresholds`` are the distinct N values asked of this ranking.  Days are
@@ -47,7 +60,7 @@ def ranked_rows(clean: DataFrame, ranking_name: str, thresholds: list[int]) -> D
     """
     keys = KEYS_BY_RANKING[ranking_name]
     ordered = sorted(set(thresholds))
-    ranked = ranking.rank_within_day(counts.daily_counts(clean, keys), ordered[-1], keys)
+    ranked = ranking.rank_within_day(daily, ordered[-1], keys)
     host = F.col("hostname") if "hostname" in keys else F.lit(None).cast("string")
     url = F.col("url") if "url" in keys else F.lit(None).cast("string")
     levels = F.array(*[F.lit(t).cast("int") for t in ordered])
@@ -75,9 +88,14 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     wanted: dict[str, list[int]] = {}
     for r in valid.select("ranking", "top_n").distinct().collect():
         wanted.setdefault(r.ranking, []).append(int(r.top_n))
-    clean = records.clean_records(lines)
+    pair_counts = counts.daily_counts(records.clean_records(lines), counts.PAIR_KEYS)
+    limit = ranking.group_limit_threshold(runs.sparkSession)
+    if len(wanted) > 1 and any(max(levels) > limit for levels in wanted.values()):
+        # Ranking above the group limit materialises each ranking separately, so
+        # keep the shared pair counts rather than recount them from the lines.
+        pair_counts = pair_counts.checkpoint()
     parts = [
-        ranked_rows(clean, name, chunk)
+        ranked_rows(counts_by_ranking(pair_counts, name), name, chunk)
         for name, thresholds in sorted(wanted.items())
         for chunk in _chunks(sorted(thresholds), MAX_LEVELS_PER_PASS)
     ]
