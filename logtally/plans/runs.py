@@ -89,10 +89,9 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     for r in valid.select("ranking", "top_n").distinct().collect():
         wanted.setdefault(r.ranking, []).append(int(r.top_n))
     pair_counts = counts.daily_counts(records.clean_records(lines), counts.PAIR_KEYS)
-    limit = ranking.group_limit_threshold(runs.sparkSession)
-    if len(wanted) > 1 and any(max(levels) > limit for levels in wanted.values()):
-        # Ranking above the group limit materialises each ranking separately, so
-        # keep the shared pair counts rather than recount them from the lines.
+    if len(wanted) > 1:
+        # Several rankings read the same pair counts: keep them once in the
+        # shared folder rather than scan, parse and count the lines again.
         pair_counts = pair_counts.checkpoint()
     parts = [
         ranked_rows(counts_by_ranking(pair_counts, name), name, chunk)
