@@ -2,7 +2,7 @@
 
 Every micro-batch of arriving lines is parsed and counted per
 (keys, written day); these per-batch counts are written to a *delta table*
-partitioned by ``accessDate`` and ``batch_id``.  Writing a batch replaces
+partitioned by ``batch_id`` and ``accessDate``.  Writing a batch replaces
 exactly its own partitions, so a batch that Spark replays after a failure
 or restart rewrites the same files; the file source's checkpoint makes sure
 no arriving file is skipped.
@@ -10,9 +10,9 @@ no arriving file is skipped.
 The *totals table* holds each day's absolute counts, partitioned by day, with
 the id of the last batch folded in (``through_batch``).  A batch advances
 only the days it touched: a day's new totals are its stored totals plus the
-delta partitions of the batches after ``through_batch`` -- usually just the
-current batch -- so the work per batch is proportional to the touched days,
-not to the history of the stream.  A day whose totals already include the
+current batch's deltas, read from that batch's own folder, so the work per
+batch is proportional to the touched days, not to the history of the
+stream.  A day whose totals already include the
 batch (a replay) is left alone; a day whose totals partition is missing (a
 write interrupted between replacing and renaming) is rebuilt from all of its
 deltas.  Then, when asked, the touched days are re-ranked and only those day
@@ -46,10 +46,6 @@ def day_filter(days: list) -> F.Column:
     return reduce(lambda a, b: a | b, parts)
 
 
-def _same_day(day) -> F.Column:
-    return F.col("accessDate").isNull() if day is None else F.col("accessDate") == F.lit(day)
-
-
 class DailyCountsUpdater:
     """Applies one batch of raw lines to the delta, totals and report tables.
 
@@ -101,13 +97,12 @@ class DailyCountsUpdater:
         (
             delta.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("accessDate", "batch_id")
+            .partitionBy("batch_id", "accessDate")
             .parquet(self.deltas_path)
         )
-        written = self._read_all(spark, self.deltas_path, "batch_id")
-        if written is None:
+        this_batch = self._read_batch(spark, batch_id)
+        if this_batch is None:
             return
-        this_batch = written.where(F.col("batch_id") == F.lit(batch_id))
         days = [r.accessDate for r in this_batch.select("accessDate").distinct().collect()]
         if not days:
             return
@@ -120,28 +115,32 @@ class DailyCountsUpdater:
             }
         stale = [d for d in days if marks.get(d) is None or marks[d] < batch_id]
         if stale:
-            self._advance(spark, totals, marks, stale, batch_id)
+            self._advance(spark, this_batch, totals, marks, stale, batch_id)
         if self.report_path:
             # Re-ranked from the stored totals, so a replay also repairs a report
             # whose write was interrupted after the totals were replaced.
             current = self._read(spark, self.totals_path, "through_batch", days).drop("through_batch")
             table_sinks.replace_days(ranking.top_n_per_day(current, self.n, self.keys), self.report_path)
 
-    def _advance(self, spark: SparkSession, totals, marks: dict, stale: list, batch_id: int) -> None:
-        """Fold the deltas after each stale day's mark into its totals and replace those days."""
-        newer = reduce(
-            lambda a, b: a | b,
-            [
-                _same_day(d) & (F.col("batch_id") > F.lit(marks.get(d, -1))) & (F.col("batch_id") <= F.lit(batch_id))
-                for d in stale
-            ],
-        )
-        parts = [
-            self._read(spark, self.deltas_path, "batch_id", stale).where(newer).select(*self.keys, "count", "accessDate")
-        ]
-        kept = [d for d in stale if d in marks]
-        if totals is not None and kept:
-            parts.append(totals.where(day_filter(kept)).select(*self.keys, "count", "accessDate"))
+    def _advance(self, spark: SparkSession, this_batch, totals, marks: dict, stale: list, batch_id: int) -> None:
+        """Fold this batch's deltas into the stored totals of the stale days and replace those days.
+
+        A batch that touches a day always advances it before the next batch
+        runs (a failed batch is replayed first), so a day with stored totals
+        needs only this batch's deltas, read from this batch's folder alone.
+        A day without stored totals -- first seen, or its replacement was
+        interrupted -- is summed from all of its deltas.
+        """
+        known = [d for d in stale if d in marks]
+        fresh = [d for d in stale if d not in marks]
+        columns = [*self.keys, "count", "accessDate"]
+        parts = []
+        if known:
+            parts.append(this_batch.where(day_filter(known)).select(*columns))
+            parts.append(totals.where(day_filter(known)).select(*columns))
+        if fresh:
+            history = self._read(spark, self.deltas_path, "batch_id", fresh)
+            parts.append(history.where(F.col("batch_id") <= F.lit(batch_id)).select(*columns))
         combined = reduce(lambda a, b: a.unionByName(b), parts)
         advanced = (
             combined.groupBy(*self.keys, "accessDate")
@@ -151,6 +150,17 @@ class DailyCountsUpdater:
         )
         table_sinks.replace_days(advanced, self.totals_path)
 
+    def _read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """One batch's deltas, listing only that batch's folder."""
+        try:
+            return (
+                spark.read.schema(self._schema("batch_id"))
+                .option("basePath", self.deltas_path)
+                .parquet(f"{self.deltas_path.rstrip('/')}/batch_id={batch_id}")
+            )
+        except AnalysisException:
+            return None
+
 
 def read_totals(spark: SparkSession, updater: DailyCountsUpdater) -> DataFrame:
     """The published counts: keys, accessDate, count."""
