@@ -13,6 +13,8 @@ not finished, so every file lands exactly once however often the job stops.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,12 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 
 def _folder_uri(folder: str) -> str:
-    return folder if "://" in folder or folder.startswith("file:") else "file://" + folder
+    """The folder as the URI Spark reports for the files under it."""
+    if "://" in folder:
+        return folder
+    if folder.startswith("file:"):
+        return "file:///" + folder[len("file:"):].lstrip("/")
+    return "file://" + os.path.abspath(folder)
 
 
 class FileLander:
