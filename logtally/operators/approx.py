@@ -38,7 +38,7 @@ from logtally.session import python_workers_import_logtally
 
 DEFAULT_COUNTERS = 2047
 
-# Stand-in for the NULL day inside the summaries (day numbers are days since 1970-01-01).
+# Sentinel day number for the NULL day inside the summaries (days count from 1970-01-01).
 _NULL_DAY = np.iinfo(np.int32).min
 # Rows accumulated before a summary is pruned again.
 _PRUNE_EVERY = 200_000
