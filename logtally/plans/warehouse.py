@@ -69,18 +69,22 @@ def parse_quality_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (hostname, url, day), every accepted row counting."""
     return counts.daily_counts(_clean(spark, tables_dir), counts.PAIR_KEYS)
 
 
 def daily_host_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (hostname, day), every accepted row counting."""
     return counts.daily_counts(_clean(spark, tables_dir), counts.HOST_KEYS)
 
 
 def daily_url_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per (url, day), every accepted row counting."""
     return counts.daily_counts(_clean(spark, tables_dir), counts.URL_KEYS)
 
 
 def daily_request_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: requests and distinct hosts, URLs and (host, URL) pairs."""
     return counts.daily_request_totals(_clean(spark, tables_dir))
 
 
@@ -94,31 +98,37 @@ def top_pairs_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP
 
 
 def top_hosts_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Each day's N client hosts with the most requests."""
     ranking.check_top_n(n)
     return ranking.top_n_per_day(daily_host_counts(spark, tables_dir), n, counts.HOST_KEYS)
 
 
 def top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Each day's N most requested URLs."""
     ranking.check_top_n(n)
     return ranking.top_n_per_day(daily_url_counts(spark, tables_dir), n, counts.URL_KEYS)
 
 
 def top_pairs_ranked(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The pair report with each row's 1-based rank within its day."""
     ranking.check_top_n(n)
     return ranking.ranked_report(daily_pair_counts(spark, tables_dir), n, counts.PAIR_KEYS)
 
 
 def top_pairs_nested(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The pair report as one list per day, in rank order."""
     ranking.check_top_n(n)
     ranked = ranking.rank_within_day(daily_pair_counts(spark, tables_dir), n, counts.PAIR_KEYS)
     return ranking.nest_by_day(ranked, counts.PAIR_KEYS)
 
 
 def top_pairs_unnested(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The nested pair report flattened back to one row per element."""
     return ranking.unnest_days(top_pairs_nested(spark, tables_dir, n))
 
 
 def report_row_count(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """One row: the number of rows of the pair report."""
     return ranking.report_row_count(top_pairs_per_day(spark, tables_dir, n))
 
 
@@ -126,14 +136,17 @@ def report_row_count(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_
 
 
 def approx_top_pairs_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Approximate daily top-N pairs; every estimate within T/2048 of the true count."""
     return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.PAIR_KEYS)
 
 
 def approx_top_hosts_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Approximate daily top-N hosts; every estimate within T/2048 of the true count."""
     return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.HOST_KEYS)
 
 
 def approx_top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Approximate daily top-N URLs; every estimate within T/2048 of the true count."""
     return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.URL_KEYS)
 
 
