@@ -75,3 +75,29 @@ def test_laws_hold(spark):
 def test_bad_top_n_fails_before_reading(spark, bad):
     with pytest.raises(ValueError):
         warehouse.top_pairs_per_day(spark, "/nonexistent-folder", bad)
+
+
+def test_console_report_prints_every_row_in_report_order(spark):
+    import io
+
+    out = io.StringIO()
+    rows = spark_rows(warehouse.console_report(spark, tables_dir("odd"), out=out))
+    printed = out.getvalue().split("\n")[1:-1]
+    assert len(printed) == len(rows)
+    parsed = [p.split("\t") for p in printed]
+    days = [p[2] for p in parsed]
+    dated = [d for d in days if d != "NULL"]
+    assert dated == sorted(dated) and days[len(dated):] == ["NULL"] * (len(days) - len(dated))
+    for a, b in zip(parsed, parsed[1:]):
+        if a[2] == b[2]:
+            assert (-int(a[3]), a[0], a[1]) <= (-int(b[3]), b[0], b[1])
+
+
+def test_land_clean_records_rerun_replaces(spark, scratch):
+    import os
+
+    path = os.path.join(scratch, "clean")
+    first = sorted(spark_rows(warehouse.land_clean_records(spark, tables_dir("sf0.001"), path)), key=str)
+    second = sorted(spark_rows(warehouse.land_clean_records(spark, tables_dir("sf0.001"), path)), key=str)
+    assert first == second
+    assert len(second) == warehouse.clean_access_records(spark, tables_dir("sf0.001")).count()
