@@ -50,7 +50,10 @@ def python_workers_import_logtally(spark: SparkSession) -> None:
     import logtally
 
     root = os.path.dirname(os.path.dirname(os.path.abspath(logtally.__file__)))
-    env = spark.sparkContext.environment
+    try:
+        env = spark.sparkContext.environment
+    except Exception:  # sessions without a local SparkContext ship code their own way
+        return
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         env["PYTHONPATH"] = os.pathsep.join([*paths, root])

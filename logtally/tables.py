@@ -51,8 +51,11 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     move filters across, so the line-pattern filter of the parse runs after
     the shuffle on every core instead of before it in the single scan task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) plan without the hint
+        return df
     if splits < cores and splits <= MAX_SPLITS_TO_SPREAD:
         spread = df.repartition(cores, F.monotonically_increasing_id())
         return spread.observe(f"spread-rows-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
