@@ -175,14 +175,17 @@ def start_daily_counts_stream(
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Start a streaming query applying every micro-batch of ``lines`` with ``updater``.
 
     ``lines`` is a streaming DataFrame with a ``line`` column.  The
     checkpoint keeps the source's progress, so a restarted query resumes
-    where it stopped.
+    where it stopped.  ``name`` names the query in Spark's progress reports.
     """
     writer = lines.writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint_path)
+    if name:
+        writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
