@@ -106,3 +106,18 @@ def test_folder_scan_can_keep_the_source_file(spark, scratch):
     rows = files.read_log_lines(spark, scratch, files.LATIN1, with_source=True).collect()
     assert [r.line for r in rows] == ["x", "y"]
     assert all(r.source_file.endswith("/a.log.gz") for r in rows)
+
+
+def test_folder_scan_reads_nested_folders_and_plain_files(spark, scratch):
+    os.makedirs(os.path.join(scratch, "a", "b"))
+    write(os.path.join(scratch, "a", "b", "x.log.gz"), gzip.compress(b"one\ntwo\n"))
+    write(os.path.join(scratch, "a", "y.log"), b"three\r\nfour")
+    got = sorted(r.line for r in files.read_log_lines(spark, scratch, files.LATIN1).collect())
+    assert got == ["four", "one", "three", "two"]
+
+
+def test_fetch_fails_when_a_file_changed_since_it_was_counted(spark, scratch):
+    path = write(os.path.join(scratch, "f.log"), b"a\nb\n")
+    cat = spark.createDataFrame([("f", "file://" + path, "ISO-8859-1", 3)], "file_name string, url string, charset string, n bigint")
+    with pytest.raises(Exception, match="expected 3"):
+        urls.fetch_lines(cat, expected_col="n").collect()
