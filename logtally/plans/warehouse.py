@@ -135,19 +135,25 @@ def report_row_count(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_
 # -- approximate rankings -------------------------------------------------------
 
 
-def approx_top_pairs_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Approximate daily top-N pairs; every estimate within T/2048 of the true count."""
-    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.PAIR_KEYS)
+def approx_top_pairs_per_day(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, counters: int = approx.DEFAULT_COUNTERS
+) -> DataFrame:
+    """Approximate daily top-N pairs; every estimate within T/(counters+1) of the true count."""
+    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.PAIR_KEYS, counters)
 
 
-def approx_top_hosts_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Approximate daily top-N hosts; every estimate within T/2048 of the true count."""
-    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.HOST_KEYS)
+def approx_top_hosts_per_day(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, counters: int = approx.DEFAULT_COUNTERS
+) -> DataFrame:
+    """Approximate daily top-N hosts; every estimate within T/(counters+1) of the true count."""
+    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.HOST_KEYS, counters)
 
 
-def approx_top_urls_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Approximate daily top-N URLs; every estimate within T/2048 of the true count."""
-    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.URL_KEYS)
+def approx_top_urls_per_day(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, counters: int = approx.DEFAULT_COUNTERS
+) -> DataFrame:
+    """Approximate daily top-N URLs; every estimate within T/(counters+1) of the true count."""
+    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.URL_KEYS, counters)
 
 
 # -- deliveries ----------------------------------------------------------------
