@@ -8,6 +8,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from logtally.functions.logformat import access_date
 from logtally.operators import records
 
 # Made-up log lines covering the matching and dating rules.
@@ -72,3 +73,42 @@ def test_matching_agrees_with_a_plain_regex(spark, lines):
     for i, s in enumerate(lines):
         m = TOKEN.match(s)
         assert got[i] == (m.groups() if m else ("", "", "")), repr(s)
+
+
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+
+def expected_day(text: str):
+    """The day rule written out plainly: dd/Mon/yyyy:HH:mm:ss, strict, zone-free."""
+    m = re.fullmatch(r"([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})", text)
+    if not m or m.group(2).lower() not in MONTHS:
+        return None
+    day, year = int(m.group(1)), int(m.group(3))
+    hh, mm, ss = int(m.group(4)), int(m.group(5)), int(m.group(6))
+    if hh > 23 or mm > 59 or ss > 59 or year == 0:
+        return None
+    try:
+        return dt.date(year, MONTHS.index(m.group(2).lower()) + 1, day)
+    except ValueError:
+        return None
+
+
+TIME_TEXTS = st.builds(
+    lambda d, mon, y, h, mi, s, tail: f"{d}/{mon}/{y}:{h}:{mi}:{s}{tail}",
+    st.sampled_from(["00", "01", "5", "09", "28", "29", "30", "31", "32"]),
+    st.sampled_from(["Jul", "jul", "JUL", "jUl", "Feb", "Jun", "July", "Jly", "Sep", "dec"]),
+    st.sampled_from(["2024", "2025", "1900", "25", "20250"]),
+    st.sampled_from(["00", "23", "24", "7"]),
+    st.sampled_from(["00", "59", "60"]),
+    st.sampled_from(["00", "59", "60"]),
+    st.sampled_from(["", "x", " "]),
+)
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(TIME_TEXTS, min_size=100, max_size=100))
+def test_day_rule_agrees_with_a_plain_statement(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.d for r in df.select("i", access_date("t").alias("d")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == expected_day(text), text
