@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, sharding, url_filter, warc
+from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, nearest, sharding, url_filter, warc
 from logtally.session import new_work_dir
 from logtally.tables import read_table
 
@@ -56,3 +56,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to allow or block each page by its URL: (page_id, host, path, rule, block_score, verdict)."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url")).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by id: (query_id, rank, vec_id, score)."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), k=20)
