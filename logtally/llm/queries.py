@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, nearest, sharding, url_filter, warc
+from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, nearest, sharding, surrogates, url_filter, warc
 from logtally.session import new_work_dir
 from logtally.tables import read_table
 
@@ -62,3 +62,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by id: (query_id, rank, vec_id, score)."""
     rows = read_table(spark, tables_dir, "embeddings")
     return nearest.nearest_neighbours(rows, rows.filter("vec_id % 20 = 0"), k=20)
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: bytes = b"logtally") -> DataFrame:
+    """Every document with surrogates for personal data: (doc_id, text, replaced).  Use a secret key for real data."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
