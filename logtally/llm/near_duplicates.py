@@ -163,12 +163,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Pairs between groups that still share a key.
     placed = keyed.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    open_keys = saved(placed.join(apart, "key").join(described, "id"), "open-keys")
+    open_keys = saved(placed.join(apart, "key").join(single, "id"), "open-keys")
+    first_shared = F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))  # a pair is formed under one key only
     across = (
         open_keys.alias("a")
-        .join(open_keys.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _maybe_similar(percent))
+        .join(open_keys.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _maybe_similar(percent) & first_shared)
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
     )
     more = saved(_confirmed(saved(across, "group-pairs"), docs, percent), "links")
     if not more.isEmpty():
