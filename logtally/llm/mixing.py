@@ -65,7 +65,7 @@ def copies_to_take(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_
     mix.  A source without words gives nothing.
     """
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    placed = saved(numbered(sized, F.col("source").isNull(), F.col("source"), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")), "places")
+    placed = saved(numbered(saved(sized, "sizes"), F.col("source").isNull(), F.col("source"), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")), "places")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
     targets = saved(source_targets(sources, **shares), "targets").withColumnRenamed("source", "of")
     crossed = lambda rank: F.floor(rank * F.col("target") / F.col("source_size") + offset)
