@@ -23,6 +23,8 @@ LEADING_TOKENS_PATTERN = r"^\S++ \S++ \S++ \[\S++ \S++ \S++ \S++"
 
 # Layout of the time text written between the brackets, e.g. 05/Jul/2025:13:04:59.
 ACCESS_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
+# Its length: the parser alone would also take signed years and letters like the long s in month names.
+ACCESS_TIME_BYTES = 20
 
 
 def line_text(line: Column | str) -> Column:
@@ -67,9 +69,10 @@ def access_date(access_time: Column | str) -> Column:
     """Calendar day written in the time text, ignoring its zone.
 
     The day must be two digits, the month an English three-letter abbreviation
-    in any letter case, the year four digits, the time a valid 24-hour time and
+    in any letter case, the year four digits (0001 or later), the time a valid 24-hour time and
     the date must exist; anything else (one-digit days, full month names,
     ``31/Jun``, trailing text) gives NULL instead of failing the query.
     """
     col = F.col(access_time) if isinstance(access_time, str) else access_time
-    return F.try_to_date(col, ACCESS_TIME_FORMAT)
+    written = (F.octet_length(col) == ACCESS_TIME_BYTES) & (F.substring(col, 8, 4) != "0000")
+    return F.when(written, F.try_to_date(col, ACCESS_TIME_FORMAT))

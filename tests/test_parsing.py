@@ -96,8 +96,8 @@ def expected_day(text: str):
 TIME_TEXTS = st.builds(
     lambda d, mon, y, h, mi, s, tail: f"{d}/{mon}/{y}:{h}:{mi}:{s}{tail}",
     st.sampled_from(["00", "01", "5", "09", "28", "29", "30", "31", "32"]),
-    st.sampled_from(["Jul", "jul", "JUL", "jUl", "Feb", "Jun", "July", "Jly", "Sep", "dec"]),
-    st.sampled_from(["2024", "2025", "1900", "25", "20250"]),
+    st.sampled_from(["Jul", "jul", "JUL", "jUl", "Feb", "Jun", "July", "Jly", "Sep", "dec", "\u017fep"]),
+    st.sampled_from(["2024", "2025", "1900", "25", "20250", "0000", "+12025", "-2025", "+2025"]),
     st.sampled_from(["00", "23", "24", "7"]),
     st.sampled_from(["00", "59", "60"]),
     st.sampled_from(["00", "59", "60"]),

@@ -23,7 +23,8 @@ def line(host, url, day, month="Jul"):
 # Made-up arrivals: the third batch holds a late line for the first day and junk.
 BATCHES = [
     [line("a", "/x", 1), line("a", "/x", 1), line("b", "/y", 1), "junk"],
-    [line("a", "/x", 2), line("c", "/z", 2), None, line("d", "/x", 31, "Jun")],
+    [line("a", "/x", 2), line("c", "/z", 2), None, line("d", "/x", 31, "Jun"),
+     line("e", "/y", 5).replace("2025", "+12025"), line("e", "/y", 5).replace("2025", "0000")],
     [line("b", "/y", 1), line("b", "/y", 1), line("b", "/y", 1), " leading space"],
 ]
 
