@@ -169,3 +169,52 @@ WITH ranked AS (
 SELECT v.run_id, r.ranking, r.hostname, r.url, r.accessDate, r."count"
 FROM ({VALID_RUNS}) AS v JOIN ranked AS r ON r.ranking = v.ranking AND r.rank <= v.top_n
 """
+
+# The class of the status that follows the last double quote and one space.
+_STATUS_CLASS = """regexp_extract(line, '" ([0-9])[0-9][0-9]( [^"]*)?$', 1)"""
+
+DAILY_STATUS_TOTALS = f"""
+WITH parsed AS (
+  SELECT {_STATUS_CLASS} AS class,
+    regexp_extract(coalesce(line, ''), '{_LINE_PATTERN}', 1) AS hostname,
+    regexp_extract(coalesce(line, ''), '{_LINE_PATTERN}', 2) AS accessTime
+  FROM access_log
+)
+SELECT {_ACCESS_DATE} AS accessDate, count(*) AS requests,
+  count(*) FILTER (WHERE class = '2') AS status_2xx,
+  count(*) FILTER (WHERE class = '3') AS status_3xx,
+  count(*) FILTER (WHERE class = '4') AS status_4xx,
+  count(*) FILTER (WHERE class = '5') AS status_5xx,
+  count(*) FILTER (WHERE class NOT IN ('2', '3', '4', '5')) AS unparseable
+FROM parsed WHERE hostname <> '' GROUP BY 1
+"""
+
+HOURLY_REQUEST_TOTALS = f"""
+WITH dated AS (
+  SELECT hostname, accessTime, {_ACCESS_DATE} AS accessDate FROM ({PARSED_LINES}) AS parsed WHERE hostname <> ''
+)
+SELECT accessDate, CASE WHEN accessDate IS NOT NULL THEN CAST(substr(accessTime, 13, 2) AS INTEGER) END AS hour,
+  count(*) AS requests, count(DISTINCT hostname) AS hosts
+FROM dated GROUP BY 1, 2
+"""
+
+TOP_PAIRS_PER_UTC_DAY = f"""
+WITH parsed AS (
+  SELECT regexp_extract(coalesce(line, ''), '{_LINE_PATTERN}', 1) AS hostname,
+    regexp_extract(coalesce(line, ''), '{_LINE_PATTERN}', 2) AS accessTime,
+    regexp_extract(coalesce(line, ''), '{_LINE_PATTERN}', 3) AS url,
+    split_part(line, ' ', 5) AS zone
+  FROM access_log
+), dated AS (
+  SELECT hostname, url, CASE
+    WHEN {_ACCESS_DATE} IS NOT NULL AND regexp_full_match(zone, '[+-]([01][0-9]|2[0-3])[0-5][0-9]\\]')
+    THEN CAST(try_strptime(accessTime, '%d/%b/%Y:%H:%M:%S')
+      - to_minutes(CAST(substr(zone, 1, 1) || '1' AS INTEGER) * (60 * CAST(substr(zone, 2, 2) AS INTEGER) + CAST(substr(zone, 4, 2) AS INTEGER))) AS DATE)
+    END AS utcDate
+  FROM parsed WHERE hostname <> ''
+), counted AS (
+  SELECT hostname, url, utcDate, count(*) AS "count" FROM dated GROUP BY ALL
+)
+SELECT hostname, url, utcDate, "count" FROM counted
+QUALIFY row_number() OVER (PARTITION BY utcDate ORDER BY "count" DESC, hostname, url) <= 5
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duckdb_rows, same_rows, spark_rows, tables_dir
+from log_tables import duckdb_rows, same_rows, spark_rows, tables_dir
 from logtally.plans import warehouse, warehouse_sql
 
 CASES = [
@@ -18,6 +18,9 @@ CASES = [
     (warehouse.daily_host_counts, warehouse_sql.DAILY_HOST_COUNTS),
     (warehouse.daily_url_counts, warehouse_sql.DAILY_URL_COUNTS),
     (warehouse.daily_request_totals, warehouse_sql.DAILY_REQUEST_TOTALS),
+    (warehouse.daily_status_totals, warehouse_sql.DAILY_STATUS_TOTALS),
+    (warehouse.hourly_request_totals, warehouse_sql.HOURLY_REQUEST_TOTALS),
+    (warehouse.top_pairs_per_utc_day, warehouse_sql.TOP_PAIRS_PER_UTC_DAY),
     (warehouse.top_pairs_per_day, warehouse_sql.TOP_PAIRS_PER_DAY),
     (warehouse.top_pairs_ranked, warehouse_sql.TOP_PAIRS_RANKED),
     (warehouse.top_pairs_unnested, warehouse_sql.TOP_PAIRS_PER_DAY),
