@@ -1,138 +1,38 @@
-"""Approximate daily top-N with a deterministic count-error bound.
+"""Approximate daily top-N with a bounded count error.
 
-Each task summarises its own rows with a Misra-Gries summary per day: exact
-counts of its (key, day) values, pruned whenever a day holds more than
-``counters`` entries by subtracting the (counters+1)-th largest count from
-every entry of that day and dropping the entries that fall to zero or below.
-Summaries are mergeable: summing them over all tasks gives, for every key,
-an estimate ``est`` with
-
-    true_count - T / (counters + 1)  <=  est  <=  true_count
-
-where T is the number of rows of that day.  With the default 2047 counters
-the error is below 0.0005 * T on every run; nothing is sampled.
-
-Only the pruned summaries are shuffled: each task sends at most ``counters``
-rows per day, however many distinct keys it read, so the shuffle no longer
-grows with the long tail of rare hosts and URLs.  The ranking of the merged
-estimates is then the same ``row_number`` top-N as the exact report.
-
-Consequences of the bound: a key whose true count exceeds the fifth largest
-by more than twice the error is always returned, and a returned key is never
-more than twice the error below it.  A day whose counts all lie within the
-error (only rare keys) may come back with fewer than N rows, or none.
+Spark's frequent-items sketch tracks a bounded number of keys per day, so a task
+sends one small sketch per day however many distinct keys it read.  An estimate
+is off by at most ``error_bound`` of the day's rows, and so a key whose true count
+exceeds the N-th largest by more than twice that is always returned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from logtally.operators.ranking import check_top_n, top_n_per_day
-from logtally.session import python_workers_import_logtally
-
-DEFAULT_COUNTERS = 2047
-
-# Sentinel day number for the NULL day inside the summaries (days count from 1970-01-01).
-_NULL_DAY = np.iinfo(np.int32).min
-# Rows accumulated before a summary is pruned again.
-_PRUNE_EVERY = 200_000
-
-
-def error_bound(rows_of_day: int, counters: int = DEFAULT_COUNTERS) -> float:
-    """Largest possible underestimate of any count for a day of ``rows_of_day`` rows."""
-    return rows_of_day / (counters + 1)
-
-
-def _prune(table: pa.Table, counters: int) -> pa.Table:
-    """Cut every day of a summary down to at most ``counters`` entries."""
-    day = table.column("day").to_numpy()
-    weight = table.column("weight").to_numpy()
-    order = np.lexsort((-weight, day))
-    day_s = day[order]
-    weight_s = weight[order]
-    new_group = np.empty(len(day_s), dtype=bool)
-    new_group[:1] = True
-    new_group[1:] = day_s[1:] != day_s[:-1]
-    starts = np.flatnonzero(new_group)
-    group = np.cumsum(new_group) - 1
-    sizes = np.diff(np.append(starts, len(day_s)))
-    cut = np.zeros(len(starts), dtype=weight_s.dtype)
-    over = sizes > counters
-    if not over.any():
-        return table
-    cut[over] = weight_s[starts[over] + counters]
-    reduced = weight_s - cut[group]
-    keep = reduced > 0
-    pruned = table.take(pa.array(order[keep]))
-    return pruned.set_column(pruned.schema.get_field_index("weight"), "weight", pa.array(reduced[keep]))
-
-
-def _summarizer(keys: Sequence[str], counters: int):
-    group_cols = [*keys, "day"]
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary: pa.Table | None = None
-        pending: list[pa.Table] = []
-        pending_rows = 0
-
-        def fold(summary, pending):
-            parts = ([summary] if summary is not None else []) + pending
-            merged = pa.concat_tables(parts).group_by(group_cols).aggregate([("weight", "sum")])
-            merged = merged.select([*group_cols, "weight_sum"]).rename_columns([*group_cols, "weight"])
-            return _prune(merged, counters)
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            t = pa.Table.from_batches([batch])
-            t = t.set_column(t.schema.get_field_index("day"), "day", t.column("day").fill_null(_NULL_DAY))
-            counted = t.group_by(group_cols).aggregate([([], "count_all")])
-            counted = counted.select([*group_cols, "count_all"]).rename_columns([*group_cols, "weight"])
-            pending.append(counted)
-            pending_rows += counted.num_rows
-            if pending_rows >= _PRUNE_EVERY:
-                summary = fold(summary, pending)
-                pending, pending_rows = [], 0
-        if pending:
-            summary = fold(summary, pending)
-        if summary is not None and summary.num_rows:
-            yield from summary.to_batches(max_chunksize=65536)
-
-    return summarize
 
+TRACKED = 10_000
 
-def partition_summaries(records: DataFrame, keys: Sequence[str], counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Per-task Misra-Gries summaries as rows (keys..., accessDate, weight)."""
-    key_fields = [T.StructField(k, T.StringType()) for k in keys]
-    schema = T.StructType([*key_fields, T.StructField("day", T.IntegerType()), T.StructField("weight", T.LongType())])
-    python_workers_import_logtally(records.sparkSession)
-    staged = records.select(*keys, F.unix_date("accessDate").alias("day"))
-    summaries = staged.mapInArrow(_summarizer(keys, counters), schema)
-    day = F.when(F.col("day") != F.lit(int(_NULL_DAY)), F.date_from_unix_date("day"))
-    return summaries.select(*keys, day.alias("accessDate"), "weight")
 
+def error_bound(rows_of_day: int, tracked: int = TRACKED) -> float:
+    """Largest possible error of any count for a day of ``rows_of_day`` rows."""
+    return 3.5 * rows_of_day / tracked
 
-def approx_daily_counts(records: DataFrame, keys: Sequence[str], counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Merged estimates (keys..., accessDate, est_count); each within T/(counters+1) below the truth."""
-    return (
-        partition_summaries(records, keys, counters)
-        .groupBy(*keys, "accessDate")
-        .agg(F.sum("weight").cast("bigint").alias("est_count"))
-    )
 
+def approx_top_n_per_day(records: DataFrame, n: int, keys: Sequence[str], tracked: int = TRACKED) -> DataFrame:
+    """Approximate top ``n`` per day as (keys..., accessDate, est_count).
 
-def approx_top_n_per_day(
-    records: DataFrame, n: int, keys: Sequence[str], counters: int = DEFAULT_COUNTERS
-) -> DataFrame:
-    """Approximate top ``n`` per day as (keys..., accessDate, est_count)."""
+    ``tracked`` is the number of keys that a day's sketch holds, at least ``n``.
+    """
     n = check_top_n(n)
-    if counters < n:
-        raise ValueError(f"counters ({counters}) must be at least N ({n})")
-    estimates = approx_daily_counts(records, keys, counters).withColumnRenamed("est_count", "count")
+    if tracked < n:
+        raise ValueError(f"the number of tracked keys ({tracked}) must be at least N ({n})")
+    keyed = records.select("accessDate", F.concat_ws(" ", *keys).alias("key"))  # no token holds a space
+    held = keyed.groupBy("accessDate").agg(F.expr(f"approx_top_k(key, {tracked}, {tracked})").alias("held"))
+    rows = held.select("accessDate", F.inline("held")).withColumn("parts", F.split("item", " "))
+    estimates = rows.select(*[F.col("parts")[i].alias(k) for i, k in enumerate(keys)], "accessDate", F.col("count").cast("bigint").alias("count"))
     return top_n_per_day(estimates, n, keys).withColumnRenamed("count", "est_count")

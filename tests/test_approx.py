@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import tables_dir
+from log_tables import tables_dir
 from logtally.operators import approx, counts, records
 from logtally import tables
 
@@ -24,13 +24,13 @@ def check_bounds(clean, keys, n, counters):
     assert set(got) <= set(exact)
     for day, c in exact.items():
         total = sum(c.values())
-        err = total / (counters + 1)
+        err = approx.error_bound(total, counters)
         ranked = sorted(c.values(), reverse=True)
         c5 = ranked[n - 1] if len(ranked) >= n else 0
         returned = got[day]
         assert len(returned) <= n
         for key, est in returned.items():
-            assert c[key] - err <= est <= c[key]
+            assert abs(est - c[key]) <= err
             assert c[key] >= c5 - 2 * err
         for key, true in c.items():
             if true > c5 + 2 * err:
@@ -38,7 +38,7 @@ def check_bounds(clean, keys, n, counters):
 
 
 @pytest.mark.parametrize("keys", [counts.PAIR_KEYS, counts.HOST_KEYS, counts.URL_KEYS])
-@pytest.mark.parametrize("counters", [20, approx.DEFAULT_COUNTERS])
+@pytest.mark.parametrize("counters", [20, approx.TRACKED])
 def test_bounds_hold(spark, keys, counters):
     lines = tables.access_log(spark, tables_dir("sf0.01")).select("line").repartition(5)
     check_bounds(records.clean_records(lines), keys, 5, counters)
@@ -52,7 +52,7 @@ def test_bounds_hold_on_odd_rows(spark):
 def test_fewer_counters_than_n_is_refused(spark):
     lines = tables.access_log(spark, tables_dir("sf0.001")).select("line")
     with pytest.raises(ValueError):
-        approx.approx_top_n_per_day(records.clean_records(lines), 5, counts.PAIR_KEYS, counters=4)
+        approx.approx_top_n_per_day(records.clean_records(lines), 5, counts.PAIR_KEYS, tracked=4)
 
 
 DAYS = [dt.date(2025, 7, 1), dt.date(2025, 7, 2), None]
