@@ -57,13 +57,14 @@ def rank_within_day(
     if threshold is None:
         threshold = group_limit_threshold(counts.sparkSession)
     if n > threshold:
-        return rank_by_range(counts, keys).where(F.col("rank") <= n)
+        ranked = rank_by_range(counts, keys).where(F.col("rank") <= n)
+        return ranked.withColumn("rank", F.col("rank").cast("int"))  # after the filter: a day may have more rows than an INT counts
     window = Window.partitionBy("accessDate").orderBy(*day_order(keys))
     return counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
 
 
 def rank_by_range(counts: DataFrame, keys: Sequence[str] = PAIR_KEYS, partitions: int | None = None) -> DataFrame:
-    """Rank every row within its day without gathering a day into one task.
+    """Rank (BIGINT) every row within its day without gathering a day into one task.
 
     Rows are range-partitioned and sorted by (day, rank order), so a heavy day
     spans several partitions, each holding a contiguous run of its ranks.  A
@@ -94,7 +95,7 @@ def rank_by_range(counts: DataFrame, keys: Sequence[str] = PAIR_KEYS, partitions
     joined = numbered.join(
         runs, (numbered["_part"] == runs["_rpart"]) & numbered["accessDate"].eqNullSafe(runs["_rday"])
     )
-    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1)
     return joined.select(*counts.columns, rank.alias("rank"))
 
 
