@@ -45,8 +45,11 @@ class FileLander:
 
     def __call__(self, new_files: DataFrame, batch_id: int) -> None:
         path = F.regexp_replace(F.col("path"), r"^file:/+", "file:///")
+        encoded = path
+        for character in "% #?":  # file names are not URLs yet; the percent sign comes first
+            encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):02X}"))
         catalogue = new_files.select(
-            path.alias("url"),
+            encoded.alias("url"),
             F.substring(path, len(self.prefix) + 1, 1 << 30).alias("file_name"),
             F.lit(self.charset).alias("charset"),
         )
