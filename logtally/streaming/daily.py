@@ -158,8 +158,10 @@ class DailyCountsUpdater:
                 .option("basePath", self.deltas_path)
                 .parquet(f"{self.deltas_path.rstrip('/')}/batch_id={batch_id}")
             )
-        except AnalysisException:
-            return None
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # a batch without accepted lines
 
 
 def read_totals(spark: SparkSession, updater: DailyCountsUpdater) -> DataFrame:
