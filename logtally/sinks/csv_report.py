@@ -34,12 +34,12 @@ READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST"}
 def write_csv_report(report: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Overwrite ``path`` with one headerless CSV part file sorted by ``order``.
 
-    The sort is a distributed range sort; only the final, already ordered
-    rows are funnelled into the single writing task.
+    One file means one writing task, which sorts the report's rows and spills to
+    disk if they are many.
     """
     (
-        report.orderBy(*order)
-        .coalesce(1)
+        report.repartition(1)
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .options(**WRITE_OPTIONS)
         .csv(path)

@@ -18,11 +18,12 @@ MAX_ROWS_PER_FILE = 5_000_000
 def write_day_partitioned(records: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``records``, partitioned by day.
 
-    No shuffle is added: each task writes its own rows into the folders of
-    the days it holds, so a heavy day is spread over many writers.
+    Rows are first brought together by day, so the number of files follows the
+    size of the table; Spark splits a heavy day over many writers.
     """
     (
-        records.write.mode("overwrite")
+        records.hint("rebalance", DAY_COLUMN)
+        .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         .partitionBy(DAY_COLUMN)
         .parquet(path)
