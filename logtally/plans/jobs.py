@@ -20,7 +20,6 @@ from logtally.operators import counts, ranking, records
 from logtally.sinks import console, csv_report
 from logtally.session import new_work_dir
 from logtally.sources import failover, files
-from logtally.tables import spread_over_cores
 
 KEYS_BY_RANKING = {
     "pairs": counts.PAIR_KEYS,
@@ -52,6 +51,7 @@ def deliver(
     """
     order = report_order(keys)
     if sink == "console":
+        report = report.checkpoint()  # printed and returned, but computed once
         console.print_report(report, order, out)
         return report
     if csv_path is None:
@@ -113,7 +113,7 @@ def folder_report(
     n = ranking.check_top_n(n)
     keys = KEYS_BY_RANKING[ranking_name]
     work_dir = work_dir or new_work_dir(spark, "folder-report")
-    lines = spread_over_cores(files.read_log_lines(spark, folder, encoding))
+    lines = files.read_log_lines(spark, folder, encoding)
     landed = land_parsed(lines, f"{work_dir}/parsed")
     quarantine_landed(landed, quarantine_path)
     report = ranking.top_n_per_day(counts.daily_counts(accepted_landed(landed), keys), n, keys)
@@ -143,7 +143,7 @@ def daily_top_pairs_job(
     """
     sink, n, ranking_name = check_arguments(env_arg, n_arg)
     keys = KEYS_BY_RANKING[ranking_name]
-    lines = spread_over_cores(failover.load_with_failover(catalogue))
+    lines = failover.load_with_failover(catalogue)
     landed = land_parsed(lines, f"{work_dir}/parsed", keep=("file_name", "line_no"))
     quarantine_landed(landed, f"{work_dir}/quarantine", keep=("file_name", "line_no"))
     report = ranking.top_n_per_day(counts.daily_counts(accepted_landed(landed), keys), n, keys)

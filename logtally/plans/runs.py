@@ -6,9 +6,8 @@ with their reason and give no rows, without failing the others.  Valid runs
 get the daily top-N report of the ranking and N they ask for.
 
 All runs are served by one plan: each ranking's daily counts are computed
-once and ranked once up to the largest N any run asks of it; each ranked row
-is emitted once per requested N it falls within, and runs are joined to
-those rows by (ranking, N).  Runs with equal N and ranking get equal rows.
+once and ranked once up to the largest N any run asks of it, and every run
+takes the rows that its N reaches.  Runs with equal N and ranking get equal rows.
 """
 
 from __future__ import annotations
@@ -25,15 +24,8 @@ from logtally.sinks import console
 from logtally.sinks.csv_report import WRITE_OPTIONS
 
 RUN_REPORT_COLUMNS = ("run_id", "ranking", "hostname", "url", "accessDate", "count")
-# Largest number of runs joined by broadcasting them to every task.
-BROADCAST_RUNS_LIMIT = 100_000
-# Distinct N values of one ranking served by one ranking pass; more are served
-# by further passes, so the per-row list of levels stays small.
-MAX_LEVELS_PER_PASS = 1_000
-
-
-def _chunks(values: list[int], size: int) -> list[list[int]]:
-    return [values[i : i + size] for i in range(0, len(values), size)]
+# Rows of popular reports are dealt out to so many parts before the runs that ask for them are joined.
+SALTS = 32
 
 
 def counts_by_ranking(pair_counts: DataFrame, ranking_name: str) -> DataFrame:
@@ -49,64 +41,41 @@ def counts_by_ranking(pair_counts: DataFrame, ranking_name: str) -> DataFrame:
     return pair_counts.groupBy(*keys, "accessDate").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def ranked_rows(daily: DataFrame, ranking_name: str, thresholds: list[int]) -> DataFrame:
-    """Report rows of one ranking for every requested N, without comparing each row to each run.
-
-    ``thresholds`` are the distinct N values asked of this ranking.  Days are
-    ranked once up to the largest; a row of rank r belongs to the report of
-    every N >= r, so it is emitted once per such N (found among the sorted
-    thresholds), which is exactly the multiplicity the output needs.
-    Returns (ranking, hostname, url, accessDate, count, rank, top_n).
-    """
+def ranked_rows(daily: DataFrame, ranking_name: str, largest: int) -> DataFrame:
+    """Report rows of one ranking up to the largest N: (ranking, hostname, url, accessDate, count, rank)."""
     keys = KEYS_BY_RANKING[ranking_name]
-    ordered = sorted(set(thresholds))
-    ranked = ranking.rank_within_day(daily, ordered[-1], keys)
     host = F.col("hostname") if "hostname" in keys else F.lit(None).cast("string")
     url = F.col("url") if "url" in keys else F.lit(None).cast("string")
-    levels = F.array(*[F.lit(t).cast("int") for t in ordered])
-    first = F.size(F.filter(levels, lambda t: t < F.col("rank"))) + 1
-    return ranked.select(
-        F.lit(ranking_name).alias("ranking"),
-        host.alias("hostname"),
-        url.alias("url"),
-        "accessDate",
-        "count",
-        "rank",
-        F.explode(F.slice(levels, first, len(ordered))).alias("top_n"),
-    )
+    ranked = ranking.rank_within_day(daily, largest, keys)
+    return ranked.select(F.lit(ranking_name).alias("ranking"), host.alias("hostname"), url.alias("url"), "accessDate", "count", "rank")
 
 
 def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report rows of every valid run, decisions of every run).
 
     ``runs`` has run_id, env_arg, n_arg, ranking; ``lines`` has ``line``.
-    Runs asking for the same ranking and N share one set of report rows,
-    joined to them by (ranking, N).
+    Each ranking is ranked once, up to the largest N asked of it, and kept; runs
+    are joined to its rows afterwards.
     """
     decisions = run_decisions(runs).checkpoint()
     valid = decisions.where("valid").select("run_id", "top_n", F.col("ranking_used").alias("ranking"), "sink")
-    wanted: dict[str, list[int]] = {}
-    for r in valid.select("ranking", "top_n").distinct().collect():
-        wanted.setdefault(r.ranking, []).append(int(r.top_n))
+    wanted = {r.ranking: r.largest for r in valid.groupBy("ranking").agg(F.max("top_n").alias("largest")).collect()}
     pair_counts = counts.daily_counts(records.clean_records(lines), counts.PAIR_KEYS)
     if len(wanted) > 1:
         # Several rankings read the same pair counts: keep them once in the
         # shared folder rather than scan, parse and count the lines again.
         pair_counts = pair_counts.checkpoint()
-    parts = [
-        ranked_rows(counts_by_ranking(pair_counts, name), name, chunk)
-        for name, thresholds in sorted(wanted.items())
-        for chunk in _chunks(sorted(thresholds), MAX_LEVELS_PER_PASS)
-    ]
+    parts = [ranked_rows(counts_by_ranking(pair_counts, name), name, int(largest)) for name, largest in sorted(wanted.items())]
     columns = "run_id bigint, ranking string, hostname string, url string, accessDate date, count bigint"
     if not parts:
         return runs.sparkSession.createDataFrame([], columns), decisions
     ranked = parts[0]
     for part in parts[1:]:
         ranked = ranked.unionByName(part)
-    n_valid = valid.count()
-    picked = F.broadcast(valid) if n_valid <= BROADCAST_RUNS_LIMIT else valid
-    rows = ranked.join(picked, ["ranking", "top_n"])
+    # A run holds the rows whose rank its N reaches.  Runs are matched by ranking and part; the rows repeat per part.
+    salted = valid.withColumn("part", F.pmod(F.xxhash64("run_id"), F.lit(SALTS)))
+    dealt = ranked.checkpoint().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = dealt.join(salted, ["ranking", "part"]).where(F.col("rank") <= F.col("top_n"))
     return rows.select(*RUN_REPORT_COLUMNS, "rank", "sink"), decisions
 
 
@@ -130,7 +99,7 @@ def serve_runs(
     decisions.where(~F.col("valid")).select("run_id", "reason").write.mode("overwrite").parquet(
         f"{work_dir}/invalid_runs"
     )
-    kept = rows.checkpoint()
+    kept = rows
     order = ["run_id", F.col("accessDate").asc_nulls_last(), "rank"]
     printed = kept.where(F.col("sink") == "console").orderBy(*order).select(*RUN_REPORT_COLUMNS)
     console.print_report(printed, (), out)

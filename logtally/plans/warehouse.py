@@ -8,8 +8,6 @@ whole chain from Parquet scan to ranked report is one Catalyst plan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally import tables
@@ -17,7 +15,6 @@ from logtally.functions.arguments import run_decisions
 from logtally.operators import approx, counts, quality, ranking, records
 from logtally.plans import jobs, runs
 from logtally.session import new_work_dir
-from logtally.sinks import console
 from logtally.sinks import tables as table_sinks
 
 DEFAULT_TOP_N = 5
@@ -88,6 +85,16 @@ def daily_request_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.daily_request_totals(_clean(spark, tables_dir))
 
 
+def daily_status_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: requests by class of HTTP status, to watch error rates."""
+    return counts.daily_status_totals(_lines(spark, tables_dir))
+
+
+def hourly_request_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and hour: requests and distinct hosts, to see the peaks of a day."""
+    return counts.hourly_request_totals(_lines(spark, tables_dir))
+
+
 # -- rankings ----------------------------------------------------------------
 
 
@@ -97,6 +104,13 @@ def top_pairs_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP
     return ranking.top_n_per_day(daily_pair_counts(spark, tables_dir), n, counts.PAIR_KEYS)
 
 
+def top_pairs_per_utc_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Each UTC day's N most requested (host, URL) pairs, for servers that log in several zones."""
+    ranking.check_top_n(n)
+    daily = counts.daily_counts(records.utc_records(_lines(spark, tables_dir)), counts.PAIR_KEYS)
+    return ranking.top_n_per_day(daily, n, counts.PAIR_KEYS).withColumnRenamed("accessDate", "utcDate").select("hostname", "url", "utcDate", "count")
+
+
 def top_hosts_per_day(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Each day's N client hosts with the most requests."""
     ranking.check_top_n(n)
@@ -136,24 +150,24 @@ def report_row_count(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_
 
 
 def approx_top_pairs_per_day(
-    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, counters: int = approx.DEFAULT_COUNTERS
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, tracked: int = approx.TRACKED
 ) -> DataFrame:
-    """Approximate daily top-N pairs; every estimate within T/(counters+1) of the true count."""
-    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.PAIR_KEYS, counters)
+    """Approximate daily top-N pairs; estimates within ``approx.error_bound`` of the true count."""
+    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.PAIR_KEYS, tracked)
 
 
 def approx_top_hosts_per_day(
-    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, counters: int = approx.DEFAULT_COUNTERS
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, tracked: int = approx.TRACKED
 ) -> DataFrame:
-    """Approximate daily top-N hosts; every estimate within T/(counters+1) of the true count."""
-    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.HOST_KEYS, counters)
+    """Approximate daily top-N hosts; estimates within ``approx.error_bound`` of the true count."""
+    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.HOST_KEYS, tracked)
 
 
 def approx_top_urls_per_day(
-    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, counters: int = approx.DEFAULT_COUNTERS
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, tracked: int = approx.TRACKED
 ) -> DataFrame:
-    """Approximate daily top-N URLs; every estimate within T/(counters+1) of the true count."""
-    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.URL_KEYS, counters)
+    """Approximate daily top-N URLs; estimates within ``approx.error_bound`` of the true count."""
+    return approx.approx_top_n_per_day(_clean(spark, tables_dir), n, counts.URL_KEYS, tracked)
 
 
 # -- deliveries ----------------------------------------------------------------
@@ -161,9 +175,7 @@ def approx_top_urls_per_day(
 
 def console_report(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, out=None) -> DataFrame:
     """Print the whole daily top-N pair report (every row, values whole); return its rows."""
-    report = top_pairs_per_day(spark, tables_dir, n)
-    console.print_report(report, jobs.report_order(counts.PAIR_KEYS), out)
-    return report
+    return jobs.deliver(spark, top_pairs_per_day(spark, tables_dir, n), counts.PAIR_KEYS, "console", None, out)
 
 
 def csv_report_roundtrip(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_N, path: str | None = None) -> DataFrame:
@@ -194,17 +206,8 @@ def validate_run_arguments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_requested_reports(spark: SparkSession, tables_dir: str, work_dir: str | None = None, out=None) -> DataFrame:
     """Serve every valid submitted run with the report it asks for; return all rows.
 
-    Console runs are printed to ``out`` (default: a text file in the work
-    folder), CSV runs are written under the work folder.
+    Console runs are printed to ``out`` (default: the console), CSV runs are
+    written under the work folder.
     """
     work_dir = work_dir or new_work_dir(spark, "runs")
-    close = None
-    if out is None and not work_dir.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        local = work_dir[len("file:"):] if work_dir.startswith("file:") else work_dir
-        os.makedirs(local, exist_ok=True)
-        out = close = open(os.path.join(local, "console.txt"), "w", encoding="utf-8")
-    try:
-        return runs.serve_runs(spark, tables.job_runs(spark, tables_dir), _lines(spark, tables_dir), work_dir, out)
-    finally:
-        if close is not None:
-            close.close()
+    return runs.serve_runs(spark, tables.job_runs(spark, tables_dir), _lines(spark, tables_dir), work_dir, out)

@@ -30,13 +30,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Scans with more splits than this are never spread: they already run in
-# parallel, and spreading them would shuffle every raw line of a large table.
-MAX_SPLITS_TO_SPREAD = 32
-
-
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows evenly when a small scan yields fewer tasks than there are cores.
+    """Spread rows evenly if their scan has fewer tasks than there are cores.
+
+    For inputs known to be small: nothing in the library calls this unless asked to.
 
     Parsing lines is the CPU-heavy part of every report.  A large table is
     read in many splits and is left alone (a shuffle of all its raw lines
@@ -56,15 +53,16 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) plan without the hint
         return df
-    if splits < cores and splits <= MAX_SPLITS_TO_SPREAD:
+    if splits < cores:
         spread = df.repartition(cores, F.monotonically_increasing_id())
         return spread.observe(f"spread-rows-{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
     return df
 
 
-def access_log(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("line",)) -> DataFrame:
-    """The access_log table, reduced to ``columns`` and spread over the cores."""
-    return spread_over_cores(read_table(spark, tables_dir, ACCESS_LOG).select(*columns))
+def access_log(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ("line",), spread: bool = False) -> DataFrame:
+    """The access_log table, reduced to ``columns``; ``spread`` deals a small table's rows over the cores."""
+    lines = read_table(spark, tables_dir, ACCESS_LOG).select(*columns)
+    return spread_over_cores(lines) if spread else lines
 
 
 def log_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
-from conftest import spark_rows, tables_dir
+from log_tables import spark_rows, tables_dir
 from logtally import tables
 from logtally.operators import approx, counts, ranking, records
 from logtally.plans import warehouse
@@ -28,12 +28,10 @@ def test_flagship_plan_is_jvm_only_with_partial_limits(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_approx_shuffles_only_summaries(spark):
+def test_approx_stays_in_the_jvm_and_shuffles_sketches(spark):
     lines = tables.access_log(spark, tables_dir("sf0.01"))
     plan = physical_plan(approx.approx_top_n_per_day(records.clean_records(lines), 5, counts.PAIR_KEYS))
-    first_python = plan.index("MapInArrow")
-    assert "Exchange" in plan[: first_python]  # the day-level shuffles come after the summaries
-    assert "partial_sum" in plan
+    assert "partial_approx_top_k" in plan and "Python" not in plan and "MapInArrow" not in plan
 
 
 def test_result_ignores_partitioning_and_session_time_zone(spark):
@@ -52,8 +50,14 @@ def test_result_ignores_partitioning_and_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_single_split_scan_is_spread_before_parsing(spark):
-    plan = physical_plan(warehouse.top_pairs_per_day(spark, tables_dir("sf0.01")), "simple")
+def test_lines_are_matched_once(spark):
+    plan = physical_plan(warehouse.clean_access_records(spark, tables_dir("sf0.01")), "simple")
+    assert plan.count("regexp_extract") == 1 and "RLIKE" not in plan and "Exchange" not in plan
+
+
+def test_single_split_scan_is_spread_before_parsing_if_asked(spark):
+    lines = tables.access_log(spark, tables_dir("sf0.01"), spread=True)
+    plan = physical_plan(records.rejected_lines(lines), "simple")
     spread = plan.index("REPARTITION_BY_NUM")
     assert "CollectMetrics" in plan
     # the simple plan lists operators top-down: the line filter must sit above the spreading exchange

@@ -6,7 +6,7 @@ import collections
 import io
 import os
 
-from conftest import tables_dir
+from log_tables import tables_dir
 from logtally import tables
 from logtally.functions.arguments import RANKINGS, parse_top_n
 from logtally.operators import records
@@ -51,11 +51,11 @@ def test_serve_runs(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "reports"))
 
 
-def test_serving_in_several_passes_gives_the_same_rows(spark, scratch, monkeypatch):
+def test_serving_without_dealing_rows_out_gives_the_same_rows(spark, scratch, monkeypatch):
     folder = tables_dir("sf0.001")
     job_runs = tables.job_runs(spark, folder)
     lines = tables.access_log(spark, folder).select("line")
     one_pass = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
-    monkeypatch.setattr(runs, "MAX_LEVELS_PER_PASS", 2)
+    monkeypatch.setattr(runs, "SALTS", 1)
     several = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
     assert several == one_pass
