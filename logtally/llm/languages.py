@@ -47,9 +47,7 @@ def gram_set(text: str) -> np.ndarray:
 
 def similarities(sets: list[np.ndarray], landmarks: np.ndarray) -> np.ndarray:
     """Kernel values of texts (their n-gram sets) with landmarks (a column of 0 and 1 each, over its norm), or sums of such values."""
-    sizes = np.array([len(s) for s in sets])
-    products = np.add.reduceat(landmarks[np.concatenate(sets)], np.cumsum(sizes) - sizes, axis=0)
-    return products / np.sqrt(sizes)[:, None]
+    return np.stack([landmarks[grams].sum(axis=0) / np.sqrt(len(grams)) for grams in sets])
 
 
 @dataclass(frozen=True)
