@@ -149,8 +149,8 @@ def _finder(index: ItemIndex):
     return find
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", similarity: float = 0.8, id_col: str = "item_id", item_col: str = "text") -> DataFrame:
-    """``docs`` with ``leaks``: the benchmark items that each text holds, with the best passage of each.
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", similarity: float = 0.8, id_col: str = "item_id", item_col: str = "text", column: str = "leaks") -> DataFrame:
+    """``docs`` with ``leaks`` (or another ``column``, replaced if it exists): the benchmark items that each text holds, with the best passage of each.
 
     Null and short texts hold none.  Items of fewer than five words, or null, are
     ignored, as any text may hold those; repeated items are each reported.  The
@@ -164,7 +164,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", si
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == k).collect()
         leaks.append(_finder(ItemIndex([tuple(row) for row in part], similarity))(F.col(text_col)))
-    return docs.withColumn("leaks", F.concat(*leaks) if len(leaks) > 1 else leaks[0])
+    return docs.withColumn(column, F.concat(*leaks) if len(leaks) > 1 else leaks[0])
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -174,4 +174,4 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item, all columns unchanged."""
-    return with_leaks(docs, benchmark, **options).filter(F.size("leaks") == 0).select(docs.columns)
+    return with_leaks(docs, benchmark, column="_leaks", **options).filter(F.size("_leaks") == 0).drop("_leaks")

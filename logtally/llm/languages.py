@@ -112,12 +112,8 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     return LanguageModel(languages, (landmarks @ (project @ fitted)).astype(np.float32))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
-
-    Null texts and texts without a letter get ``und`` and 0.  Existing columns of
-    these names are replaced.  Documents are read in place and never shuffled.
-    """
+def _with_found(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """``docs`` with the struct ``_found`` (lang, score)."""
     python_workers_import_logtally(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
@@ -129,5 +125,19 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
             found += shared.value.predict(texts.slice(at, 64).to_pylist())
         return pa.array([{"lang": lang, "score": score} for lang, score in found], kind)
 
+    return docs.withColumn("_found", predict(lettered(F.col(text_col))))
+
+
+def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole text alone.
+
+    Null texts and texts without a letter get ``und`` and 0.  Existing columns of
+    these names are replaced.  Documents are read in place and never shuffled.
+    """
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
-    return docs.withColumn("_found", predict(lettered(F.col(text_col)))).select(*rest, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
+    return _with_found(docs, model, text_col).select(*rest, F.col("_found.lang").alias("lang_pred"), F.col("_found.score").alias("score"))
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose language is ``und``, all columns unchanged."""
+    return _with_found(docs, model, text_col).filter(F.col("_found.lang") != UNKNOWN).drop("_found")

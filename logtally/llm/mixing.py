@@ -68,7 +68,7 @@ def copies_to_take(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_
     placed = saved(numbered(saved(sized, "sizes"), F.col("source").isNull(), F.col("source"), F.col("size"), F.xxhash64("id", F.lit(seed)), F.col("id")), "places")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
     targets = saved(source_targets(sources, **shares), "targets").withColumnRenamed("source", "of")
-    crossed = lambda rank: F.floor(rank * F.col("target") / F.col("source_size") + offset)
+    crossed = lambda rank: F.floor(rank * (F.col("target") / F.col("source_size")) + offset)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
     rank = F.col("place") - F.col("first")
     mixed = placed.join(targets, F.col("source").eqNullSafe(F.col("of")))
@@ -80,7 +80,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", **option
     """The mixed corpus: ``docs`` with each row as often as the mix takes its id, all columns unchanged.
 
     Ids should be unique; of rows that share an id, each is taken as often as
-    the copies of that id say on average, rounded down, at least once if any is.
+    the copies of that id say on average, rounded up.
     """
     copies = copies_to_take(docs, seed, id_col, **options).groupBy(F.col(id_col).alias("_taken_id")).agg(F.ceil(F.avg("copies")).cast("int").alias("_copies"))
     taken = docs.join(copies.filter("_copies > 0"), F.col(id_col).eqNullSafe(F.col("_taken_id")))

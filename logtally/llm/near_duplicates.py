@@ -137,7 +137,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shingles; ``component_id`` is the smallest id reachable over links and
     ``kept`` marks the row that has it.  Texts of fewer than five words count as
     one shingle.  Null texts and texts without words have no shingles and are
-    linked with nothing.  Other columns are ignored; no rows give no rows.
+    linked with nothing.  Other columns are ignored; no rows give no rows.  A
+    row without an id is kept only if no row with an id has its shingles.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = saved(describe(docs, index), "signatures")
@@ -177,10 +178,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = groups.join(joined, "id", "left").select("set1", "set2", F.coalesce("component", "id").alias("component_id"))
     grouped = filled.select("id", "n_shingles", "set1", "set2").join(smallest, ["set1", "set2"]).select("id", "n_shingles", "component_id")
     alone = known.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return grouped.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    return grouped.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-identical ones, all columns unchanged."""
-    kept = near_duplicates(docs, id_col, text_col, percent).filter("kept").select(id_col)
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with one document of each group of near-identical ones, all columns unchanged.
+
+    Rows that repeat both id and text count as one document.  Rows without an id
+    all stay, as do different texts under one id if one of them is kept.
+    """
+    copies = saved(near_duplicates(docs, id_col, text_col, percent).groupBy(id_col).agg(F.count_if("kept").alias("copies")), "kept")
+    once = docs.join(copies.filter("copies <> 1").select(id_col), id_col, "left_anti")
+    repeated = copies.filter((F.col("copies") > 1) & F.col(id_col).isNotNull()).select(id_col)
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col]))

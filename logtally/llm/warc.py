@@ -34,22 +34,23 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """(page_id, refers_to, refers_to_url) of each page whose payload an earlier page id has.
+    """(page_id, digest, refers_to, refers_to_url) of each page whose payload an earlier page id has.
 
     ``headers`` are (page_id, url, digest, bytes); payloads of fewer than
-    ``min_bytes`` bytes are never revisits.
+    ``min_bytes`` bytes and those of pages without an id are never revisits, nor
+    revisited.
     """
-    long = headers.filter(F.col("bytes") >= min_bytes)
+    long = headers.filter((F.col("bytes") >= min_bytes) & F.col("page_id").isNotNull())
     first = long.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     repeats = long.select("page_id", "digest").join(first, "digest").filter("page_id <> first.page_id")
-    return repeats.select("page_id", F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_to_url")).distinct()
+    return repeats.select("page_id", "digest", F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_to_url")).distinct()
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
     """Write one WARC record per row of ``pages`` into gzip files in the new folder ``path``.
 
     The payload is the HTML in UTF-8, empty for null.  Rows that repeat a page id
-    are archived as often as they occur.  Control characters and spaces in a URL
+    are archived as often as they occur, each with its own payload.  Control characters and spaces in a URL
     are percent-encoded; a null URL is named after its page.
     """
     unsafe = [*map(chr, range(0x21)), "\x7f"]
@@ -58,7 +59,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     page = F.concat(F.lit(_RECORD), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.coalesce(F.nullif(url, F.lit("")), page).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
-    headers = saved(rows.select("page_id", "url", sha1_base32(F.col("html")).alias("digest"), F.octet_length("html").alias("bytes")), "headers")
+    rows = rows.withColumn("digest", sha1_base32(F.col("html")))
+    headers = saved(rows.select("page_id", "url", "digest", F.octet_length("html").alias("bytes")), "headers")
     revisits = saved(resolve_revisits(headers, min_bytes), "revisits")
     revisit = F.col("refers_to").isNotNull()
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_END))
@@ -70,7 +72,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str
         line("WARC-Record-ID", F.concat(F.lit(f"<{_RECORD}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))),
         line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.col("url")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), sha1_base32(F.col("html")))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         F.when(revisit, F.concat(
             line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
             line("WARC-Refers-To", F.concat(F.lit(f"<{_RECORD}"), F.col("refers_to").cast("string"), F.lit(">"))),
@@ -81,7 +83,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_col: str
         F.lit(_END),
         F.col("block"),
     )
-    archived = rows.join(revisits, "page_id", "left").withColumn("block", block).select(record.alias("value"))
+    archived = rows.join(revisits, ["page_id", "digest"], "left").withColumn("block", block).select(record.alias("value"))
     # Two line ends close every record: the writer adds them as its separator.
     archived.write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
 

@@ -66,6 +66,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, {0: "x"}).limit(0)).count() == 0
 
 
+def test_repeated_rows_and_missing_ids_lose_no_text(spark):
+    one, two, three = (" ".join(prose(i, 30)) for i in range(3))
+    rows = [(5, one), (5, one), (5, two), (6, one + " end"), (7, three), (None, three), (None, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, "s", None, "extra") for i, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (5, two), (7, three), (None, three), (None, None), (8, None)], key=str)
+    assert near_duplicates.near_duplicates(docs).filter("kept is null").count() == 0
+
+
+def test_dropping_stages_leave_columns_of_their_own_names_alone(spark):
+    docs = table(spark, {1: " ".join(prose(1, 30)), 2: "12"}).selectExpr("doc_id", "text", "'aa' AS lang", "7 AS score", "8 AS leaks")
+    left = languages.drop_unidentified(docs, languages.learn_languages(docs))
+    assert [(r.doc_id, r.score, r.leaks) for r in left.collect()] == [(1, 7, 8)]
+    benchmark = spark.createDataFrame([(1, " ".join(prose(1, 30)))], "item_id long, text string")
+    assert [(r.doc_id, r.score, r.leaks) for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [(2, 7, 8)]
+
+
 def test_benchmark_passages_are_found_anywhere(spark):
     items = {i: " ".join(prose(100 + i, 12 + 3 * i)) for i in range(12)} | {50: None, 51: "too short", 52: ""}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")

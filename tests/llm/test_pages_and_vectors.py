@@ -29,6 +29,14 @@ def test_archives_round_trip(spark, scratch):
     assert {r.record_type for r in warc.read_archives(spark, f"{scratch}/long").collect() if r.payload_bytes < 9} == {"response"}
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark, scratch):
+    pages = [(1, "a"), (2, "a"), (2, "b"), (2, "b"), (None, "a"), (None, "c"), (3, "c"), (4, "c")]
+    warc.write_archives(spark.createDataFrame([(i, "u", t) for i, t in pages], "page_id long, url string, html string"), f"{scratch}/repeated")
+    rows = [(r.page_id, r.payload, r.refers_to) for r in warc.read_archives(spark, f"{scratch}/repeated").collect()]
+    want = [(1, "a", None), (2, None, 1), (2, "b", None), (2, "b", None), (None, "a", None), (None, "c", None), (3, "c", None), (4, None, 3)]
+    assert sorted(rows, key=str) == sorted(want, key=str)
+
+
 def test_url_verdicts(spark):
     urls = {
         1: "https://WWW.Shop.Example.NET/en/1?x", 2: "http://example.net/de/1", 3: "http://example.net", 4: "http://example.com/de/#a",
