@@ -16,8 +16,7 @@ from logtally.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose text shows none of the languages that the labelled ones are in."""
-    found = languages.identify_language(docs, languages.learn_languages(docs))
-    return found.filter(found.lang_pred != languages.UNKNOWN).select(docs.columns)
+    return languages.drop_unidentified(docs, languages.learn_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
