@@ -1,38 +1,39 @@
 """A daily top-N report table kept current as batches of log lines land.
 
-Each batch's counts are added as delta partitions (one per written day and
-batch) and folded into per-day totals; the days a batch touches -- the NULL
-day included -- are re-ranked from their totals and only those day
-partitions of the report table are replaced.  Days the batch did not touch
-keep their rows and files.  Applying the same batch id again rewrites the
-same partitions, so a retried batch is never counted twice.  Batch ids must
-increase from one batch to the next.
+A batch's counts are added to the stored counts of the same keys, and only these
+new totals are appended to the counts table.  The days a batch touches -- the
+NULL day included -- are re-ranked and only those day partitions of the report
+table are replaced; other days keep their rows and files.  Applying the latest
+batch again writes the same rows, so a retried batch is never counted twice.
+Batch ids must increase from one batch to the next.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logtally.operators import counts
-from logtally.sinks import tables as table_sinks
-from logtally.streaming.daily import DailyCountsUpdater
-
-REPORT_SCHEMA = "hostname string, url string, count bigint, accessDate date"
+from logtally.operators import counts, records
+from logtally.streaming.daily import DailyCountsTable, day_filter, days_of
 
 
 class DailyTopPairsTable:
-    """The report table at ``report_path`` with its deltas at ``deltas_path``."""
+    """The report table at ``report_path`` with its counts at ``counts_path``."""
 
-    def __init__(self, deltas_path: str, report_path: str, n: int = 5):
-        self.report_path = report_path
-        self._updater = DailyCountsUpdater(deltas_path, counts.PAIR_KEYS, report_path=report_path, n=n)
-        self.totals_path = self._updater.totals_path
+    def __init__(self, counts_path: str, report_path: str, n: int = 5):
+        self._table = DailyCountsTable(counts_path, counts.PAIR_KEYS, report_path, n)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
         """Merge one batch of raw lines (column ``line``) into the report."""
-        self._updater(lines, batch_id)
+        added = counts.daily_counts(records.clean_records(lines)).withColumnRenamed("count", "added").checkpoint()
+        days = days_of(added)
+        if not days:
+            return
+        before = self._table.read_counts(lines.sparkSession, before=batch_id).where(day_filter(days))
+        both = before.withColumn("added", F.lit(0)).unionByName(added.withColumn("count", F.lit(0)))
+        totals = both.groupBy(*counts.PAIR_KEYS, "accessDate").agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
+        changed = totals.where("added > 0").withColumn("count", F.col("count") + F.col("added"))
+        self._table.publish(changed, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return table_sinks.read_day_partitioned(spark, self.report_path, REPORT_SCHEMA).select(
-            "hostname", "url", "accessDate", "count"
-        )
+        return self._table.read_report(spark)

@@ -1,24 +1,15 @@
 """Daily counts and rankings kept current while log lines stream in.
 
-Every micro-batch of arriving lines is parsed and counted per
-(keys, written day); these per-batch counts are written to a *delta table*
-partitioned by ``batch_id`` and ``accessDate``.  Writing a batch replaces
-exactly its own partitions, so a batch that Spark replays after a failure
-or restart rewrites the same files; the file source's checkpoint makes sure
-no arriving file is skipped.
-
-The *totals table* holds each day's absolute counts, partitioned by day, with
-the id of the last batch folded in (``through_batch``).  A batch advances
-only the days it touched: a day's new totals are its stored totals plus the
-current batch's deltas, read from that batch's own folder, so the work per
-batch is proportional to the touched days, not to the history of the
-stream.  A day whose totals already include the
-batch (a replay) is left alone; a day whose totals partition is missing (a
-write interrupted between replacing and renaming) is rebuilt from all of its
-deltas.  Then, when asked, the touched days are re-ranked and only those day
-partitions of the report table are replaced.  Late lines simply touch an
-older day again.  No state lives in executor memory, and no line is dropped
-for being late.
+Spark's streaming aggregation keeps the count of every (keys, written day), so a
+late line raises its own day's count and none is dropped for being late.  Each
+micro-batch appends only the counts it changed, as absolute numbers, to the
+*counts table*, in a folder of its own.  Counts only ever rise, so the current
+count of a key is its largest, and a batch that Spark replays after a failure
+rewrites its folder with the same rows.
+
+The *report table* holds each day's top rows.  A day's new ranking can only hold
+rows of its old one and rows that the batch changed, so no other count is read,
+and only the days a batch touched are replaced.
 """
 
 from __future__ import annotations
@@ -34,6 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators import counts, ranking, records
 from logtally.sinks import tables as table_sinks
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def day_filter(days: list) -> F.Column:
     """Predicate selecting the given days (None meaning the NULL day)."""
@@ -46,153 +40,101 @@ def day_filter(days: list) -> F.Column:
     return reduce(lambda a, b: a | b, parts)
 
 
-class DailyCountsUpdater:
-    """Applies one batch of raw lines to the delta, totals and report tables.
+def days_of(rows: DataFrame) -> list:
+    """The distinct days of ``rows``, the NULL day as None."""
+    return [row.accessDate for row in rows.select("accessDate").distinct().collect()]
+
+
+class DailyCountsTable:
+    """The counts table at ``counts_path`` and, if ``report_path`` is given, each day's top ``n``.
 
-    Usable directly as a ``foreachBatch`` function, or called with explicit,
-    increasing batch ids for batch loads.  ``deltas_path`` and
-    ``totals_path`` are the working tables; the totals table is also the
-    published counts (keys, count, accessDate, through_batch).
-    ``report_path``, when given, receives each touched day's top ``n``.
+    Both belong to one stream, or to one series of batches with increasing ids.
+    Another ``n`` needs another ``report_path``.
     """
 
-    def __init__(
-        self,
-        deltas_path: str,
-        keys: Sequence[str] = counts.PAIR_KEYS,
-        totals_path: str | None = None,
-        report_path: str | None = None,
-        n: int = 5,
-        line_col: str = "line",
-    ):
-        self.deltas_path = deltas_path
+    def __init__(self, counts_path: str, keys: Sequence[str] = counts.PAIR_KEYS, report_path: str | None = None, n: int = 5):
+        self.counts_path = counts_path.rstrip("/")
         self.keys = tuple(keys)
-        self.totals_path = totals_path or deltas_path.rstrip("/") + "_totals"
         self.report_path = report_path
         self.n = ranking.check_top_n(n)
-        self.line_col = line_col
+        self.schema = ", ".join([*(f"{k} string" for k in self.keys), "count bigint", "accessDate date"])
 
-    def _schema(self, last: str) -> str:
-        return ", ".join([*(f"{k} string" for k in self.keys), "count bigint", "accessDate date", f"{last} bigint"])
-
-    def _read_all(self, spark: SparkSession, path: str, last: str) -> DataFrame | None:
-        try:
-            return spark.read.schema(self._schema(last)).parquet(path)
-        except AnalysisException:
-            return None
-
-    def _read(self, spark: SparkSession, path: str, last: str, days: list) -> DataFrame | None:
-        table = self._read_all(spark, path, last)
-        return None if table is None else table.where(day_filter(days))
-
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        batch_id = int(batch_id)
-        spark = lines.sparkSession
-        clean = records.clean_records(lines, self.line_col)
-        delta = (
-            counts.daily_counts(clean, self.keys)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .select(*self.keys, "count", "accessDate", "batch_id")
-        )
-        (
-            delta.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "accessDate")
-            .parquet(self.deltas_path)
-        )
-        this_batch = self._read_batch(spark, batch_id)
-        if this_batch is None:
-            return
-        days = [r.accessDate for r in this_batch.select("accessDate").distinct().collect()]
-        if not days:
-            return
-        totals = self._read(spark, self.totals_path, "through_batch", days)
-        marks = {}
-        if totals is not None:
-            marks = {
-                r.accessDate: r.through
-                for r in totals.groupBy("accessDate").agg(F.max("through_batch").alias("through")).collect()
-            }
-        stale = [d for d in days if marks.get(d) is None or marks[d] < batch_id]
-        if stale:
-            self._advance(spark, this_batch, totals, marks, stale, batch_id)
-        if self.report_path:
-            # Re-ranked from the stored totals, so a replay also repairs a report
-            # whose write was interrupted after the totals were replaced.
-            current = self._read(spark, self.totals_path, "through_batch", days).drop("through_batch")
-            table_sinks.replace_days(ranking.top_n_per_day(current, self.n, self.keys), self.report_path)
-
-    def _advance(self, spark: SparkSession, this_batch, totals, marks: dict, stale: list, batch_id: int) -> None:
-        """Fold this batch's deltas into the stored totals of the stale days and replace those days.
-
-        A batch that touches a day always advances it before the next batch
-        runs (a failed batch is replayed first), so a day with stored totals
-        needs only this batch's deltas, read from this batch's folder alone.
-        A day without stored totals -- first seen, or its replacement was
-        interrupted -- is summed from all of its deltas.
-        """
-        known = [d for d in stale if d in marks]
-        fresh = [d for d in stale if d not in marks]
-        columns = [*self.keys, "count", "accessDate"]
-        parts = []
-        if known:
-            parts.append(this_batch.where(day_filter(known)).select(*columns))
-            parts.append(totals.where(day_filter(known)).select(*columns))
-        if fresh:
-            history = self._read(spark, self.deltas_path, "batch_id", fresh)
-            parts.append(history.where(F.col("batch_id") <= F.lit(batch_id)).select(*columns))
-        combined = reduce(lambda a, b: a.unionByName(b), parts)
-        advanced = (
-            combined.groupBy(*self.keys, "accessDate")
-            .agg(F.sum("count").cast("bigint").alias("count"))
-            .withColumn("through_batch", F.lit(batch_id).cast("bigint"))
-            .checkpoint()
-        )
-        table_sinks.replace_days(advanced, self.totals_path)
-
-    def _read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """One batch's deltas, listing only that batch's folder."""
+    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
+        """The table at ``path``; without rows if it does not exist yet."""
         try:
-            return (
-                spark.read.schema(self._schema("batch_id"))
-                .option("basePath", self.deltas_path)
-                .parquet(f"{self.deltas_path.rstrip('/')}/batch_id={batch_id}")
-            )
+            return spark.read.schema(schema).parquet(path)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None  # a batch without accepted lines
+            return spark.createDataFrame([], schema)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys, "accessDate").agg(F.max("count").alias("count"))
 
-def read_totals(spark: SparkSession, updater: DailyCountsUpdater) -> DataFrame:
-    """The published counts: keys, accessDate, count."""
-    return spark.read.schema(updater._schema("through_batch")).parquet(updater.totals_path).select(
-        *updater.keys, "accessDate", "count"
-    )
+    def read_counts(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current counts (keys, accessDate, count), or those before a batch."""
+        rows = self._read(spark, self.counts_path, f"{self.schema}, batch_id bigint")
+        return self._latest(rows if before is None else rows.where(F.col("batch_id") < before))
+
+    def read_report(self, spark: SparkSession) -> DataFrame:
+        """The published ranking (keys, accessDate, count)."""
+        return self._read(spark, self.report_path, self.schema).select(*self.keys, "accessDate", "count")
+
+    def publish(self, changed: DataFrame, batch_id: int) -> None:
+        """Append the new absolute counts of a batch (keys, accessDate, count) and re-rank their days."""
+        spark = changed.sparkSession
+        folder = f"{self.counts_path}/batch_id={int(batch_id)}"
+        changed.select(*self.keys, "count", "accessDate").write.mode("overwrite").parquet(folder)
+        if self.report_path:
+            self._rank(spark, spark.read.schema(self.schema).parquet(folder))
+
+    def _rank(self, spark: SparkSession, changed: DataFrame) -> None:
+        days = days_of(changed)
+        if not days:
+            return
+        published = self.read_report(spark).where(day_filter(days))
+        candidates = changed.unionByName(published)
+        # New days, and days whose replacement was interrupted, are ranked from all their counts.
+        unranked = list(set(days) - set(days_of(published)))
+        if unranked:
+            candidates = candidates.unionByName(self.read_counts(spark).where(day_filter(unranked)))
+        top = ranking.top_n_per_day(self._latest(candidates), self.n, self.keys)
+        table_sinks.replace_days(top.checkpoint(), self.report_path)
 
 
 def start_daily_counts_stream(
     lines: DataFrame,
-    updater: DailyCountsUpdater,
+    table: DailyCountsTable,
     checkpoint_path: str,
     available_now: bool = False,
     processing_time: str | None = None,
     name: str | None = None,
+    line_col: str = "line",
 ) -> StreamingQuery:
-    """Start a streaming query applying every micro-batch of ``lines`` with ``updater``.
+    """Start a streaming query that keeps ``table`` current with the lines of a streaming DataFrame.
 
-    ``lines`` is a streaming DataFrame with a ``line`` column.  The
-    checkpoint keeps the source's progress, so a restarted query resumes
-    where it stopped.  ``name`` names the query in Spark's progress reports.
+    The checkpoint keeps the source's progress and the counts, so a restarted
+    query resumes where it stopped.  Counts are held in RocksDB, on disk, unless
+    the session names another state store; their number of partitions is the
+    ``spark.sql.shuffle.partitions`` of the first start.  ``name`` names the
+    query in Spark's progress reports.
     """
-    writer = lines.writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint_path)
+    spark = lines.sparkSession
+    changed = counts.daily_counts(records.clean_records(lines, line_col), table.keys)
+    writer = changed.writeStream.outputMode("update").foreachBatch(table.publish).option("checkpointLocation", checkpoint_path)
     if name:
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if spark.conf.get(STATE_STORE, None):
+        return writer.start()
+    spark.conf.set(STATE_STORE, ROCKSDB)  # read when the query starts
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 def start_quarantine_stream(

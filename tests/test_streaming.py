@@ -46,11 +46,8 @@ def run(spark, root, start):
 
 
 def test_counts_and_report_survive_a_restart(spark, scratch):
-    updater = daily.DailyCountsUpdater(
-        os.path.join(scratch, "deltas"), counts.PAIR_KEYS,
-        totals_path=os.path.join(scratch, "counts"), report_path=os.path.join(scratch, "report"), n=1,
-    )
-    start = lambda s: daily.start_daily_counts_stream(s, updater, os.path.join(scratch, "ckpt"), available_now=True)
+    table = daily.DailyCountsTable(os.path.join(scratch, "counts"), counts.PAIR_KEYS, os.path.join(scratch, "report"), n=1)
+    start = lambda s: daily.start_daily_counts_stream(s, table, os.path.join(scratch, "ckpt"), available_now=True)
     land(os.path.join(scratch, "landing"), 0, BATCHES[0])
     land(os.path.join(scratch, "landing"), 1, BATCHES[1])
     run(spark, scratch, start)
@@ -58,12 +55,15 @@ def test_counts_and_report_survive_a_restart(spark, scratch):
     run(spark, scratch, start)
     run(spark, scratch, start)  # nothing new: nothing recounted
     schema = "hostname string, url string, count bigint, accessDate date"
-    got = sorted(map(tuple, daily.read_totals(spark, updater).collect()), key=str)
+    got = sorted(map(tuple, table.read_counts(spark).collect()), key=str)
     all_lines = spark.createDataFrame([(l,) for b in BATCHES for l in b], "line string")
     want = sorted(map(tuple, counts.daily_counts(records.clean_records(all_lines)).collect()), key=str)
     assert got == want
     d1 = dt.date(2025, 7, 1)
     assert ("b", "/y", d1, 4) in got
+    # The last batch changed one count, and wrote no other.
+    last = spark.read.parquet(os.path.join(scratch, "counts", "batch_id=2")).collect()
+    assert [(r.hostname, r.url, r["count"], r.accessDate) for r in last] == [("b", "/y", 4, d1)]
     report = table_sinks.read_day_partitioned(spark, os.path.join(scratch, "report"), schema).collect()
     assert sorted((r.accessDate is None, str(r.accessDate), r.hostname, r["count"]) for r in report) == sorted(
         (r.accessDate is None, str(r.accessDate), r.hostname, r["count"])

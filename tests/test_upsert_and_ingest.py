@@ -24,7 +24,7 @@ BATCHES = [
 
 
 def test_upsert_replaces_only_touched_days_and_ignores_replays(spark, scratch):
-    table = DailyTopPairsTable(os.path.join(scratch, "deltas"), os.path.join(scratch, "report"), n=1)
+    table = DailyTopPairsTable(os.path.join(scratch, "counts"), os.path.join(scratch, "report"), n=1)
     frames = [spark.createDataFrame([(l,) for l in b], "line string") for b in BATCHES]
     table.apply(frames[0], 0)
     table.apply(frames[1], 1)
@@ -67,19 +67,23 @@ def test_folder_ingest_lands_every_file_once_across_restarts(spark, scratch):
     ]
 
 
-def test_missing_day_totals_are_rebuilt_from_all_deltas(spark, scratch):
-    from logtally.streaming import daily
-
-    deltas = os.path.join(scratch, "deltas")
+def test_a_day_missing_from_the_report_is_ranked_from_all_its_counts(spark, scratch):
     frames = [spark.createDataFrame([(l,) for l in b], "line string") for b in BATCHES]
-    first = daily.DailyCountsUpdater(deltas, counts.PAIR_KEYS, totals_path=os.path.join(scratch, "totals-a"))
-    first(frames[0], 0)
-    first(frames[1], 1)
-    # A totals table without any day (as after an interrupted replacement) next to the same deltas.
-    second = daily.DailyCountsUpdater(deltas, counts.PAIR_KEYS, totals_path=os.path.join(scratch, "totals-b"))
-    second(frames[2], 2)
-    got = sorted(map(tuple, daily.read_totals(spark, second).collect()), key=str)
-    everything = spark.createDataFrame([(l,) for b in BATCHES for l in b], "line string")
-    day3 = [r for r in counts.daily_counts(records.clean_records(everything)).collect() if r.accessDate is not None
-            and r.accessDate.day == 3]
-    assert got == sorted(map(tuple, day3), key=str)
+    counts_path = os.path.join(scratch, "counts")
+    first = DailyTopPairsTable(counts_path, os.path.join(scratch, "report-a"))
+    first.apply(frames[0], 0)
+    first.apply(frames[1], 1)
+    # A report without any day (as after an interrupted replacement) next to the same counts.
+    second = DailyTopPairsTable(counts_path, os.path.join(scratch, "report-b"))
+    second.apply(frames[2], 2)
+    assert sorted((r.hostname, r["count"]) for r in second.read(spark).collect()) == [("d", 1), ("f", 1)]
+
+
+def test_a_batch_writes_only_changed_counts(spark, scratch):
+    table = DailyTopPairsTable(os.path.join(scratch, "counts"), os.path.join(scratch, "report"))
+    for batch_id, batch in enumerate(BATCHES):
+        table.apply(spark.createDataFrame([(l,) for l in batch], "line string"), batch_id)
+    written = spark.read.parquet(os.path.join(scratch, "counts")).collect()
+    assert sorted((r.batch_id, r.hostname, r["count"]) for r in written) == [
+        (0, "a", 1), (0, "b", 1), (0, "c", 1), (1, "b", 3), (1, "d", 1), (1, "e", 1), (2, "f", 1),
+    ]
