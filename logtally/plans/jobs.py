@@ -14,11 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.arguments import check_arguments
-from logtally.functions.logformat import access_date as access_date_of
-from logtally.functions.logformat import line_text
 from logtally.operators import counts, ranking, records
 from logtally.sinks import console, csv_report
-from logtally.session import new_work_dir
 from logtally.sources import failover, files
 
 KEYS_BY_RANKING = {
@@ -60,37 +57,6 @@ def deliver(
     return csv_report.read_csv_report(spark, csv_path, report_schema(keys))
 
 
-def land_parsed(lines: DataFrame, path: str, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Parse ``lines`` once and land the result at ``path``; return it read back.
-
-    Columns: ``keep``, then hostname, url, accessDate for accepted lines;
-    hostname '' and the raw ``line`` for rejected ones (``line`` is NULL on
-    accepted rows).  Both the quarantine and the report then read this
-    columnar table instead of decompressing and parsing the raw lines again.
-    """
-    parsed = records.parse_lines(lines, line_col, keep=(*keep, line_col))
-    rejected = F.col("hostname") == ""
-    landed = parsed.select(
-        *keep,
-        "hostname",
-        "url",
-        F.when(~rejected, access_date_of(F.col("accessTime"))).alias("accessDate"),
-        F.when(rejected, line_text(line_col)).alias("line"),
-    )
-    landed.write.mode("overwrite").parquet(path)
-    return lines.sparkSession.read.parquet(path)
-
-
-def quarantine_landed(landed: DataFrame, path: str, keep: tuple[str, ...] = ()) -> None:
-    """Overwrite the quarantine table at ``path`` with the rejected rows of a landed table."""
-    landed.where(F.col("hostname") == "").select(*keep, "line").write.mode("overwrite").parquet(path)
-
-
-def accepted_landed(landed: DataFrame) -> DataFrame:
-    """The accepted records of a landed table: hostname, url, accessDate."""
-    return landed.where(F.col("hostname") != "").select("hostname", "url", "accessDate")
-
-
 def folder_report(
     spark: SparkSession,
     folder: str,
@@ -99,24 +65,20 @@ def folder_report(
     n: int = 5,
     ranking_name: str = "pairs",
     encoding: str = files.LATIN1,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Daily top-N CSV report from a folder of (gzip) log files.
 
-    Fails on a bad N before reading.  The files are read and parsed once
-    into a working table under ``work_dir`` (default: a fresh folder in the
-    shared checkpoint folder); rejected lines go from it to the quarantine
-    table, and the report -- one headerless CSV file sorted by day, then
-    rank, replacing any earlier report -- is computed from its accepted rows.
+    Fails on a bad N before reading.  Rejected lines go to the quarantine table;
+    the report is one headerless CSV file sorted by day, then rank, replacing any
+    earlier one.  The files are read once for each: a second scan takes less time
+    than writing a parsed copy of all lines, and leaves nothing behind.
     Returns the report as read back.
     """
     n = ranking.check_top_n(n)
     keys = KEYS_BY_RANKING[ranking_name]
-    work_dir = work_dir or new_work_dir(spark, "folder-report")
     lines = files.read_log_lines(spark, folder, encoding)
-    landed = land_parsed(lines, f"{work_dir}/parsed")
-    quarantine_landed(landed, quarantine_path)
-    report = ranking.top_n_per_day(counts.daily_counts(accepted_landed(landed), keys), n, keys)
+    records.rejected_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    report = ranking.top_n_per_day(counts.daily_counts(records.clean_records(lines), keys), n, keys)
     return deliver(spark, report, keys, "csv", report_path)
 
 
@@ -135,16 +97,15 @@ def daily_top_pairs_job(
     before any file is opened.  Every catalogued file is loaded from its
     primary URL, or from its mirror when the primary is missing, empty or
     unreadable; if some file has neither the job fails naming both causes.
-    The loaded lines are parsed once into a table under ``work_dir``; the
-    quarantine (file, line number and text of every rejected line) and the
-    report are computed from it.  Environment exactly
+    Each file is read once into a working table; the quarantine under ``work_dir``
+    (file, line number and text of every rejected line) and the report are
+    computed from it.  Environment exactly
     'local' prints every row whole; any other writes one CSV report to
     ``report_path`` (default ``work_dir/report``).
     """
     sink, n, ranking_name = check_arguments(env_arg, n_arg)
     keys = KEYS_BY_RANKING[ranking_name]
     lines = failover.load_with_failover(catalogue)
-    landed = land_parsed(lines, f"{work_dir}/parsed", keep=("file_name", "line_no"))
-    quarantine_landed(landed, f"{work_dir}/quarantine", keep=("file_name", "line_no"))
-    report = ranking.top_n_per_day(counts.daily_counts(accepted_landed(landed), keys), n, keys)
+    records.rejected_lines(lines, keep=("file_name", "line_no")).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    report = ranking.top_n_per_day(counts.daily_counts(records.clean_records(lines), keys), n, keys)
     return deliver(spark, report, keys, sink, report_path or f"{work_dir}/report", out)

@@ -94,11 +94,6 @@ def file_lines(url: str, charset: str, timeout: float = TIMEOUT_SECONDS) -> Iter
         yield from iter_lines(io.BufferedReader(_Raw(stream), buffer_size=1 << 20), charset)
 
 
-def count_lines(url: str, charset: str, timeout: float = TIMEOUT_SECONDS) -> int:
-    """Read a file completely and return its number of lines."""
-    return sum(1 for _ in file_lines(url, charset, timeout))
-
-
 def _batch(names: list, numbers: list, lines: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(names, pa.string()), pa.array(numbers, pa.int64()), pa.array(lines, pa.string())],

@@ -36,7 +36,7 @@ def test_folder_report_and_quarantine(spark, scratch):
     write_gz(logs, "two.log.gz", LINES[4:])
     report = os.path.join(scratch, "report")
     quarantine = os.path.join(scratch, "quarantine")
-    rows = jobs.folder_report(spark, logs, report, quarantine, 1, "pairs", work_dir=os.path.join(scratch, "work"))
+    rows = jobs.folder_report(spark, logs, report, quarantine, 1, "pairs")
     got = sorted(map(tuple, rows.collect()), key=str)
     assert got == sorted([("a", "/x", dt.date(2025, 7, 1), 2), ("c", "/y", dt.date(2025, 7, 2), 1),
                           ("d", "/z", None, 1)], key=str)

@@ -97,6 +97,29 @@ def test_corrupt_and_undecodable_primaries_fall_back(spark, scratch):
     assert [r.line for r in failover.load_with_failover(cat).collect()] == ["caf\xe9", "caf\xe9"]
 
 
+def test_each_source_is_opened_once_and_the_mirror_only_if_needed(monkeypatch):
+    opened = []
+
+    def file_lines(url, charset, timeout):  # stands in for files that break off after a while
+        opened.append(url)
+        yield from ("line" for _ in range(20_000))
+        if "broken" in url:
+            raise EOFError("cut short")
+
+    monkeypatch.setattr(urls, "file_lines", file_lines)
+    load = lambda name: [
+        row
+        for batch in failover._load_file(
+            {"file_id": 1, "file_name": name, "charset": "UTF-8", "primary_url": name, "mirror_url": f"{name}-mirror"}, 1.0, True
+        )
+        for row in batch.to_pylist()
+    ]
+    good, broken = load("good"), load("broken")
+    assert opened == ["good", "broken", "broken-mirror"]
+    assert [r["line_no"] for r in good] == [*range(1, 20_001), None] and good[-1]["source"] == "primary"
+    assert broken[-1]["source"] is None and set(broken[-1]["broken_off"]) == {r["attempt"] for r in broken[:-1]}
+
+
 def test_out_of_memory_is_not_a_read_failure():
     assert not issubclass(MemoryError, failover.READ_FAILURES)
 
