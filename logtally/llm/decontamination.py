@@ -6,8 +6,10 @@ document's windows start every few words and an item's at every word, with room
 for all starts between two of the document's: wherever a passage lies, one of its
 windows is the same on both sides.  The bits are cut into four blocks of which at least one differs in no more than one bit if the
 whole differs in up to seven; items are filed under all such values of each
-block, so no window within that distance is missed.  A found passage counts if
-its weighted 5-word shingles are at least 80 per cent similar to the item's.
+block, so no window within that distance is missed.  A long item has windows in
+each of its successive segments, so any part of it leads to it.  A found passage
+counts if its weighted 5-word shingles are at least 80 per cent similar to those
+of the whole item.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 STEP = 3
 # Items whose fingerprints are sent to the executors in one pass over the documents.
 ITEMS_A_PASS = 20_000
-# An item is cut off after so many words: whoever holds its start holds the item.
-ITEM_WORDS = 4_000
+# Longer items are fingerprinted in segments of equal length, none longer than this.
+SEGMENT_WORDS = 250
 
 FOUND = "array<struct<item_id: bigint, similarity: double, first_word: bigint, n_words: bigint>>"
 
@@ -63,12 +65,58 @@ def fingerprints(hashes: np.ndarray, sizes: list[int], step: int = STEP):
             yield size, np.arange(len(most)) * every * step, np.packbits(most, axis=1).view(np.uint64)[:, 0]
 
 
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shingles in common over shingles in either, each counted as often as it occurs."""
-    values, which = np.unique(np.concatenate([words.shingles(a), words.shingles(b)]), return_inverse=True)
-    n = len(words.shingles(a))
-    x, y = np.bincount(which[:n], minlength=len(values)), np.bincount(which[n:], minlength=len(values))
-    return float(np.minimum(x, y).sum() / np.maximum(x, y).sum())
+class _Item:
+    """The weighted shingles of an item, to measure passages by."""
+
+    def __init__(self, item_id: int, hashes: np.ndarray):
+        self.id = item_id
+        self.values, self.counts = np.unique(words.shingles(hashes), return_counts=True)
+        self.size = int(self.counts.sum())
+
+    def _places(self, shingles: np.ndarray) -> np.ndarray:
+        """Which of the item's shingles each one is, -1 for none."""
+        at = np.minimum(np.searchsorted(self.values, shingles), len(self.values) - 1)
+        return np.where(self.values[at] == shingles, at, -1)
+
+    def similarity(self, shingles: np.ndarray) -> float:
+        """Shingles in common over shingles in either, each counted as often as it occurs."""
+        places = self._places(shingles)
+        common = int(np.minimum(np.bincount(places[places >= 0], minlength=len(self.values)), self.counts).sum())
+        return common / (len(shingles) + self.size - common)
+
+    def densest(self, shingles: np.ndarray, similarity: float) -> tuple[int, int]:
+        """First and end of the run that is at least so similar to the item, if any is.
+
+        A run is if its shingles in common outweigh its others, those counted ``similarity`` times, by enough: the run with the largest sum decides.
+        """
+        places = self._places(shingles)
+        order = np.argsort(places, kind="stable")
+        ordered = places[order]
+        common = np.zeros(len(places), bool)
+        common[order] = (ordered >= 0) & (np.arange(len(places)) - np.searchsorted(ordered, ordered) < self.counts[ordered])
+        sums = np.concatenate(([0.0], np.cumsum(np.where(common, 1.0, -similarity))))
+        end = int((sums[1:] - np.minimum.accumulate(sums[:-1])).argmax()) + 1
+        return int(sums[:end].argmin()), end
+
+    def best_passage(self, shingles: np.ndarray, starts: set[int], least: float) -> tuple[float, int, int] | None:
+        """(similarity, first word, words) of the most similar passage near any of ``starts``, where the item would begin; None below ``least``."""
+        aligned = []
+        for start in starts:
+            first, end = max(start, 0), min(start + self.size, len(shingles))
+            if first < end:
+                aligned.append((self.similarity(shingles[first:end]), -first, -end))
+        best, room, tried = max(aligned, default=(0.0, 0, 0)), int(self.size * (1 / least - 1)) + 1, []
+        for _, first, end in sorted(aligned, reverse=True) if best[0] < 1 else ():
+            if all(abs(first - other) > room // 2 for other in tried):  # words may be missing, added or replaced at either end or within
+                tried.append(first)
+                low, high = max(0, -first - room), min(len(shingles), -end + room)
+                while True:
+                    first, end = self.densest(shingles[low:high], max(best[0], least))
+                    found = (self.similarity(shingles[low + first : low + end]), -low - first, -low - end)
+                    if found[0] <= best[0]:
+                        break
+                    best = found
+        return (best[0], -best[1], best[1] - best[2] + words.SHINGLE_WORDS - 1) if best[0] >= least else None
 
 
 class _Windows:
@@ -100,42 +148,45 @@ class _Windows:
 
 
 class ItemIndex:
-    """The items of one pass: their words, and the fingerprints of their windows by size."""
+    """The items of one pass: their shingles, and the fingerprints of their windows by size."""
 
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.similarity = similarity
-        self.ids, self.words, by_size = [], [], {}
+        self.items, self.longest, by_size = [], 0, {}
         for item_id, text in items:
-            hashes = words.words(np.frombuffer(text.encode(), np.uint8))[:ITEM_WORDS]
+            hashes = words.words(np.frombuffer(text.encode(), np.uint8))
             if len(hashes) >= words.SHINGLE_WORDS:
-                size = window_size(len(hashes))
-                _, _, prints = next(fingerprints(hashes, [size], step=1))
-                by_size.setdefault(size, []).extend((int(p), len(self.ids), offset) for offset, p in enumerate(prints))
-                self.ids.append(item_id)
-                self.words.append(hashes)
+                segments = -(-len(hashes) // SEGMENT_WORDS)
+                for k in range(segments):
+                    first, end = k * len(hashes) // segments, (k + 1) * len(hashes) // segments
+                    size = window_size(end - first)
+                    _, _, prints = next(fingerprints(hashes[first:end], [size], step=1))
+                    by_size.setdefault(size, []).extend((int(p), len(self.items), first + offset) for offset, p in enumerate(prints))
+                    self.longest = max(self.longest, end - first)
+                self.items.append(_Item(item_id, hashes))
         self.windows = {size: _Windows(entries) for size, entries in sorted(by_size.items())}
 
+    def _starts(self, texts: pa.Array) -> list[dict[int, set[int]]]:
+        """For each text the items that it may hold, and the words where they would begin (below 0: before the text)."""
+        starts: list[dict[int, set[int]]] = [{} for _ in range(len(texts))]
+        for hashes, rows, places in words.in_blocks(texts, self.longest, size=65_536) if self.windows else ():
+            for size, at, prints in fingerprints(hashes, list(self.windows)):
+                windows = self.windows[size]
+                for window, entry in windows.near(prints):
+                    middle = at[window] + size // 2  # a window may begin in the text before
+                    starts[rows[middle]].setdefault(int(windows.items[entry]), set()).add(int(places[middle] - size // 2 - windows.offsets[entry]))
+        return starts
+
     def find(self, texts: pa.Array) -> list[dict[int, tuple]]:
         """For each text its best passage of each item: {item: (similarity, first word, words)}."""
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        longest = max(map(len, self.words), default=0)
-        for hashes, rows, places in words.in_blocks(texts, 2 * longest, size=65_536):
-            seen = set()
-            for size, starts, prints in fingerprints(hashes, list(self.windows)):
-                windows = self.windows[size]
-                for window, entry in windows.near(prints):
-                    at = starts[window]
-                    item, row = int(windows.items[entry]), int(rows[at])
-                    start = max(int(at - windows.offsets[entry]), int(np.searchsorted(rows, row)))
-                    if (start, item) in seen:
-                        continue
-                    seen.add((start, item))
-                    end = min(start + len(self.words[item]), int(np.searchsorted(rows, row, "right")))
-                    if end - start >= words.SHINGLE_WORDS:
-                        score = weighted_similarity(hashes[start:end], self.words[item])
-                        best = found[row].get(item, (0.0,))
-                        if score >= self.similarity and (score, -int(places[start])) > (best[0], -best[1] if best[0] else 0):
-                            found[row][item] = (score, int(places[start]), end - start)
+        for row, (text, starts) in enumerate(zip(words.texts(texts), self._starts(texts))):
+            hashes = words.words(text) if starts else ()
+            if len(hashes) >= words.SHINGLE_WORDS:
+                shingles = words.shingles(hashes)
+                for item, places in starts.items():
+                    if best := self.items[item].best_passage(shingles, places, self.similarity):
+                        found[row][item] = best
         return found
 
 
@@ -144,7 +195,7 @@ def _finder(index: ItemIndex):
 
     @F.arrow_udf(FOUND)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(kind.value_type.names, (index.ids[item], *best))) for item, best in sorted(row.items())] for row in index.find(texts)], kind)
+        return pa.array([[dict(zip(kind.value_type.names, (index.items[item].id, *best))) for item, best in sorted(row.items())] for row in index.find(texts)], kind)
 
     return find
 
@@ -158,7 +209,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", si
     ITEMS_A_PASS items is looked up in several passes.
     """
     python_workers_import_logtally(docs.sparkSession)
-    items = benchmark.select(F.col(id_col).cast("long"), F.substring_index(F.regexp_replace(item_col, r"[\x20\x09-\x0D]+", " "), " ", ITEM_WORDS + 1)).filter(F.col(item_col).isNotNull())
+    items = benchmark.select(F.col(id_col).cast("long"), F.col(item_col)).filter(F.col(item_col).isNotNull())
     passes = max(1, -(-items.count() // ITEMS_A_PASS))
     leaks = []
     for k in range(passes):

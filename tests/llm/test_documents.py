@@ -96,6 +96,19 @@ def test_benchmark_passages_are_found_anywhere(spark):
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_compared_whole(spark):
+    item, other = prose(1, 10_000), prose(2, 3_000)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    parts = {
+        1: item[1_500:], 2: item[:4_000], 3: other[:700] + item[1_500:] + other[700:], 4: other[:50] + item[:8_500] + other,
+        5: item[:5_000] + other[:2_000] + item[5_000:], 6: item[:4_000] + item[5_500:] + other, 7: other + item, 8: item[:7_000] + other, 9: item[:8_500] * 2,
+    }
+    found = {r.doc_id: r for r in decontamination.benchmark_leaks(table(spark, {i: " ".join(t) for i, t in parts.items()}), benchmark).collect()}
+    assert {i: round(r.similarity, 2) for i, r in found.items()} == {1: 0.85, 3: 0.85, 4: 0.85, 5: 0.83, 6: 0.85, 7: 1.0, 9: 0.85}
+    assert {i: (r.first_word, r.n_words) for i, r in found.items() if i < 5} == {1: (0, 8_500), 3: (700, 8_500), 4: (50, 8_500)}
+    assert (found[7].first_word, found[7].n_words) == (3_000, 10_000)
+
+
 def test_every_near_fingerprint_is_found():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**63, 300, dtype=np.uint64)
