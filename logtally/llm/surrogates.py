@@ -1,8 +1,9 @@
 """Replacing personal data by surrogates of the same kind, form and, for names, gender and script.
 
 E-mail addresses, phone, card and social security numbers, IPv4 addresses and
-names of persons are found by their form.  A surrogate is computed from a secret
-key and the entity alone, so an entity has the same one in every document and run.
+names of persons, after a title or from a common given name on, are found by their
+form.  A surrogate is computed from a secret key and the entity alone, so an entity
+has the same one in every document and run.
 All different entities of the corpus are then checked against each other: of two
 that would share a surrogate, or of which one would become what another is, one is
 computed again.  Only these few exceptions are joined back to their documents.
@@ -18,41 +19,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.llm.given_names import GIVEN_NAMES
 from logtally.llm.work import saved
 from logtally.session import python_workers_import_logtally
 
-# Common given names by gender and script; a surrogate is another name of the same list.
-GIVEN_NAMES = {
-    ("m", "latin"): "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Hans Peter Klaus Jürgen Pierre Jacques François Carlos José Miguel Javier Antonio",
-    ("f", "latin"): "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Margaret Anna Ursula Monika Sabine Marie Nathalie Françoise Camille María Carmen Isabel Lucía",
-    ("m", "cyrillic"): "Иван Алексей Дмитрий Сергей Андрей Николай Михаил Владимир",
-    ("f", "cyrillic"): "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана",
-}
-TITLES = "Mr. Mrs. Ms. Dr. Prof. Herr Frau Monsieur Madame Señor Señora Sr. Sra."
+TITLES = frozenset("Mr. Mrs. Ms. Dr. Prof. Herr Frau Monsieur Madame Señor Señora Sr. Sra.".split())
 _SYLLABLES = {"latin": "ba den for gar hol kin lam mor nel par ros sten tal ver wick zan".split(), "cyrillic": "бар вол гор дан зар кол лам мор нес пет рад сав тар фед".split()}
 # Endings of Cyrillic surnames of women and of all others.
 _ENDINGS = ("ова", "ов")
-_NAMES = {name: names.split() for names in GIVEN_NAMES.values() for name in names.split()}
-
-_SURNAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zà-öø-ÿа-яё]+(?:[-’'][A-ZÀ-ÖØ-ÞА-ЯЁ][a-zà-öø-ÿа-яё]+)*"
+_NAMES = {name: names for names in GIVEN_NAMES.values() for name in names}  # a surrogate is another name of the same list
+
+_LETTERS = [chr(c) for c in (*range(0x41, 0x180), *range(0x400, 0x460))]
+_CAPITAL, _SMALL = (f"[{''.join(filter(kind, _LETTERS))}]" for kind in (str.isupper, str.islower))
+_NAME = f"{_CAPITAL}{_SMALL}+"
+_SURNAME = re.compile(rf"(?:{_CAPITAL}\.\s*)*((?:[DO]['’]|Ma?c(?={_CAPITAL}))?{_NAME}(?:[-’']{_NAME})*)")
+# A title or capitalised word in front of another one; what stands before it is looked at last, as a search for capitals is fast.
+_BEFORE_NAME = re.compile(rf"({_CAPITAL}(?<!\w.){_SMALL}+(?:-{_NAME})*\.?)\s+(?={_CAPITAL})")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
+# Country codes, and how many digits follow those with numbers of one length.
+_COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_NATIONAL_DIGITS = {10: "1|7|30|44|52|57|63|90|91|92", 9: r"27|31|32(?=\D*(?:0\D*)?4)|33|34|41|48|61|212|213|351|380|420", 8: "32|45|47|65|852"}
+_ABROAD = r"(?:\+|00(?=[1-9]\d{0,2}[ .-]))"
+_PHONE = "|".join([
+    *(rf"{_ABROAD}(?:{codes})(?:[ .-]?\(0\))?(?:[ .()-]{{0,3}}\d){{{digits}}}" for digits, codes in _NATIONAL_DIGITS.items()),
+    r"\+[2-689]\d{7,14}",
+    rf"{_ABROAD}[2-689]\d(?:[ .()-]{{0,3}}\d){{6,11}}",
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"0(?:\d[ .-]\d{3}|\d{2,3}[ .-]\d{2,3})(?:[ .-]\d\d){2}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}",
+])
+# What stands before the number that is the same from everywhere: the country code and a zero for calls within the country.
+_DIALLED_FIRST = re.compile(rf"(?:{_ABROAD}(?:\d{{1,3}}(?=[ .(-])|{_COUNTRY}))?[ .()-]*0?[ .()-]*")
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))"
     r"|(?P<card>(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-]))"
+    rf"|(?P<phone>(?<![\w+])(?:{_PHONE})(?![\w-]))"
 )
 _NUMBER_RUN = re.compile(r"[+(\d][\d ().-]{5,}\d")
-_GIVEN = "|".join(_NAMES)
-PERSON = re.compile(
-    rf"(?<!\w)(?:(?P<given>{_GIVEN})\s+(?P<surname>{_SURNAME})"
-    rf"|(?:{'|'.join(re.escape(t) for t in TITLES.split())})\s+(?:(?P<titled_given>{_GIVEN})\s+)?(?P<titled>{_SURNAME}))"
-)
+
+def _is_given(name: str) -> bool:
+    return name.rpartition("-")[2] in _NAMES
+
+
+def _persons(text: str):
+    """(kind, start, end) of given names that a capitalised word follows, and of surnames after them or a title."""
+    for before in _BEFORE_NAME.finditer(text):
+        if _is_given(before[1]):
+            at = before.start()
+            for part in before[1].split("-"):
+                if part in _NAMES:
+                    yield "given", at, at + len(part)
+                at += len(part) + 1
+        elif before[1] not in TITLES:
+            continue
+        following = _BEFORE_NAME.match(text, before.end())
+        if not (following and _is_given(following[1])) and (surname := _SURNAME.match(text, before.end())):
+            yield "surname", *surname.span(1)
 
 
 def _matches(text: str):
-    """Every entity, looked for only where its kind can begin: most text has no such place."""
+    """(kind, start, end) of every entity, looked for only where its kind can begin: most text has no such place."""
     at = text.find("@")
     while at >= 0:
         start = at
@@ -61,20 +89,15 @@ def _matches(text: str):
         while start < at and not text[start].isalnum():
             start += 1
         if match := EMAIL.match(text, start):
-            yield match
+            yield match.lastgroup, *match.span()
         at = text.find("@", match.end() if match else at + 1)
     for run in _NUMBER_RUN.finditer(text):
         at = run.start()
         while at < run.end():
             if match := NUMBER.match(text, at):
-                yield match
+                yield match.lastgroup, *match.span()
             at = match.end() if match else at + 1
-    for name in (*_NAMES, *TITLES.split()):
-        at = text.find(name)
-        while at >= 0:
-            if match := PERSON.match(text, at):
-                yield match
-            at = text.find(name, at + 1)
+    yield from _persons(text)
 
 
 @dataclass(frozen=True)
@@ -88,17 +111,17 @@ class Entity:
     def value(self) -> str:
         """What all ways of writing the entity have in common."""
         if self.kind == "phone":
-            return re.sub(r"\D", "", re.sub(r"^\+\d{1,3}(?=\D)", "", self.written))
+            return re.sub(r"\D", "", self.written[_DIALLED_FIRST.match(self.written).end() :])
         return re.sub(r"\D", "", self.written) if self.kind in ("card", "ssn") else self.written.lower()
 
 
 def find_entities(text: str) -> list[Entity]:
     """All entities in order; of two that overlap, the one that starts first."""
     found = []
-    for match in _matches(text):
-        for group, written in match.groupdict().items():
-            if written and not (group == "card" and not 13 <= len(re.sub(r"\D", "", written)) <= 19):
-                found.append(Entity({"titled_given": "given", "titled": "surname"}.get(group, group), *match.span(group), written))
+    for kind, start, end in _matches(text):
+        written = text[start:end]
+        if kind != "card" or 13 <= len(re.sub(r"\D", "", written)) <= 19:
+            found.append(Entity(kind, start, end, written))
     apart: list[Entity] = []
     for entity in sorted(found, key=lambda e: (e.start, -e.end)):
         if not apart or entity.start >= apart[-1].end:
@@ -116,10 +139,10 @@ class Surrogates:
         return int.from_bytes(hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "surrogatepass"), key=self.key).digest())
 
     def _digits(self, digits: str, *parts) -> str:
-        """As many digits, the first of them 2 to 9 unless it was 0 or 1."""
+        """As many digits, the first of them 2 to 9, or from 0 or 1 on if it was that."""
         number, new = self._number(*parts), ""
         for i, old in enumerate(digits):
-            low = 2 if i == 0 and old > "1" else 0
+            low = min(int(old), 2) if i == 0 else 0
             number, digit = divmod(number, 10 - low)
             new += str(digit + low)
         return new
@@ -164,8 +187,7 @@ class Surrogates:
             return names[(names.index(entity.written) + turn) % len(names)]
         new = self.of(entity.kind, entity.value, attempt)
         if entity.kind in ("phone", "card", "ssn"):
-            prefix = re.match(r"\+\d{1,3}(?=\D)", entity.written) if entity.kind == "phone" else None
-            start = prefix.end() if prefix else 0
+            start = _DIALLED_FIRST.match(entity.written).end() if entity.kind == "phone" else 0
             digits = iter(new)
             return entity.written[:start] + re.sub(r"\d", lambda _: next(digits), entity.written[start:])
         if entity.kind == "surname":

@@ -203,6 +203,33 @@ def test_surrogates_keep_form_and_distinctness(spark):
     assert len({rows[100 + i].text for i in range(300)}) == 300
 
 
+@pytest.mark.parametrize("number, same", [
+    ("+14155552671", "415-555-2671"), ("+1 415 555 2671", "(415) 555-2671"), ("+33 1 23 45 67 89", "01 23 45 67 89"), ("+33123456789", "01.23.45.67.89"),
+    ("0033 1 23 45 67 89", "+33 (0)1 23 45 67 89"), ("+442079460958", "+44 (0)20 7946 0958"), ("+41 44 123 45 67", "044 123 45 67"), ("+4915112345678", "+49 151 12345678"), ("+32 475 12 34 56", "0475 12 34 56"),
+])
+def test_phone_numbers_in_all_ways_of_writing(number, same):
+    # Made-up numbers.
+    one, two = surrogates.find_entities(f"Call {number} 2024 times, or {same}.")
+    assert (one.kind, one.written, two.kind, two.written) == ("phone", number, "phone", same) and one.value == two.value
+    new = surrogates.Surrogates(b"secret").written(one)
+    assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number) and new != number and new[:2] == number[:2]
+
+
+def test_other_numbers_are_no_phone_numbers():
+    assert surrogates.find_entities("2024-01-15 12:30, 01.02.2024 12.30, 1 + 12345, 10 20 30 40 50, 0.12345678, 12345678901") == []
+
+
+def test_persons_with_common_given_names():
+    # Made-up persons.
+    names = {"Emily Carter": "gs", "Dr. Emily Carter": "gs", "Mary Jane O'Neil": "ggs", "Jean-Pierre Dupont": "ggs", "John F. McDonald": "gs", "Łukasz Żak": "gs", "Ксения Белова": "gs", "Herr Zorn": "s", "The Carter": ""}
+    for text, kinds in names.items():
+        assert "".join(e.kind[0] for e in surrogates.find_entities(f"Yesterday {text} came.")) == kinds, text
+    lists = surrogates.GIVEN_NAMES
+    assert sum(map(len, lists.values())) == len({name for names in lists.values() for name in names})
+    new = surrogates.Surrogates(b"secret").written(surrogates.find_entities("Emily Carter")[0])
+    assert new != "Emily" and new in lists["f", "latin"]
+
+
 def test_a_surrogate_that_is_taken_is_replaced(spark):
     class Narrow(surrogates.Surrogates):
         def of(self, kind, value, attempt=0):  # ten surrogates for the first attempt
