@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 from logtally.llm import words
 from logtally.session import python_workers_import_logtally
 
+# The terms of Creative Commons licences by SPDX name, as written out in one version or another.
+_CREATIVE_COMMONS = {
+    "BY": ["Attribution"],
+    "BY-SA": ["Attribution-ShareAlike", "Attribution-Share Alike"],
+    "BY-NC": ["Attribution-NonCommercial"],
+    "BY-ND": ["Attribution-NoDerivs", "Attribution-NoDerivatives", "Attribution-No Derivative Works"],
+    "BY-NC-SA": ["Attribution-NonCommercial-ShareAlike", "Attribution-NonCommercial-Share Alike"],
+    "BY-NC-ND": ["Attribution-NonCommercial-NoDerivs", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-No Derivative Works"],
+}
+_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 # Common notices and the opening sentences of licence texts, each with the licence's SPDX name.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
@@ -30,9 +40,15 @@ TEMPLATES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("GPL-1.0", "licensed under the GNU General Public License, version 1"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation"),
+    ("AGPL", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("LGPL-2.0", "licensed under the GNU Library General Public License, version 2"),
+    ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
     ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -40,14 +56,14 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "dedicated to the public domain under CC0 1.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    *((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}") for terms in _CREATIVE_COMMONS for version in _VERSIONS),
+    *(
+        (f"CC-{terms}-{version}", f"under {article} Creative Commons {name} {version}")
+        for terms, names in _CREATIVE_COMMONS.items() for name in names for version in _VERSIONS for article in ("a", "the")
+    ),
 )
 CONTAINMENT = 0.8
 RECALL = 0.9999

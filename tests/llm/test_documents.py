@@ -132,6 +132,19 @@ def test_license_notices_with_other_punctuation_and_edits(spark):
     assert found == [(1, "MIT"), (2, "CC-BY-NC-4.0"), (2, "MIT"), (3, "GPL-3.0")]
 
 
+def test_each_notice_gives_its_own_license(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version 3"
+    notices = {
+        header.format("General Public License"): "GPL", header.format("Lesser General Public License"): "LGPL", header.format("Affero General Public License"): "AGPL",
+        "Licensed under CC BY 3.0": "CC-BY-3.0", "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+        "This work is licensed under the Creative Commons Attribution-Noncommercial-No Derivative Works 2.5 License": "CC-BY-NC-ND-2.5",
+    } | {wording: name for name, wording in licenses.TEMPLATES}
+    texts = {i: " ".join([*prose(i, 30), notice, *prose(i + 500, 30)]) for i, notice in enumerate(notices)}
+    found = sorted((r.doc_id, r.license) for r in licenses.license_notices(table(spark, texts)).collect())
+    assert found == list(enumerate(notices.values()))
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "абвгдежз"}
     rows = []
