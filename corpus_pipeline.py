@@ -15,7 +15,7 @@ from logtally.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text shows none of the languages that the labelled ones are in."""
+    """Drop documents without a letter, as they are in no language; a text in any language stays, also if no document has a label."""
     return languages.drop_unidentified(docs, languages.learn_languages(docs))
 
 

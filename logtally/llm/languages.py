@@ -139,5 +139,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language is ``und``, all columns unchanged."""
+    """``docs`` without the rows whose language is ``und``, all columns unchanged.
+
+    These are null texts and texts without a letter: any other text counts as the
+    most similar language, however low its score.  A model that knows no language
+    says nothing about texts with letters, so those stay.
+    """
+    if not model.languages:
+        return docs.filter(lettered(F.col(text_col)).isNotNull())
     return _with_found(docs, model, text_col).filter(F.col("_found.lang") != UNKNOWN).drop("_found")

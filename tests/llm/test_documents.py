@@ -163,6 +163,12 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in unlearned.collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_without_any_label(spark):
+    docs = table(spark, {1: "some text", 2: "12 + 3", 3: None, 4: "текст"})
+    left = languages.drop_unidentified(docs, languages.learn_languages(docs))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 4] and left.columns == docs.columns
+
+
 def test_mix_meets_targets_and_limits(spark):
     rng = random.Random(5)
     rows = [(i, " ".join(["w"] * rng.randint(0, 60)), f"s{i % 4}" if i % 3 else "big", None, "x") for i in range(3000)]
