@@ -61,9 +61,9 @@ def _beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np
 
 
 def _descend(vectors: np.ndarray, levels: list[np.ndarray], queries: np.ndarray, breadth: int) -> np.ndarray:
-    """Where to start below ``levels`` (the highest first), which all hold the first vectors of the order."""
+    """Where to start below ``levels`` (the highest first), which all hold the first vectors of the order; without any, at all of the up to TOP vectors."""
     if not levels:
-        return np.zeros((len(queries), 1), int)
+        return np.tile(np.arange(len(vectors)), (len(queries), 1))
     start = np.argsort(-(queries @ vectors[: len(levels[0])].T), axis=1)[:, :4]
     for links in levels[1:]:
         ids, scores = _beam(vectors, links, queries, start, breadth)

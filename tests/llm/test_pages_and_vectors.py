@@ -71,3 +71,14 @@ def test_nearest_neighbours_against_brute_force(spark):
     few = table.filter("vec_id < 5")
     assert nearest.nearest_neighbours(few, few.filter("vec_id = 0")).count() == 4
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_small_tables_of_separate_clusters_are_searched_whole(spark):
+    rng = np.random.default_rng(1)
+    vectors = np.repeat(np.eye(4), 25, axis=0) + rng.normal(scale=0.01, size=(100, 4))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table, k=20).toPandas()
+    for query, group in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        assert list(group.sort_values("rank").vec_id) == [i for i in np.argsort(-scores) if i != query][:20]
+    assert found.query_id.nunique() == 100
