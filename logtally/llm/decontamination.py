@@ -15,6 +15,7 @@ of the whole item.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm import words
+from logtally.llm.work import saved
 from logtally.session import python_workers_import_logtally
 
 BLOCKS, BLOCK_BITS = 4, 16
@@ -31,6 +33,7 @@ RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 STEP = 3
 # Items whose fingerprints are sent to the executors in one pass over the documents.
 ITEMS_A_PASS = 20_000
+CHARACTERS_A_PASS = 10_000_000
 # Longer items are fingerprinted in segments of equal length, none longer than this.
 SEGMENT_WORDS = 250
 
@@ -205,17 +208,26 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", si
 
     Null and short texts hold none.  Items of fewer than five words, or null, are
     ignored, as any text may hold those; repeated items are each reported.  The
-    documents are read in place and never shuffled; a benchmark of more than
-    ITEMS_A_PASS items is looked up in several passes.
+    documents are read in place.  A benchmark of more than ITEMS_A_PASS items or
+    CHARACTERS_A_PASS characters is looked up in several passes one after the other,
+    each of which writes what it finds, so that only one pass's items are in memory;
+    the findings are then joined to the documents by a digest of the text.
     """
     python_workers_import_logtally(docs.sparkSession)
     items = benchmark.select(F.col(id_col).cast("long"), F.col(item_col)).filter(F.col(item_col).isNotNull())
-    passes = max(1, -(-items.count() // ITEMS_A_PASS))
-    leaks = []
-    for k in range(passes):
+    n, characters = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.length(item_col)), F.lit(0))).first()
+    passes = max(1, -(-n // ITEMS_A_PASS), -(-characters // CHARACTERS_A_PASS))
+
+    def found(k: int):
         part = items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(passes)) == k).collect()
-        leaks.append(_finder(ItemIndex([tuple(row) for row in part], similarity))(F.col(text_col)))
-    return docs.withColumn(column, F.concat(*leaks) if len(leaks) > 1 else leaks[0])
+        return _finder(ItemIndex([tuple(row) for row in part], similarity))(F.col(text_col))
+
+    if passes == 1:
+        return docs.withColumn(column, found(0))
+    digest = F.sha2(F.col(text_col).cast("binary"), 256)
+    parts = [saved(docs.select(digest.alias("_text"), found(k).alias("_found")).filter(F.size("_found") > 0).dropDuplicates(["_text"]), "leaks") for k in range(passes)]
+    together = reduce(DataFrame.union, parts).groupBy("_text").agg(F.flatten(F.collect_list("_found")).alias("_found"))
+    return docs.join(together, digest == F.col("_text"), "left").withColumn(column, F.coalesce("_found", F.array().cast(FOUND))).drop("_text", "_found")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -109,6 +111,27 @@ def test_long_items_are_compared_whole(spark):
     assert (found[7].first_word, found[7].n_words) == (3_000, 10_000)
 
 
+def test_a_large_benchmark_is_held_one_pass_at_a_time(spark, monkeypatch):
+    alive, most, build = weakref.WeakSet(), [], decontamination.ItemIndex
+
+    def counted(*args):
+        gc.collect()
+        most.append(len(alive))
+        index = build(*args)
+        alive.add(index)
+        return index
+
+    items = [" ".join(prose(i, 20)) for i in range(8)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = table(spark, {i: f"{items[i]} {items[i - 1]}" for i in range(8)} | {20: None, 21: "none", 22: f"{items[0]} {items[7]}"})
+    want = sorted(decontamination.benchmark_leaks(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "ITEMS_A_PASS", 3)
+    monkeypatch.setattr(decontamination, "ItemIndex", counted)
+    assert sorted(decontamination.benchmark_leaks(docs, benchmark).collect()) == want and len(want) == 18
+    assert len(most) == 3 and max(most) <= 1, most
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [20, 21]
+
+
 def test_every_near_fingerprint_is_found():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**63, 300, dtype=np.uint64)
