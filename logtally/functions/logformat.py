@@ -76,3 +76,15 @@ def access_date(access_time: Column | str) -> Column:
     col = F.col(access_time) if isinstance(access_time, str) else access_time
     written = (F.octet_length(col) == ACCESS_TIME_BYTES) & (F.substring(col, 8, 4) != "0000")
     return F.when(written, F.try_to_date(col, ACCESS_TIME_FORMAT))
+
+
+def access_instant(access_time: Column, zone: Column) -> Column:
+    """The moment named by the time text and its zone, whatever the session's own time zone.
+
+    The zone, token 5 of the line, must be a sign, hours 00-23, minutes 00-59 and
+    ``]``; without it or a valid time text the instant is NULL.
+    """
+    part = lambda text, at: F.substring(text, at, 2).try_cast("bigint")
+    offset = F.when(zone.startswith("-"), -60).otherwise(60) * (60 * part(zone, 2) + part(zone, 4))
+    seconds = F.unix_date(access_date(access_time)) * F.lit(86400).cast("bigint") + 3600 * part(access_time, 13) + 60 * part(access_time, 16) + part(access_time, 19)
+    return F.when(zone.rlike(r"^[+-](?:[01][0-9]|2[0-3])[0-5][0-9]\]\z"), F.timestamp_seconds(seconds - offset))

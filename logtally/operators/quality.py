@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.logformat import access_date, access_time_of, hostname_of, leading_tokens
+from logtally.operators.records import clean_records
 
 
 def _flags(lines: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
@@ -62,3 +63,24 @@ def parse_quality_by_file(lines: DataFrame, log_files: DataFrame, line_col: str
         F.sum("undated").cast("bigint").alias("undated"),
         F.sum(off_day).cast("bigint").alias("off_day"),
     )
+
+
+def day_completeness(lines: DataFrame, percent: int = 99) -> DataFrame:
+    """When each written day's lines had arrived: (accessDate, requests, nearly_complete_at, complete_at).
+
+    ``lines`` holds (received_at, line).  ``nearly_complete_at`` is the earliest
+    arrival by which ``percent`` per cent of the day's accepted lines were there.
+    Arrivals are counted by second first, which shows the second to look at;
+    only the arrivals of that one are put in order.
+    """
+    arrived = clean_records(lines, keep=("received_at",)).select("accessDate", F.unix_micros("received_at").alias("at"), F.unix_seconds("received_at").alias("second"))
+    seconds = arrived.groupBy("accessDate", "second").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("last"))
+    day = Window.partitionBy("accessDate")
+    so_far = F.sum("n").over(day.orderBy("second").rowsBetween(Window.unboundedPreceding, 0))
+    running = seconds.withColumn("so_far", so_far).withColumn("requests", F.sum("n").over(day)).withColumn("complete", F.max("last").over(day))
+    wanted = F.ceil(F.col("requests") * percent / F.lit(100))
+    crossing = running.withColumn("wanted", wanted - F.col("so_far") + F.col("n")).where("wanted BETWEEN 1 AND n")
+    there = arrived.alias("a").join(crossing.alias("c"), F.col("a.accessDate").eqNullSafe(F.col("c.accessDate")) & (F.col("a.second") == F.col("c.second")))
+    order = F.row_number().over(Window.partitionBy("c.accessDate").orderBy("at"))
+    found = there.select("c.accessDate", "requests", "complete", "wanted", "at", order.alias("place")).where("place = wanted")
+    return found.select("accessDate", "requests", F.timestamp_micros("at").alias("nearly_complete_at"), F.timestamp_micros("complete").alias("complete_at"))

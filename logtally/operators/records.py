@@ -24,7 +24,7 @@ from logtally.functions.logformat import (
     url_of,
 )
 
-_TOKENS = "__tokens"
+TOKENS = "__tokens"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,9 +34,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     strings rather than disappearing, so the row count is preserved.  Extra
     columns named in ``keep`` are carried through ahead of the parsed ones.
     """
-    tokens = F.col(_TOKENS)
+    tokens = F.col(TOKENS)
     return (
-        lines.select(*keep, leading_tokens(line_col).alias(_TOKENS))
+        lines.select(*keep, leading_tokens(line_col).alias(TOKENS))
         .select(
             *keep,
             hostname_of(tokens).alias("hostname"),
@@ -53,20 +53,20 @@ def rejected_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     )
 
 
-def _accepted_tokens(lines: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
-    """The seven leading tokens of every matching line.
+def accepted_tokens(lines: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """The seven leading tokens of every matching line, as the array column ``TOKENS``.
 
     Exploding an array of one or no element drops rejected lines while the line
     pattern is evaluated once; a filter would have it evaluated a second time.
     """
-    tokens = lines.select(*keep, leading_tokens(line_col).alias(_TOKENS))
-    return tokens.select(*keep, F.explode(F.when(F.size(_TOKENS) == 7, F.array(_TOKENS))).alias(_TOKENS))
+    tokens = lines.select(*keep, leading_tokens(line_col).alias(TOKENS))
+    return tokens.select(*keep, F.explode(F.when(F.size(TOKENS) == 7, F.array(TOKENS))).alias(TOKENS))
 
 
 def accepted_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Matching lines as (hostname, accessTime, url); rejected lines dropped."""
-    tokens = F.col(_TOKENS)
-    return _accepted_tokens(lines, line_col, keep).select(
+    tokens = F.col(TOKENS)
+    return accepted_tokens(lines, line_col, keep).select(
         *keep, hostname_of(tokens).alias("hostname"), access_time_of(tokens).alias("accessTime"), url_of(tokens).alias("url")
     )
 
@@ -88,13 +88,13 @@ def utc_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     The zone, token 5, must be a sign, hours 00-23, minutes 00-59 and ``]``;
     without it or a valid time the day is NULL.
     """
-    tokens = F.col(_TOKENS)
+    tokens = F.col(TOKENS)
     time, zone = access_time_of(tokens), F.get(tokens, 4)
     minutes = lambda text, hour_at, minute_at: 60 * F.substring(text, hour_at, 2).try_cast("int") + F.substring(text, minute_at, 2).try_cast("int")
     offset = F.when(zone.startswith("-"), -1).otherwise(1) * minutes(zone, 2, 4)
     day = F.date_add(access_date(time), F.floor((minutes(time, 13, 16) - offset) / 1440).cast("int"))
     valid = zone.rlike(r"^[+-](?:[01][0-9]|2[0-3])[0-5][0-9]\]\z")
-    return _accepted_tokens(lines, line_col, keep).select(*keep, hostname_of(tokens).alias("hostname"), url_of(tokens).alias("url"), F.when(valid, day).alias("accessDate"))
+    return accepted_tokens(lines, line_col, keep).select(*keep, hostname_of(tokens).alias("hostname"), url_of(tokens).alias("url"), F.when(valid, day).alias("accessDate"))
 
 
 def undated_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
