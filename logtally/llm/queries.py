@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, nearest, sharding, surrogates, url_filter, warc
+from logtally.llm import centroids, decontamination, infilling, languages, licenses, mixing, near_duplicates, nearest, sharding, surrogates, token_files, url_filter, warc
 from logtally.session import new_work_dir
 from logtally.tables import read_table
 
@@ -67,3 +69,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, tables_dir: str, key: bytes = b"logtally") -> DataFrame:
     """Every document with surrogates for personal data: (doc_id, text, replaced).  Use a secret key for real data."""
     return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut into prefix, middle and suffix at line ends: its form, the lengths, and digests of the output and of the text rebuilt from it."""
+    cut = infilling.fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = infilling.restored_text(F.col("infill.output"), F.col("infill.form"))
+    return cut.select(
+        "doc_id", "infill.n", "infill.form", "infill.prefix_chars", "infill.middle_chars", F.sha2("infill.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids of every embedding, with how tight each cluster is."""
+    return centroids.with_inertia(*centroids.centroid_clusters(read_table(spark, tables_dir, "embeddings")))
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Every document's place among all token ids, as read back from the token files written for them."""
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_files.read_token_files(spark, path)
