@@ -37,18 +37,31 @@ from logtally.session import python_workers_import_logtally
 MAGIC = b"TOKWAVE1"
 FILE_TOKENS = 4_000_000
 BLOCK_BITS = 1 << 16
-# Words whose ids are remembered while a task encodes.
-_REMEMBERED = 500_000
-# One space between two visible characters.  Control characters that only some libraries take for white space are left out.
-_WORD_GAP = re.compile(r"(?<=[^\s\x1c-\x1f])(?= [^\s\x1c-\x1f])")
+# Words whose ids a Python worker remembers, in all its tasks.
+_REMEMBERED = 1_000_000
+_TEXTS_AT_ONCE, _PART_CHARACTERS = 256, 1_000_000
+# Unicode's white space, and letters that every library takes for letters.
+_SPACE, _LETTER = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481"
+# Pieces that a byte-level tokenizer never looks across: words with the space before them, what follows a word's letters, and white space.
+_PIECE = re.compile(rf" ?[{_LETTER}]+(?=[{_SPACE}.,;:!?]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+_WORD_GAP = re.compile(rf"(?<=[{_LETTER}])(?= [{_LETTER}])")
+
+
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts that begin with a word."""
+    start = 0
+    while gap := len(text) - start > _PART_CHARACTERS and _WORD_GAP.search(text, start + _PART_CHARACTERS):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
 
 
 class Encoder:
     """Texts to token ids with a tokenizer of the ``tokenizers`` library, given as JSON.
 
     Strings that name special tokens are ordinary text.  A byte-level tokenizer
-    never joins a visible character with a space after it, so its texts are
-    encoded word by word and each word only once.
+    splits texts into words before anything else, so each word is encoded once
+    and remembered.
     """
 
     def __init__(self, tokenizer: str):
@@ -59,22 +72,33 @@ class Encoder:
         config = json.loads(tokenizer)
         split = config["pre_tokenizer"] or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and config["normalizer"] is None
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        return (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def __call__(self, text: str) -> np.ndarray:
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
         if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = _WORD_GAP.split(text)
-        try:
-            ids = [self.known[word] for word in words]
-        except KeyError:
-            new = list({word for word in words if word not in self.known})
-            if len(self.known) + len(new) > _REMEMBERED:
-                self.known = {}
-                new = list(set(words))
-            self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-            ids = [self.known[word] for word in words]
-        return np.fromiter(chain.from_iterable(ids), np.uint32)
+            return list(self._encode(texts))
+        if max(map(len, texts), default=0) > _PART_CHARACTERS:
+            return [b"".join(self._encode_words([part])[0] for part in _parts(text)) for text in texts]
+        return self._encode_words(texts)
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        pieces = [_PIECE.findall(text) for text in texts]
+        new = list(set(chain.from_iterable(pieces)).difference(self.known))
+        if len(self.known) + len(new) > _REMEMBERED:
+            self.known.clear()
+            new = list(set(chain.from_iterable(pieces)))
+        self.known.update(zip(new, self._encode(new)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
+    return Encoder(tokenizer)
 
 
 def pack(tokens: np.ndarray, doc_ids: list[int | None], ends: np.ndarray, place: tuple[int, int]) -> bytes:
@@ -161,19 +185,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
-        encoder, task, part = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, end, task, part = _encoder(tokenizer), end_id.to_bytes(4, "little"), TaskContext.get().partitionId(), 0
         ids, held, size = [], [], 0
 
         def file() -> pa.RecordBatch:
-            data = pack(np.concatenate(held), ids, np.cumsum(list(map(len, held))), (task, part))
+            data = pack(np.frombuffer(b"".join(held), "<u4"), ids, np.cumsum(list(map(len, held))) // 4, (task, part))
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], names=["value"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids.append(doc_id.as_py())
-                held.append(np.append(encoder(text.as_py()), np.uint32(end_id)))
-                size += len(held[-1])
+        for batch in (whole.slice(at, _TEXTS_AT_ONCE) for whole in batches for at in range(0, len(whole), _TEXTS_AT_ONCE)):
+            for doc_id, tokens in zip(batch.column(0).to_pylist(), encoder(batch.column(1).to_pylist())):
+                ids.append(doc_id)
+                held.append(tokens + end)
+                size += len(tokens) // 4 + 1
                 if size >= file_tokens:
                     yield file()
                     ids, held, size, part = [], [], 0, part + 1

@@ -35,8 +35,8 @@ def split_planes(values: np.ndarray, n_bits: int) -> list[np.ndarray]:
     for shift in reversed(range(n_bits)):
         bits = (values >> values.dtype.type(shift) & values.dtype.type(1)).astype(bool)
         planes.append(bits)
-        if shift:
-            values = np.concatenate((values[~bits], values[bits]))
+        if shift:  # taking by position is several times faster than by mask
+            values = np.concatenate((values.take(np.flatnonzero(~bits)), values.take(np.flatnonzero(bits))))
     return planes
 
 
@@ -45,9 +45,9 @@ def join_planes(planes: list[np.ndarray], dtype=np.uint32) -> np.ndarray:
     values = np.zeros(len(planes[0]) if planes else 0, dtype)
     for shift, bits in enumerate(reversed(planes)):
         if shift:
-            zeros = len(bits) - int(np.count_nonzero(bits))
+            zeros = np.flatnonzero(~bits)
             above = np.empty_like(values)
-            above[~bits], above[bits] = values[:zeros], values[zeros:]
+            above[zeros], above[np.flatnonzero(bits)] = values[: len(zeros)], values[len(zeros) :]
             values = above
         values |= bits.astype(dtype) << dtype(shift)
     return values

@@ -120,7 +120,7 @@ def tokenizer_path():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_words_give_the_tokens_of_the_whole_text(name):
+def test_words_give_the_tokens_of_the_whole_text(name, monkeypatch):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -129,9 +129,11 @@ def test_words_give_the_tokens_of_the_whole_text(name):
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
     rng = random.Random(6)
-    pieces = ["a", "don't", "I'll", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x1f", "\x85", " ", " ", "​", "12", "é", "中文", "<|endoftext|>", "...", "'", "𝄞", "\x00", "ſ", "᠎", "﻿"]
-    for text in [*(t or "" for t in TEXTS.values()), *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(3_000))]:
-        assert encoder(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:80])
+    pieces = ["a", "don't", "I'll", "Ü", "я", " ", "  ", "\n", "\t", "\r\n", "\x1c", "\x1f", "\x85", "\xa0", "\u2028", "\u200b", "\u180e", "\ufeff", "12", "²", "Ⅷ", "é", "e\u0301", "中文", "<|endoftext|>", ".", "...", "…", ",", "'", "𝄞", "\x00", "ſ"]
+    texts = [*(t or "" for t in TEXTS.values()), *("".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(5_000))]
+    monkeypatch.setattr(token_files, "_PART_CHARACTERS", 30_000)
+    for text, tokens in zip(texts, encoder(texts[:600]) + encoder(texts[600:])):
+        assert np.frombuffer(tokens, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:80])
 
 
 def test_token_files_answer_without_being_decoded(spark, tmp_path, tokenizer_path):
