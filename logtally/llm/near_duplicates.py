@@ -12,10 +12,11 @@ Groups of copies cost no more than their size:
 
 * documents with equal shingle sets are represented by one of them;
 * in every key, members are first compared with one leader only;
-* pairs are then formed only between groups that are still apart, and only if a
-  sketch of 512 two-bit MinHash values says they may be similar enough.
+* members that are still apart are compared in blocks of bounded size, each of
+  which returns only the links that join groups.
 
-Each link is confirmed on the full shingle sets.
+Pairs are ruled out only by their sizes and by their full shingle sets, so every
+pair that shares a key is decided exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +32,13 @@ from pyspark.sql import functions as F
 
 from logtally.llm import words
 from logtally.llm.components import connected_components
-from logtally.llm.work import saved
+from logtally.llm.work import WorkingTables, saved
 from logtally.session import python_workers_import_logtally
 
 SLOT_BITS = 16
-SKETCH_SLOTS = 512
-# Standard deviations that a pair's sketch distance may lie above its mean before the pair is ruled out.
-SKETCH_MARGIN = 4.0
-# Two bits of each slot: the first of 64 slots in one column, the second in another.
-_SKETCH = [f"{bit}{i}" for bit in "st" for i in range(SKETCH_SLOTS // 64)]
+# Shingles in a block; a member counts as this many at least, which bounds the members of a block.
+BLOCK_SHINGLES = 1_000_000
+_LEAST_WEIGHT = 100
 
 
 @dataclass(frozen=True)
@@ -66,40 +64,32 @@ class Index:
         return keys.view(np.int64)
 
 
-_RANDOM = np.random.Generator(np.random.PCG64(7))
-_FACTORS = _RANDOM.integers(0, 2**31, SKETCH_SLOTS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-
-
-def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of SKETCH_SLOTS hash functions over a set of shingles."""
+def minhashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest value of each of several hash functions over a set of shingles."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    smallest = np.full(SKETCH_SLOTS, 2**32 - 1, np.uint32)
-    for at in range(0, len(short), 128):  # blocks that stay in the processor's cache
-        np.minimum(smallest, (short[at : at + 128, None] * _FACTORS).min(axis=0), out=smallest)
+    smallest = np.full(len(factors), 2**32 - 1, np.uint32)
+    for at in range(0, len(short), 2048):  # blocks that stay in the processor's cache
+        np.minimum(smallest, (short[at : at + 2048, None] * factors).min(axis=0), out=smallest)
     return smallest
 
 
 def _describe(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
+    slots = index.chunks * index.slots
+    factors = np.random.Generator(np.random.PCG64(7)).integers(0, 2**31, slots, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
-        sizes, sums, values = (np.zeros((len(batch), n), kind) for n, kind in ((1, np.int64), (2, np.uint64), (SKETCH_SLOTS, np.uint64)))
+        sizes, sums, values = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2), np.uint64), np.zeros((len(batch), slots), np.uint64)
         for i, text in enumerate(words.texts(batch.column(1))):
             if text is not None and len(found := np.unique(words.shingles(words.words(text)))):
-                sizes[i], sums[i], values[i] = len(found), [found.sum(), words.mix(found).sum()], minhashes(found)
-        mixed = words.mix(values)
-        sketches = np.hstack([np.packbits((mixed >> np.uint64(bit) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64) for bit in (0, 1)])
-        keys = index.keys(mixed[:, : index.chunks * index.slots] >> np.uint64(64 - SLOT_BITS))
+                sizes[i], sums[i], values[i] = len(found), [found.sum(), words.mix(found).sum()], minhashes(found, factors)
+        keys = index.keys(words.mix(values) >> np.uint64(64 - SLOT_BITS))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel()))
-        columns = [pa.array(c) for c in (sizes[:, 0], *sums.view(np.int64).T)] + [lists] + [pa.array(np.ascontiguousarray(c)) for c in sketches.T]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "n_shingles", "set1", "set2", "keys", *_SKETCH])
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c) for c in (sizes, *np.ascontiguousarray(sums.view(np.int64).T))), lists], names=["id", "n_shingles", "set1", "set2", "keys"])
 
 
 def describe(docs: DataFrame, index: Index) -> DataFrame:
-    """Per document: size and fingerprint of its shingle set, its keys and its sketch."""
+    """Per document: size and fingerprint of its shingle set, and its keys."""
     python_workers_import_logtally(docs.sparkSession)
-    return docs.mapInArrow(
-        lambda batches: _describe(batches, index),
-        "id long, n_shingles long, set1 long, set2 long, keys array<long>, " + ", ".join(f"{s} long" for s in _SKETCH),
-    )
+    return docs.mapInArrow(lambda batches: _describe(batches, index), "id long, n_shingles long, set1 long, set2 long, keys array<long>")
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,24 +100,70 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["id", "shingles"])
 
 
-def _maybe_similar(percent: int):
-    """Whether sizes and sketches of the pair (a, b) allow a similarity of ``percent``."""
-    differ = (1 - percent / 100) * 3 / 4
-    most = int(SKETCH_SLOTS * differ + SKETCH_MARGIN * sqrt(SKETCH_SLOTS * differ * (1 - differ)))
-    unequal = [F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}")) for s in _SKETCH]
-    half = len(unequal) // 2
-    distance = sum((F.bit_count(x.bitwiseOR(y)) for x, y in zip(unequal[:half], unequal[half:])), F.lit(0))
-    sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    return sizes & (distance <= most)
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, shingles) of the documents in ``ids``."""
+    return docs.join(ids.distinct(), "id", "left_semi").select("id", "text").mapInArrow(_shingle_sets, "id long, shingles array<long>")
+
 
+def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join groups, as few as it takes: at most one fewer than there are sets.
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are at least ``percent`` per cent similar."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(docs.join(ids, "id", "left_semi").select("id", "text").mapInArrow(_shingle_sets, "id long, shingles array<long>"), "shingles")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    Common shingles are counted by looking up, for each shingle of a set, which
+    other sets hold it.
+    """
+    sizes = np.array(list(map(len, sets)))
+    shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    ordered, holders = shingles[order], owners[order]
+    links, group = [], np.unique(groups, return_inverse=True)[1]
+    for row, own in enumerate(sets):
+        apart = (group != group[row]) & (100 * np.minimum(sizes, sizes[row]) >= percent * np.maximum(sizes, sizes[row]))
+        apart[:row] = False
+        if not apart.any():
+            continue
+        first, last = np.searchsorted(ordered, own, "left"), np.searchsorted(ordered, own, "right")
+        n = last - first
+        common = np.bincount(holders[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())], minlength=len(sets))
+        for other in np.flatnonzero(apart & (100 * common >= percent * (sizes + sizes[row] - common))):
+            if group[other] != group[row]:
+                links.append((row, int(other)))
+                group[group == group[other]] = group[row]
+    return links
+
+
+def _leader_links(members: DataFrame, docs: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
+    """The similar ones among the pairs of a member and its key's leader, as (a, b)."""
+    alike = 100 * F.least("n_shingles", "leader.n_shingles") >= percent * F.greatest("n_shingles", "leader.n_shingles")
+    pairs = work.saved(members.filter(alike).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct(), "leader-pairs")
+    sets = work.saved(shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b"))), "shingles")
+    # The leader's side comes last: Spark splits what many members ask for over several tasks.
+    both = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     common = F.size(F.array_intersect("x", "y"))
-    return both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return work.saved(both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+
+
+def _block_links(members: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
+    """Links that join groups still apart within a key, as (a, b).
+
+    The members of a key are dealt out to blocks of bounded size, and every block
+    is compared with itself and each other one in a task of its own.
+    """
+    placed = members.join(groups, "id", "left").select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    weight = F.sum(F.greatest(F.col("n_shingles"), F.lit(_LEAST_WEIGHT)))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(weight / BLOCK_SHINGLES).alias("blocks")).filter("low < high")
+    open_rows = placed.join(apart.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = work.saved(open_rows.select("key", "id", "component", "block", other.alias("other")), "blocks")
+    units = dealt.select("key", "id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    sets = work.saved(shingle_sets(docs, dealt.select("id")), "shingles")
+
+    def compare(unit: pa.Table) -> pa.Table:
+        ids = unit["id"].to_numpy()
+        sets = [row.values.to_numpy() for row in unit["shingles"]]
+        links = np.array(joining_links(unit["component"].to_numpy(), sets, percent), np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return work.saved(units.join(sets, "id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, index: Index = Index()) -> DataFrame:
@@ -141,44 +177,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     row without an id is kept only if no row with an id has its shingles.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    known = saved(describe(docs, index), "signatures")
-    filled = known.filter("n_shingles > 0")
-    groups = saved(filled.groupBy("set1", "set2").agg(F.min("id").alias("id")), "equal-sets")
-    single = filled.drop("set1", "set2").join(groups.select("id"), "id", "left_semi")
-    keyed = saved(single.select("id", F.explode("keys").alias("key")), "keys")
-    shared = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
-    described = single.drop("keys")
-
-    # Members against the leader of each key.
-    stars = keyed.join(shared, "key").filter("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    likely = (
-        stars.withColumnsRenamed({"a": "a_id", "b": "b_id"})
-        .join(described.alias("a"), F.col("a_id") == F.col("a.id"))
-        .join(described.alias("b"), F.col("b_id") == F.col("b.id"))
-        .filter(_maybe_similar(percent))
-        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"))
-    )
-    links = saved(_confirmed(saved(likely, "leader-pairs"), docs, percent), "links")
-    joined = connected_components(links)
-
-    # Pairs between groups that still share a key.
-    placed = keyed.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    open_keys = saved(placed.join(apart, "key").join(single, "id"), "open-keys")
-    first_shared = F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))  # a pair is formed under one key only
-    across = (
-        open_keys.alias("a")
-        .join(open_keys.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _maybe_similar(percent) & first_shared)
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-    )
-    more = saved(_confirmed(saved(across, "group-pairs"), docs, percent), "links")
-    if not more.isEmpty():
-        joined = connected_components(links.union(more))
-
-    smallest = groups.join(joined, "id", "left").select("set1", "set2", F.coalesce("component", "id").alias("component_id"))
-    grouped = filled.select("id", "n_shingles", "set1", "set2").join(smallest, ["set1", "set2"]).select("id", "n_shingles", "component_id")
-    alone = known.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
-    return grouped.union(alone).select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    with WorkingTables() as work:
+        known = work.saved(describe(docs, index), "signatures")
+        filled = known.filter("n_shingles > 0")
+        sets = work.saved(filled.groupBy("set1", "set2").agg(F.min("id").alias("id")), "equal-sets")
+        keyed = filled.join(sets.select("id"), "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
+        shared = keyed.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("leader"), F.max("id").alias("last")).filter("leader.id < last").drop("last")
+        members = work.saved(keyed.join(shared, "key").filter("id <> leader.id"), "members")
+        links = _leader_links(members, docs, percent, work)
+        groups = connected_components(links, work)
+        more = _block_links(members, groups, docs, percent, work)
+        if not more.isEmpty():
+            groups = connected_components(links.union(more), work)
+        smallest = sets.join(groups, "id", "left").select("set1", "set2", F.coalesce("component", "id").alias("component_id"))
+        grouped = filled.select("id", "n_shingles", "set1", "set2").join(smallest, ["set1", "set2"]).select("id", "n_shingles", "component_id")
+        alone = known.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
+        found = saved(grouped.union(alone), "groups")
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:

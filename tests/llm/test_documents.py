@@ -10,7 +10,7 @@ import weakref
 import numpy as np
 import pytest
 
-from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, sharding, surrogates, words
+from logtally.llm import decontamination, languages, licenses, mixing, near_duplicates, sharding, surrogates, words, work
 
 DOCS = "doc_id long, text string, source string, lang string, size string"
 
@@ -68,6 +68,36 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(table(spark, {0: "x"}).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("changes, percent, groups", [(1, 85, 1), (2, 80, None), (2, 85, None)])
+def test_families_of_similar_texts_make_few_rows(spark, monkeypatch, changes, percent, groups):
+    rng, base, written = random.Random(8), prose(8, 110), {}
+    saved = work.WorkingTables.saved
+
+    def counted(self, df, purpose):
+        table_ = saved(self, df, purpose)
+        written[purpose] = max(written.get(purpose, 0), table_.count())
+        return table_
+
+    monkeypatch.setattr(work.WorkingTables, "saved", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 40_000)  # several blocks
+    texts = {}
+    for i in range(800):
+        copy = list(base)
+        for place in rng.sample(range(110), changes):
+            copy[place] = f"changed{i}"
+        texts[i] = " ".join(copy)
+    sets = [shingle_set(t) for t in texts.values()]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a + 1, len(sets)):
+            if root[a] != root[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, texts), percent=percent).collect()}
+    assert found == dict(enumerate(root)) and (groups is None or len(set(root)) == groups)
+    n_keys = 28
+    assert all(rows <= 4 * n_keys * len(texts) for rows in written.values()), written
+
+
 def test_repeated_rows_and_missing_ids_lose_no_text(spark):
     one, two, three = (" ".join(prose(i, 30)) for i in range(3))
     rows = [(5, one), (5, one), (5, two), (6, one + " end"), (7, three), (None, three), (None, None), (8, None)]
