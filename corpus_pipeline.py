@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.llm import decontamination, languages, mixing, near_duplicates, sharding
-from logtally.llm.work import saved
+from logtally.llm.work import WorkingTables
 from logtally.tables import read_table
 
 
@@ -49,8 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepare the ``documents`` of a folder of tables, stage by stage."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Prepare the ``documents`` of a folder of tables, stage by stage; a stage's table goes once the next one is written."""
+    docs, before = read_table(spark, tables_dir, "documents"), WorkingTables()
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        now = WorkingTables()
+        docs = now.saved(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        before.delete()
+        before = now
     return docs
