@@ -39,6 +39,8 @@ SLOT_BITS = 16
 # Shingles in a block; a member counts as this many at least, which bounds the members of a block.
 BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 100
+# Bits of the bitmap that tells which texts are needed, and of each of its rows.
+MARKS, MARK_ROW_BITS = 1 << 25, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,27 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["id", "shingles"])
 
 
+def _marked(ids: DataFrame) -> DataFrame:
+    """A bitmap of the hashes of ``ids``, MARKS bits in rows of 4 KB."""
+    return ids.groupBy(_mark("id", MARK_ROW_BITS, row=True)).agg(F.bitmap_construct_agg(_mark("id", MARK_ROW_BITS)).alias("marks"))
+
+
+def _mark(column: str, row_bits: int, row: bool = False):
+    place = F.pmod(F.xxhash64(column), F.lit(MARKS))
+    return F.floor(place / row_bits).alias("row") if row else place % row_bits
+
+
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, shingles) of the documents in ``ids``."""
-    return docs.join(ids.distinct(), "id", "left_semi").select("id", "text").mapInArrow(_shingle_sets, "id long, shingles array<long>")
+    """(id, shingles) of the documents in ``ids``, and of a few others.
+
+    Texts stay where they are read: what is sent to them is a bitmap of hashed ids,
+    4 MB however many ids there are.
+    """
+    bit = _mark("id", MARK_ROW_BITS)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("row", _mark("id", MARK_ROW_BITS, row=True)).join(F.broadcast(_marked(ids)), "row")
+    wanted = marked.filter(F.call_function("getbit", byte, (bit % 8).cast("int")) == 1).select("id", "text")
+    return wanted.mapInArrow(_shingle_sets, "id long, shingles array<long>")
 
 
 def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -131,31 +151,51 @@ def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> l
     return links
 
 
-def _leader_links(members: DataFrame, docs: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
+def _with_leaders(keyed: DataFrame) -> DataFrame:
+    """Every member of a shared key but the first, with that one as ``leader``."""
+    leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("leader"), F.max("id").alias("last")).filter("leader.id < last")
+    return keyed.join(leaders.drop("last"), "key").filter("id <> leader.id")
+
+
+def _leader_links(members: DataFrame, sets: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
     """The similar ones among the pairs of a member and its key's leader, as (a, b)."""
     alike = 100 * F.least("n_shingles", "leader.n_shingles") >= percent * F.greatest("n_shingles", "leader.n_shingles")
     pairs = work.saved(members.filter(alike).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct(), "leader-pairs")
-    sets = work.saved(shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b"))), "shingles")
     # The leader's side comes last: Spark splits what many members ask for over several tasks.
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     common = F.size(F.array_intersect("x", "y"))
     return work.saved(both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
-def _block_links(members: DataFrame, groups: DataFrame, docs: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
+def _units(members: DataFrame) -> DataFrame:
+    """(unit, id, n_shingles, component): the members of every key together in a unit, with few repetitions.
+
+    Similar documents share many keys.  Every document goes to the smallest id
+    that it shares a key with; keys whose members all go to the same one are
+    covered by that unit.  Any other key is a unit of its own.
+    """
+    first = members.groupBy("key").agg(F.min("id").alias("first"))
+    goes = members.join(first, "key").groupBy("id").agg(F.min("first").alias("goes_to"))
+    going = members.join(goes, "id")
+    keys = going.groupBy("key").agg(F.min("goes_to").alias("low"), F.max("goes_to").alias("high"))
+    unit = F.when(F.col("low") == F.col("high"), F.xxhash64("low", F.lit("id"))).otherwise(F.xxhash64("key"))
+    return going.join(keys, "key").select(unit.alias("unit"), "id", "n_shingles", "component").distinct()
+
+
+def _block_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
     """Links that join groups still apart within a key, as (a, b).
 
-    The members of a key are dealt out to blocks of bounded size, and every block
+    The members of a unit are dealt out to blocks of bounded size, and every block
     is compared with itself and each other one in a task of its own.
     """
     placed = members.join(groups, "id", "left").select("key", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    together = work.saved(_units(work.saved(placed.join(apart.select("key"), "key"), "open-keys")), "units")
     weight = F.sum(F.greatest(F.col("n_shingles"), F.lit(_LEAST_WEIGHT)))
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(weight / BLOCK_SHINGLES).alias("blocks")).filter("low < high")
-    open_rows = placed.join(apart.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    dealt = work.saved(open_rows.select("key", "id", "component", "block", other.alias("other")), "blocks")
-    units = dealt.select("key", "id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    sets = work.saved(shingle_sets(docs, dealt.select("id")), "shingles")
+    sized = together.join(together.groupBy("unit").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks")), "unit")
+    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = work.saved(sized.select("unit", "id", "component", block.alias("block"), other.alias("other")), "blocks")
+    units = dealt.select("unit", "id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def compare(unit: pa.Table) -> pa.Table:
         ids = unit["id"].to_numpy()
@@ -163,7 +203,7 @@ def _block_links(members: DataFrame, groups: DataFrame, docs: DataFrame, percent
         links = np.array(joining_links(unit["component"].to_numpy(), sets, percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return work.saved(units.join(sets, "id").groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"), "links")
+    return work.saved(units.join(sets, "id").groupBy("unit", "low", "high").applyInArrow(compare, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, index: Index = Index()) -> DataFrame:
@@ -182,11 +222,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         filled = known.filter("n_shingles > 0")
         sets = work.saved(filled.groupBy("set1", "set2").agg(F.min("id").alias("id")), "equal-sets")
         keyed = filled.join(sets.select("id"), "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
-        shared = keyed.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("leader"), F.max("id").alias("last")).filter("leader.id < last").drop("last")
-        members = work.saved(keyed.join(shared, "key").filter("id <> leader.id"), "members")
-        links = _leader_links(members, docs, percent, work)
+        shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
+        members = work.saved(_with_leaders(work.saved(keyed.join(shared, "key"), "shared-keys")), "members")
+        ids = members.select("id").union(members.select("leader.id")).distinct()
+        shingled = work.saved(shingle_sets(docs, ids), "shingles")
+        links = _leader_links(members, shingled, percent, work)
         groups = connected_components(links, work)
-        more = _block_links(members, groups, docs, percent, work)
+        more = _block_links(members, groups, shingled, percent, work)
         if not more.isEmpty():
             groups = connected_components(links.union(more), work)
         smallest = sets.join(groups, "id", "left").select("set1", "set2", F.coalesce("component", "id").alias("component_id"))
