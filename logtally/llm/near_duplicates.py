@@ -11,7 +11,7 @@ all keys with a probability below one in a million.
 Groups of copies cost no more than their size:
 
 * documents with equal shingle sets are represented by one of them;
-* in every key, members are first compared with one leader only;
+* in keys that many documents share, they are first compared with one leader only;
 * members that are still apart are compared in blocks of bounded size, each of
   which returns only the links that join groups.
 
@@ -39,6 +39,8 @@ SLOT_BITS = 16
 # Shingles in a block; a member counts as this many at least, which bounds the members of a block.
 BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 100
+# Keys with more members than this are compared with a leader first.
+LEADER_MEMBERS = 100
 # Bits of the bitmap that tells which texts are needed, and of each of its rows.
 MARKS, MARK_ROW_BITS = 1 << 25, 1 << 15
 
@@ -151,16 +153,9 @@ def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> l
     return links
 
 
-def _with_leaders(keyed: DataFrame) -> DataFrame:
-    """Every member of a shared key but the first, with that one as ``leader``."""
-    leaders = keyed.groupBy("key").agg(F.min(F.struct("id", "n_shingles")).alias("leader"), F.max("id").alias("last")).filter("leader.id < last")
-    return keyed.join(leaders.drop("last"), "key").filter("id <> leader.id")
-
-
 def _leader_links(members: DataFrame, sets: DataFrame, percent: int, work: WorkingTables) -> DataFrame:
     """The similar ones among the pairs of a member and its key's leader, as (a, b)."""
-    alike = 100 * F.least("n_shingles", "leader.n_shingles") >= percent * F.greatest("n_shingles", "leader.n_shingles")
-    pairs = work.saved(members.filter(alike).select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct(), "leader-pairs")
+    pairs = work.saved(members.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), "leader-pairs")
     # The leader's side comes last: Spark splits what many members ask for over several tasks.
     both = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b").join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
     common = F.size(F.array_intersect("x", "y"))
@@ -222,13 +217,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         filled = known.filter("n_shingles > 0")
         sets = work.saved(filled.groupBy("set1", "set2").agg(F.min("id").alias("id")), "equal-sets")
         keyed = filled.join(sets.select("id"), "id", "left_semi").select("id", "n_shingles", F.explode("keys").alias("key"))
-        shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
-        members = work.saved(_with_leaders(work.saved(keyed.join(shared, "key"), "shared-keys")), "members")
-        ids = members.select("id").union(members.select("leader.id")).distinct()
-        shingled = work.saved(shingle_sets(docs, ids), "shingles")
-        links = _leader_links(members, shingled, percent, work)
+        shared = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("members")).filter("members > 1")
+        members = work.saved(keyed.join(shared, "key"), "shared-keys")
+        shingled = work.saved(shingle_sets(docs, members.select("id").distinct()), "shingles")
+        led = F.col("members") > LEADER_MEMBERS
+        links = _leader_links(members.filter(led & (F.col("id") != F.col("leader"))), shingled, percent, work)
         groups = connected_components(links, work)
-        more = _block_links(members, groups, shingled, percent, work)
+        more = _block_links(members.filter(~led | (F.col("id") != F.col("leader"))), groups, shingled, percent, work)
         if not more.isEmpty():
             groups = connected_components(links.union(more), work)
         smallest = sets.join(groups, "id", "left").select("set1", "set2", F.coalesce("component", "id").alias("component_id"))
