@@ -37,9 +37,14 @@ _VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Distributed under the MIT License"),
+    ("MIT", "under the terms of the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    *((f"{short}GPL-{version}", f"GNU {kind}General Public License v{version}") for short, kind, versions in (("", "", ("2.0", "3.0")), ("L", "Lesser ", ("2.1", "3.0")), ("A", "Affero ", ("3.0",))) for version in versions),
+    *((f"BSD-{n}-Clause", f"under the BSD {n} Clause License") for n in (2, 3)),
     ("GPL-1.0", "licensed under the GNU General Public License, version 1"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
@@ -59,7 +64,7 @@ TEMPLATES = (
     ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    *((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}") for terms in _CREATIVE_COMMONS for version in _VERSIONS),
+    *((f"CC-{terms}-{version}", f"{begin} under CC {terms} {version}") for terms in _CREATIVE_COMMONS for version in _VERSIONS for begin in ("Licensed", "Released")),
     *(
         (f"CC-{terms}-{version}", f"under {article} Creative Commons {name} {version}")
         for terms, names in _CREATIVE_COMMONS.items() for name in names for version in _VERSIONS for article in ("a", "the")
@@ -119,8 +124,13 @@ class NoticeFinder:
     def __init__(self, templates, containment: float = CONTAINMENT):
         self.containment = containment
         self.names = [name for name, _ in templates]
-        hashed = [np.unique(words.shingles(words.words(np.frombuffer(text.encode(), np.uint8), words.PUNCTUATION))) for _, text in templates]
-        self.shingles = hashed
+        # Each wording's shingles in the order of their hashes, and where each of them first stands in the wording.
+        self.shingles, self.orders = [], []
+        for _, text in templates:
+            distinct, first = np.unique(words.shingles(words.words(np.frombuffer(text.encode(), np.uint8), words.PUNCTUATION)), return_index=True)
+            self.shingles.append(distinct)
+            self.orders.append(first)
+        hashed = self.shingles
         self.classes, group = [], []
         for i in sorted((i for i, h in enumerate(hashed) if len(h)), key=lambda i: len(hashed[i])):
             if group and len(hashed[i]) > len(group[0][1]) * CLASS_GROWTH:
@@ -130,13 +140,21 @@ class NoticeFinder:
         if group:
             self.classes.append(TemplateClass(group, containment))
 
-    def _passages(self, shingles: np.ndarray, start: int, end: int, template: int):
-        """(containment, first, end) of the template's passage in a window, if it is there."""
-        wanted = self.shingles[template]
+    def _passages(self, shingles: np.ndarray, rows: np.ndarray, start: int, end: int, template: int):
+        """(containment, first, end) of each of the template's passages in a window.
+
+        A passage lies in one text.  Where the wording starts again, so does the passage.
+        """
+        wanted, order = self.shingles[template], self.orders[template]
         at = start + np.flatnonzero(np.isin(shingles[start:end], wanted))
-        share = len(np.unique(shingles[at])) / len(wanted)
-        if share >= self.containment:
-            yield share, int(at[0]), int(at[-1]) + words.SHINGLE_WORDS
+        if not len(at):
+            return
+        place = order[np.searchsorted(wanted, shingles[at])]
+        again = (np.diff(rows[at]) != 0) | (np.diff(place) < -(len(wanted) // 2)) | (np.diff(place) <= 0) & (np.diff(at) >= len(wanted))
+        for passage in np.split(at, np.flatnonzero(again) + 1):
+            share = len(np.unique(shingles[passage])) / len(wanted)
+            if share >= self.containment:
+                yield share, int(passage[0]), int(passage[-1]) + words.SHINGLE_WORDS
 
     def find(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text (licence, containment, first word, words) of each notice, in order; of notices that overlap, the one most fully contained."""
@@ -146,7 +164,7 @@ class NoticeFinder:
             shingles = words.shingles(hashes)
             for kind in self.classes:
                 for start, end, template in kind.near(shingles):
-                    for share, first, last in self._passages(shingles, start, end, template):
+                    for share, first, last in self._passages(shingles, rows, start, end, template):
                         if rows[first] == rows[min(last, len(rows)) - 1]:
                             candidates.setdefault(int(rows[first]), set()).add((share, last - first, int(places[first]), template))
         found: list[list[tuple]] = [[] for _ in range(len(texts))]

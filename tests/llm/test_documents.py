@@ -198,6 +198,24 @@ def test_each_notice_gives_its_own_license(spark):
     assert found == list(enumerate(notices.values()))
 
 
+def test_notices_do_not_depend_on_neighbouring_texts(spark):
+    mit, bsd = (next(text for name, text in licenses.TEMPLATES if name == kind and len(text) > 99) for kind in ("MIT", "BSD"))
+    texts = {i: (mit, bsd)[i % 2] for i in range(200)} | {500: f"{mit} {mit}. {bsd} {mit}"}
+    docs = table(spark, texts)
+    found = {n: sorted((r.doc_id, r.license, r.first_word) for r in licenses.license_notices(docs.repartition(n)).collect()) for n in (1, 7)}
+    assert found[1] == found[7] and [r[:2] for r in found[1][:200]] == [(i, ("MIT", "BSD")[i % 2]) for i in range(200)]
+    assert [r[1] for r in sorted(found[1][200:], key=lambda r: r[2])] == ["MIT", "MIT", "BSD", "MIT"]
+
+
+def test_common_short_wordings(spark):
+    notices = {
+        "licensed under the terms of the MIT license": "MIT", "distributed under the MIT License": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
+        "GNU General Public License v3.0": "GPL-3.0", "released under the BSD 3-Clause License": "BSD-3-Clause", "released under CC BY-SA 4.0": "CC-BY-SA-4.0",
+    }
+    docs = table(spark, {i: " ".join([*prose(i, 30), notice, *prose(i + 500, 30)]) for i, notice in enumerate(notices)})
+    assert sorted((r.doc_id, r.license) for r in licenses.license_notices(docs).collect()) == list(enumerate(notices.values()))
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcdefgh", "bb": "hijklmno", "cc": "абвгдежз"}
     rows = []
