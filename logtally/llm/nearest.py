@@ -3,8 +3,8 @@
 Equal vectors are indexed once with their smallest ids, as no result can hold
 others.  The distinct vectors are dealt out to shards of bounded size by hash; each
 shard is one row of the index table, with its vectors and the graph's levels as
-flat arrays.  Queries go to every shard in blocks of bounded size, and the nearest
-of all shards are merged.
+flat arrays.  Queries are cut into blocks of bounded size, every block meets every
+shard in a task of its own, and the nearest of all shards are merged.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from logtally.llm.work import saved
 from logtally.session import python_workers_import_logtally
 
 SHARD_VECTORS = 8_000
-QUERY_BLOCK = 16_000  # queries sent to the executors at a time
+QUERY_BLOCK = 16_000  # queries that meet a shard at a time
 BREADTH = 160  # candidates that a search keeps; more find more and take longer
 
 _INDEX = "shard long, ids array<long>, ends array<long>, vectors binary, levels array<binary>"
@@ -91,14 +91,22 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, breadth: int = BR
     """(query_id, rank, id, score): the ``k`` nearest found of each query (id, vector), without the query's own id."""
     python_workers_import_logtally(index.sparkSession)
     schema = "query_id long, id long, score double"
-    first = index.select(F.length("vectors") / 8 / F.size("ends")).first()
-    found = index.sparkSession.createDataFrame([], schema)
-    blocks = -(-queries.count() // block) if first else 0
-    for i in range(blocks):
-        rows = queries.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).toPandas()
-        if len(rows):
-            ids, vectors = rows.id.values, _stack([v[: int(first[0])] for v in rows.vector], int(first[0]))
-            found = found.union(index.mapInPandas(lambda shards, ids=ids, vectors=vectors: _search(shards, ids, vectors, k, breadth), schema))
+    schema = "query_id long, id long, score double"
+    width, last = index.agg(F.max(F.length("vectors") / 8 / F.size("ends")).cast("int"), F.max("shard")).first()
+    if width is None:
+        return index.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")
+    blocks = max(1, -(-queries.count() // block))
+
+    def search(shards: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if not len(shards) or not len(wanted):
+            return pd.DataFrame({"query_id": [], "id": [], "score": []})
+        return pd.concat(_search(iter([shards]), wanted.id.values, _stack([v[:width] for v in wanted.vector], width), k, breadth))
+
+    meeting = ["shard", "block"]
+    asked = queries.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(blocks)), "shard": F.explode(F.sequence(F.lit(0), F.lit(last)))})
+    searched = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    by = lambda rows: rows.withColumns({c: F.col(c).cast("long") for c in meeting}).groupBy(*meeting)
+    found = by(searched).cogroup(by(asked)).applyInPandas(search, schema)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

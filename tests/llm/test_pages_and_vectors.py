@@ -73,6 +73,20 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_many_shards_and_blocks_of_queries_against_brute_force(spark):
+    vectors = np.random.default_rng(5).normal(size=(1200, 8))
+    table = nearest.usable_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    index = nearest.build_index(table, 10, shard_vectors=200)
+    assert index.count() >= 5
+    found = nearest.search_index(index, table.filter("id % 4 = 0"), 10, block=60).toPandas()
+    assert found.query_id.nunique() == 300 and found.groupby("query_id").size().eq(10).all()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        hits += len(set(group.id) & {int(i) for i in [i for i in np.argsort(-scores) if i != query][:10]})
+    assert hits / len(found) >= 0.9
+
+
 def test_small_tables_of_separate_clusters_are_searched_whole(spark):
     rng = np.random.default_rng(1)
     vectors = np.repeat(np.eye(4), 25, axis=0) + rng.normal(scale=0.01, size=(100, 4))
