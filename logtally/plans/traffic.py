@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally import tables
-from logtally.operators import quality, records, requests, sections, summaries, trends, visits
+from logtally.operators import paths, quality, records, requests, sections, summaries, trends, visits
 from logtally.plans.warehouse import DEFAULT_TOP_N, clean_access_records, daily_host_counts, daily_url_counts
 from logtally.session import new_work_dir
 from logtally.sinks.tables import read_day_partitioned, write_day_partitioned
@@ -64,6 +64,12 @@ def host_peak_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.host_peaks(once.distinct())
 
 
+def frequent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequences of pages that at least one visit in a thousand follows."""
+    once = requests.typed_requests(requests.once_per_position(_delivered(spark, tables_dir)), keep=requests.POSITION)
+    return paths.frequent_paths(paths.page_steps(once.select(*requests.POSITION, "hostname", "requested_at", "url")))
+
+
 def failing_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every URL that was answered with an error, with its errors and the hosts affected."""
     return requests.failing_urls(_requests(spark, tables_dir))

@@ -47,6 +47,30 @@ SELECT hostname, min(requested_at) AS started_at, max(requested_at) AS ended_at,
 FROM numbered GROUP BY hostname, visit
 """
 
+# Every stretch of every visit is listed, so this suits small logs only.
+FREQUENT_PATHS = f"""
+WITH timed AS (
+  SELECT *, lag(requested_at) OVER (PARTITION BY hostname ORDER BY requested_at) AS previous_at
+  FROM ({REQUEST_TABLE}) AS requests WHERE requested_at IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE previous_at IS NULL OR requested_at > previous_at + INTERVAL 30 MINUTE)
+    OVER (PARTITION BY hostname ORDER BY requested_at) AS visit
+  FROM timed
+), visits AS (
+  SELECT hostname, visit, list(url ORDER BY requested_at, file_name, line_no) AS pages
+  FROM numbered WHERE NOT regexp_matches(lower(split_part(url, '?', 1)), '\\.(gif|jpg|jpeg|png|xbm)$')
+  GROUP BY hostname, visit HAVING count(*) > 1
+), begun AS (
+  SELECT hostname, visit, pages, unnest(range(1, len(pages))) AS first FROM visits
+), ended AS (
+  SELECT hostname, visit, pages, first, unnest(range(first + 1, len(pages) + 1)) AS last FROM begun
+), followed AS (
+  SELECT DISTINCT hostname, visit, array_to_string(pages[first:last], ' ') AS path FROM ended
+)
+SELECT path, count(*) AS visits FROM followed GROUP BY path
+HAVING count(*) >= 2 AND count(*) * 1000 >= (SELECT count(*) FROM visits)
+"""
+
 HOST_PEAK_RATES = f"""
 WITH within AS (
   SELECT hostname, requested_at,

@@ -9,12 +9,13 @@ from collections import Counter
 import pytest
 
 from log_tables import duckdb_rows, same_rows, spark_rows, tables_dir
-from logtally.operators import requests, sections, summaries, trends, visits
+from logtally.operators import paths, requests, sections, summaries, trends, visits
 from logtally.plans import traffic, traffic_sql, warehouse
 
 CASES = [
     (traffic.build_request_table, traffic_sql.REQUEST_TABLE),
     (traffic.host_visits, traffic_sql.HOST_VISITS),
+    (traffic.frequent_paths, traffic_sql.FREQUENT_PATHS),
     (traffic.host_peak_rates, traffic_sql.HOST_PEAK_RATES),
     (traffic.failing_urls, traffic_sql.FAILING_URLS),
     (traffic.rising_urls_per_day, traffic_sql.RISING_URLS_PER_DAY),
@@ -73,6 +74,20 @@ def test_thirty_idle_minutes_stay_one_visit_and_one_second_more_ends_it(spark):
     ]
 
 
+def test_paths_pass_over_images_keep_reloads_and_end_with_the_visit(spark):
+    walk = ["/a", "/logo.GIF?x=1", "/b", "/b", "/b", "/c"]
+    times = [f"10:{minute:02}:00" for minute in (0, 0, 0, 25, 50, 51)]
+    rows = log(spark, *[(host, at(clock), url, "200 1") for host in ("x", "y") for clock, url in zip(times, walk)], ("x", at("12:00:00"), "/d", "200 1"), ("y", at("12:00:00"), "/d", "200 1"))
+    found = paths.frequent_paths(paths.page_steps(requests.typed_requests(rows, keep=requests.POSITION)))
+    pages = ["/a", "/b", "/b", "/b", "/c"]
+    stretches = {" ".join(pages[i:j]) for i in range(5) for j in range(i + 2, 6)}
+    assert sorted(map(tuple, found.collect())) == sorted((path, 2) for path in stretches)
+
+
+def test_no_paths_without_requests(spark):
+    assert paths.frequent_paths(paths.page_steps(requests.typed_requests(log(spark, ("x", at("25:00:00"), "/", "200 1")), keep=requests.POSITION))).isEmpty()
+
+
 def test_a_busy_host_reaches_the_visits_as_slots(spark):
     start = dt.datetime(2025, 7, 5)
     steady = spark.range(200_000).selectExpr("'busy' AS hostname", f"timestamp'{start}' + make_interval(0, 0, 0, 0, 0, 0, id % 86400) AS requested_at")
