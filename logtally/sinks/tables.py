@@ -15,21 +15,26 @@ DAY_COLUMN = "accessDate"
 MAX_ROWS_PER_FILE = 5_000_000
 
 
-def write_day_partitioned(records: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``records``, partitioned by day.
+def write_by_day(records: DataFrame, path: str, day: str) -> None:
+    """Replace the whole table at ``path`` with ``records``, partitioned by the column ``day``.
 
     Rows are first brought together by day, so the number of files follows the
     size of the table; Spark splits a heavy day over many writers.
     """
     (
-        records.hint("rebalance", DAY_COLUMN)
+        records.hint("rebalance", day)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .partitionBy(DAY_COLUMN)
+        .partitionBy(day)
         .parquet(path)
     )
 
 
+def write_day_partitioned(records: DataFrame, path: str) -> None:
+    """Replace the whole table at ``path`` with ``records``, partitioned by written day."""
+    write_by_day(records, path, DAY_COLUMN)
+
+
 def replace_days(rows: DataFrame, path: str) -> None:
     """Rewrite only the day partitions present in ``rows``; other days keep their files.
 

@@ -3,9 +3,9 @@
 Spark's streaming aggregation keeps the count of every (keys, written day), so a
 late line raises its own day's count and none is dropped for being late.  Each
 micro-batch appends only the counts it changed, as absolute numbers, to the
-*counts table*, in a folder of its own.  Counts only ever rise, so the current
-count of a key is its largest, and a batch that Spark replays after a failure
-rewrites its folder with the same rows.
+*counts table* (see ``logtally.sinks.changes``).  Counts only ever rise, so the
+current count of a key is its largest, and a batch that Spark replays after a
+failure rewrites its folder with the same rows.
 
 The *report table* holds each day's top rows.  A day's new ranking can only hold
 rows of its old one and rows that the batch changed, so no other count is read,
@@ -17,13 +17,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.operators import counts, ranking, records
 from logtally.sinks import tables as table_sinks
+from logtally.sinks.changes import ChangeTable, read_or_empty
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -53,40 +53,28 @@ class DailyCountsTable:
     """
 
     def __init__(self, counts_path: str, keys: Sequence[str] = counts.PAIR_KEYS, report_path: str | None = None, n: int = 5):
-        self.counts_path = counts_path.rstrip("/")
         self.keys = tuple(keys)
         self.report_path = report_path
         self.n = ranking.check_top_n(n)
         self.schema = ", ".join([*(f"{k} string" for k in self.keys), "count bigint", "accessDate date"])
-
-    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
-        """The table at ``path``; without rows if it does not exist yet."""
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], schema)
+        self.counts = ChangeTable(counts_path, self.schema, "accessDate", self._latest)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys, "accessDate").agg(F.max("count").alias("count"))
 
-    def read_counts(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current counts (keys, accessDate, count), or those before a batch."""
-        rows = self._read(spark, self.counts_path, f"{self.schema}, batch_id bigint")
-        return self._latest(rows if before is None else rows.where(F.col("batch_id") < before))
+    def read_counts(self, spark: SparkSession, days: list | None = None) -> DataFrame:
+        """The current counts (keys, accessDate, count), of some days or all."""
+        return self.counts.read(spark, day_filter(days) if days else None)
 
     def read_report(self, spark: SparkSession) -> DataFrame:
         """The published ranking (keys, accessDate, count)."""
-        return self._read(spark, self.report_path, self.schema).select(*self.keys, "accessDate", "count")
+        return read_or_empty(spark, self.report_path, self.schema).select(*self.keys, "accessDate", "count")
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Append the new absolute counts of a batch (keys, accessDate, count) and re-rank their days."""
-        spark = changed.sparkSession
-        folder = f"{self.counts_path}/batch_id={int(batch_id)}"
-        changed.select(*self.keys, "count", "accessDate").write.mode("overwrite").parquet(folder)
+        stored = self.counts.write(changed.select(*self.keys, "count", "accessDate"), batch_id)
         if self.report_path:
-            self._rank(spark, spark.read.schema(self.schema).parquet(folder))
+            self._rank(changed.sparkSession, stored)
 
     def _rank(self, spark: SparkSession, changed: DataFrame) -> None:
         days = days_of(changed)
@@ -97,7 +85,7 @@ class DailyCountsTable:
         # New days, and days whose replacement was interrupted, are ranked from all their counts.
         unranked = list(set(days) - set(days_of(published)))
         if unranked:
-            candidates = candidates.unionByName(self.read_counts(spark).where(day_filter(unranked)))
+            candidates = candidates.unionByName(self.read_counts(spark, unranked))
         top = ranking.top_n_per_day(self._latest(candidates), self.n, self.keys)
         table_sinks.replace_days(top.checkpoint(), self.report_path)
 

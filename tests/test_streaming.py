@@ -62,7 +62,7 @@ def test_counts_and_report_survive_a_restart(spark, scratch):
     d1 = dt.date(2025, 7, 1)
     assert ("b", "/y", d1, 4) in got
     # The last batch changed one count, and wrote no other.
-    last = spark.read.parquet(os.path.join(scratch, "counts", "batch_id=2")).collect()
+    last = spark.read.parquet(os.path.join(scratch, "counts", "span=0", "batch_id=2")).collect()
     assert [(r.hostname, r.url, r["count"], r.accessDate) for r in last] == [("b", "/y", 4, d1)]
     report = table_sinks.read_day_partitioned(spark, os.path.join(scratch, "report"), schema).collect()
     assert sorted((r.accessDate is None, str(r.accessDate), r.hostname, r["count"]) for r in report) == sorted(
