@@ -24,7 +24,9 @@ from logtally.sinks import console
 from logtally.sinks.csv_report import WRITE_OPTIONS
 
 RUN_REPORT_COLUMNS = ("run_id", "ranking", "hostname", "url", "accessDate", "count")
-# Rows of popular reports are dealt out to so many parts before the runs that ask for them are joined.
+# So many valid runs are sent whole to every task, where they meet the ranked rows.
+BROADCAST_RUNS = 50_000
+# With more of them, rows of popular reports are dealt out to so many parts before the runs are joined.
 SALTS = 32
 
 
@@ -50,6 +52,16 @@ def ranked_rows(daily: DataFrame, ranking_name: str, largest: int) -> DataFrame:
     return ranked.select(F.lit(ranking_name).alias("ranking"), host.alias("hostname"), url.alias("url"), "accessDate", "count", "rank")
 
 
+def rows_of_runs(ranked: DataFrame, valid: DataFrame, few: bool) -> DataFrame:
+    """The ranked rows that each run's N reaches; ``few`` runs are broadcast, and no ranked row is moved."""
+    reached = F.col("rank") <= F.col("top_n")
+    if few:
+        return ranked.join(F.broadcast(valid), "ranking").where(reached)
+    salted = valid.withColumn("part", F.pmod(F.xxhash64("run_id"), F.lit(SALTS)))
+    dealt = ranked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(salted, ["ranking", "part"]).where(reached)
+
+
 def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(report rows of every valid run, decisions of every run).
 
@@ -59,7 +71,8 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     """
     decisions = run_decisions(runs).checkpoint()
     valid = decisions.where("valid").select("run_id", "top_n", F.col("ranking_used").alias("ranking"), "sink")
-    wanted = {r.ranking: r.largest for r in valid.groupBy("ranking").agg(F.max("top_n").alias("largest")).collect()}
+    asked = valid.groupBy("ranking").agg(F.max("top_n").alias("largest"), F.count(F.lit(1)).alias("runs")).collect()
+    wanted = {r.ranking: r.largest for r in asked}
     pair_counts = counts.daily_counts(records.clean_records(lines), counts.PAIR_KEYS)
     if len(wanted) > 1:
         # Several rankings read the same pair counts: keep them once in the
@@ -72,10 +85,7 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     ranked = parts[0]
     for part in parts[1:]:
         ranked = ranked.unionByName(part)
-    # A run holds the rows whose rank its N reaches.  Runs are matched by ranking and part; the rows repeat per part.
-    salted = valid.withColumn("part", F.pmod(F.xxhash64("run_id"), F.lit(SALTS)))
-    dealt = ranked.checkpoint().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    rows = dealt.join(salted, ["ranking", "part"]).where(F.col("rank") <= F.col("top_n"))
+    rows = rows_of_runs(ranked.checkpoint(), valid, sum(r.runs for r in asked) <= BROADCAST_RUNS)
     return rows.select(*RUN_REPORT_COLUMNS, "rank", "sink"), decisions
 
 

@@ -51,11 +51,11 @@ def test_serve_runs(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "reports"))
 
 
-def test_serving_without_dealing_rows_out_gives_the_same_rows(spark, scratch, monkeypatch):
+def test_many_runs_get_the_same_rows_as_few(spark, scratch, monkeypatch):
     folder = tables_dir("sf0.001")
     job_runs = tables.job_runs(spark, folder)
     lines = tables.access_log(spark, folder).select("line")
-    one_pass = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
-    monkeypatch.setattr(runs, "SALTS", 1)
-    several = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
-    assert several == one_pass
+    few = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
+    monkeypatch.setattr(runs, "BROADCAST_RUNS", 0)
+    many = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
+    assert many == few
