@@ -20,16 +20,35 @@ RULES = (
     ("example.com/de/", "block"),
     ("org/fr/", "allow"),
 )
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 GRAM_LENGTHS = (3, 4)
 REGULARIZATION = 1e-4
 
-# Made-up site names of the kinds that a text corpus is better without: advertising, tracking, pills, gambling, loans, link farms.
-BLOCKED_SITES = "ads-track ads-server ad-tracker track-clicks cheap-pills pills-online cheap-meds casino-bonus online-casino payday-loans spam-farm link-farm spam-links"
-# Made-up names of ordinary sites.
-ALLOWED_SITES = "news garden recipes maths travel library museum weather history physics theatre school cinema birds cities rivers thermal stations nations others things thunder letters health clinic bank games market world-atlas old-maps"
-# Every site is labelled under each of these addresses, so that nothing but its name tells the two kinds apart.
-ADDRESSES = "https://{}.example.com/en/1204 http://www.{}.example.org/de/88.html https://blog.{}.example.com/es/5023/ http://m.{}.example.org/fr/36?page=2"
+# What sites that a text corpus is better without are named after: gambling, pills, loans, adult content, advertising, link farms.
+BLOCKED_TOPICS = """
+    casino poker slots roulette blackjack jackpot betting bets bookmaker bingo lottery gambling pills viagra cialis steroids meds painkillers
+    payday loans fastcash debtfix porn xxx sex adult escorts nudes hookup camgirls ads adserver adclick popups tracker clickbait banners
+    spam backlinks linkfarm seolinks freebies giveaway replica crackz warez keygen torrents
+"""
+# What ordinary sites are named after; some share their letters with the topics above.
+ALLOWED_TOPICS = """
+    news garden recipes maths travel library museum weather history physics theatre school cinema birds cities rivers thermal stations nations
+    others things thunder letters health clinic bank games market atlas maps essex sussex address alphabet tibet tablets spanish adults-education
+    between beta better roads loadstone broadside badger explorer sextant lottie slovenia track railway tracks links golf farm farmers clicker
+    banner-museum medical medieval pillows pillars posters poetry portland portraits reports sports airport support export cashmere castle casing
+    camera campus camping lantern flowers forest harbour island journal kitchen language lecture mountain music novel observatory ocean opera
+    orchard painting planet pottery radio research science sculpture seeds soccer software stories student teacher tennis theory thesis tourism
+    university valley village violin volcano walking water wildlife window winter wood workshop writing yoga zoo architecture astronomy bakery
+    bicycle biology books botany bridge butterfly chemistry chess choir church climate coffee college council cooking cricket culture dance
+    dictionary diving drama economy education energy engineer environment family fashion festival fishing
+"""
+# Words that stand before or after a topic in names of both kinds, and so say nothing; {} is the topic.
+NAMES = "{} {}s my{} the-{} best-{} {}-online {}24 {}hub {}-club top{} {}-world e{} {}-shop {}zone royal-{} {}-now"
+# Where a name can stand.  Both kinds get the same addresses, so these say nothing either.
+ADDRESSES = """
+    https://{}.example.com/en/1204 http://www.{}.example.org/de/88.html https://blog.{}.example.net/es/5023/ http://m.{}.example.org/fr/36?page=2
+    https://www.{}.com/ http://{}.net/index.html https://pages.example.org/{}/17.html
+"""
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -51,8 +70,12 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 def _grams(text: Column, kind: str) -> list[Column]:
     """All n-grams of a text between a start and an end mark, marked as of one kind."""
     marked = F.concat(F.lit("^"), text, F.lit("$"))
-    places = lambda n: F.when(F.length(marked) >= n, F.sequence(F.lit(1), F.length(marked) - (n - 1))).otherwise(F.array().cast("array<int>"))
-    return [F.transform(places(n), lambda i, n=n: F.concat(F.lit(kind), F.substring(marked, i, F.lit(n)))) for n in GRAM_LENGTHS]
+
+    def of_length(n: int) -> Column:
+        starts = F.when(F.length(marked) >= n, F.sequence(F.lit(1), F.length(marked) - (n - 1))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda start: F.concat(F.lit(kind), F.substring(marked, start, F.lit(n))))
+
+    return [of_length(n) for n in GRAM_LENGTHS]
 
 
 def with_features(urls: DataFrame) -> DataFrame:
@@ -62,10 +85,13 @@ def with_features(urls: DataFrame) -> DataFrame:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled table that comes with the library: (url, blocked)."""
-    kinds = ((BLOCKED_SITES, "1D"), (ALLOWED_SITES, "0D"))
-    rows = [f"('{address.format(site)}', {blocked})" for sites, blocked in kinds for site in sites.split() for address in ADDRESSES.split()]
-    return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS t(url, blocked)")
+    """The labelled table that comes with the library, (url, blocked): every topic at every address, under a fourth of the forms of names each; some 6,000 URLs."""
+    words = lambda text: F.array(*[F.lit(word) for word in text.split()])
+    topics = F.array(F.struct(F.lit(1.0).alias("blocked"), words(BLOCKED_TOPICS).alias("topics")), F.struct(F.lit(0.0).alias("blocked"), words(ALLOWED_TOPICS).alias("topics")))
+    listed = spark.range(1).select(F.inline(topics)).select("blocked", F.posexplode("topics").alias("nth", "topic"))
+    placed = listed.select("*", F.posexplode(words(ADDRESSES)).alias("place", "address"))
+    named = placed.select("*", F.posexplode(words(NAMES)).alias("form", "name")).where((F.col("nth") + F.col("place") + F.col("form")) % 4 == 0)
+    return named.select(F.replace("address", F.lit("{}"), F.replace("name", F.lit("{}"), F.col("topic"))).alias("url"), "blocked")
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, url_col: str = "url", rules=RULES) -> DataFrame:
@@ -83,10 +109,13 @@ def judge_urls(pages: DataFrame, labelled: DataFrame | None = None, url_col: str
     learn = with_features(learn.select(host.alias("_host"), path.alias("_path"), "blocked")).coalesce(1)
     host, path = url_parts(F.col(url_col))
     parts = pages.withColumns({"_host": host, "_path": path})
-    if learn.isEmpty():
+    counts = learn.agg(F.count_if(F.col("blocked") == 1).alias("bad"), F.count_if(F.col("blocked") == 0).alias("good")).first()
+    # Both kinds weigh the same, however many URLs of each are labelled.
+    learn = learn.withColumn("_weight", F.when(F.col("blocked") == 1, 1 / max(counts.bad, 1)).otherwise(1 / max(counts.good, 1)) * (counts.bad + counts.good) / 2)
+    if not counts.bad + counts.good:
         scored = parts.withColumn("_score", F.lit(0.0))
     else:
-        model = LogisticRegression(featuresCol="_features", labelCol="blocked", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_class", regParam=REGULARIZATION, maxIter=100).fit(learn)
+        model = LogisticRegression(featuresCol="_features", labelCol="blocked", probabilityCol="_chance", rawPredictionCol="_raw", predictionCol="_class", regParam=REGULARIZATION, maxIter=100, standardization=False, weightCol="_weight").fit(learn)
         scored = model.transform(with_features(parts)).withColumn("_score", vector_to_array("_chance")[1])
     verdicts = F.create_map(*[F.lit(x) for rule in rules for x in rule])
     rule = matching_rule(F.col("_host"), F.col("_path"), rules)

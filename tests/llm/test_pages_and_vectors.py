@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from logtally.llm import nearest, url_filter, warc
 
@@ -51,6 +52,23 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages, url_filter.labelled_urls(spark).limit(0)).filter("block_score > 0").count() == 0
 
 
+def test_grams_of_a_host(spark):
+    grams = spark.range(1).select(F.concat(*url_filter._grams(F.lit("abc"), "h")).alias("g"), F.concat(*url_filter._grams(F.lit(""), "p")).alias("none")).first()
+    assert sorted(grams.g) == ["h^ab", "h^abc", "habc", "habc$", "hbc$"] and grams.none == []
+
+
+def test_sites_that_were_not_learned_are_judged_by_their_names(spark):
+    # Made-up sites; none is in the labelled table.
+    bad = "pokerking lucky-casino cheaploans quick-loans-4u buy-viagra bestbetting777 sexcams free-porn-tube mega-jackpot pills-express adserver7 spam-links bingo-palace slots-heaven payday-cash"
+    good = "springfield-school rosegarden dailyweather thornhill northern-lights mapleleaf essexchurch adelaide-theatre bettertogether pillowcase railtracks greenvalley mathsforkids oldbooks tionther ththing ronther-blog castlehill"
+    rows = [(f"https://{host}.example.{zone}/en/{i}", kind) for kind, names in (("block", bad), ("allow", good)) for i, host in enumerate(names.split()) for zone in ("com", "org")]
+    known = {r.host for r in url_filter.labelled_urls(spark).select(url_filter.url_parts(F.col("url"))[0].alias("host")).collect()}
+    assert not [url for url, _ in rows if url.split("/")[2] in known]
+    judged = url_filter.judge_urls(spark.createDataFrame(rows, "url string, kind string")).collect()
+    wrong = [(r.host, round(r.block_score, 2)) for r in judged if r.verdict != r.kind]
+    assert len(wrong) <= len(judged) / 10, wrong
+
+
 def test_nearest_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32) * rng.uniform(0.5, 2, (1500, 1)).astype(np.float32)
