@@ -1,6 +1,6 @@
 """Replacing personal data by surrogates of the same kind, form and, for names, gender and script.
 
-E-mail addresses, phone, card and social security numbers, IPv4 addresses and
+E-mail addresses, phone, card, account (IBAN) and social security numbers, IPv4 addresses and
 names of persons, after a title or from a common given name on, are found by their
 form.  A surrogate is computed from a secret key and the entity alone, so an entity
 has the same one in every document and run.
@@ -57,6 +57,12 @@ NUMBER = re.compile(
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     rf"|(?P<phone>(?<![\w+])(?:{_PHONE})(?![\w-]))"
 )
+# Length of an account number (IBAN) by country.
+_IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18, "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22,
+    "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "RS": 22, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "TR": 26, "UA": 29,
+}
+_IBAN_START = re.compile(r"(?<!\w)([A-Z]{2})\d\d(?= ?[A-Z0-9]{4})")
 _NUMBER_RUN = re.compile(r"[+(\d][\d ().-]{5,}\d")
 
 def _is_given(name: str) -> bool:
@@ -79,6 +85,20 @@ def _persons(text: str):
             yield "surname", *surname.span(1)
 
 
+def _iban_rest(account: str) -> int:
+    """The remainder that is 1 for valid account numbers."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _accounts(text: str):
+    """(kind, start, end) of account numbers with right check digits, in groups or without spaces."""
+    for start in _IBAN_START.finditer(text):
+        length = _IBAN_LENGTHS.get(start[1])
+        if length and (rest := re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?!\w)", re.ASCII).match(text, start.end())):
+            if _iban_rest(text[start.start() : rest.end()].replace(" ", "")) == 1:
+                yield "iban", start.start(), rest.end()
+
+
 def _matches(text: str):
     """(kind, start, end) of every entity, looked for only where its kind can begin: most text has no such place."""
     at = text.find("@")
@@ -97,6 +117,7 @@ def _matches(text: str):
             if match := NUMBER.match(text, at):
                 yield match.lastgroup, *match.span()
             at = match.end() if match else at + 1
+    yield from _accounts(text)
     yield from _persons(text)
 
 
@@ -112,6 +133,8 @@ class Entity:
         """What all ways of writing the entity have in common."""
         if self.kind == "phone":
             return re.sub(r"\D", "", self.written[_DIALLED_FIRST.match(self.written).end() :])
+        if self.kind == "iban":
+            return self.written.replace(" ", "")
         return re.sub(r"\D", "", self.written) if self.kind in ("card", "ssn") else self.written.lower()
 
 
@@ -167,6 +190,9 @@ class Surrogates:
         if kind == "ip":
             number = self._number(*parts)
             return ".".join(str(number // 200**i % 200 + (11 if i == 0 else 1)) for i in range(4))
+        if kind == "iban":  # country and letters' places stay, and the check digits are right
+            body = self._letters(value[4:], *parts).upper() if not value[4:].isdigit() else self._digits(value[4:], *parts)
+            return f"{value[:2]}{98 - _iban_rest(value[:2] + '00' + body):02}{body}"
         if kind == "card":  # the issuer's digit stays, and the check digit is right if it was
             body = value[0] + self._digits(value[1:-1], *parts)
             return body + str((-_luhn(body + "0") + _luhn(value)) % 10)
@@ -190,6 +216,9 @@ class Surrogates:
             start = _DIALLED_FIRST.match(entity.written).end() if entity.kind == "phone" else 0
             digits = iter(new)
             return entity.written[:start] + re.sub(r"\d", lambda _: next(digits), entity.written[start:])
+        if entity.kind == "iban":
+            characters = iter(new)
+            return "".join(" " if old == " " else next(characters) for old in entity.written)
         if entity.kind == "surname":
             return new.capitalize()
         return new.upper() if entity.written.isupper() else new
@@ -248,9 +277,11 @@ def replace_personal_data(docs: DataFrame, key: bytes, id_col: str = "doc_id", t
             rows.append({"text": "".join([*parts, text[at:]]) if found else text, "replaced": len(found)})
         return pa.array(rows, pa.struct([("text", pa.string()), ("replaced", pa.int32())]))
 
-    found = saved(docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(entities(F.col(text_col)))).alias("e")).select("_id", "e.*"), "entities")
+    own = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
+    id_, retries_, new_ = f"{own}id", f"{own}retries", f"{own}new"
+    found = saved(docs.select(F.col(id_col).alias(id_), F.explode(F.array_distinct(entities(F.col(text_col)))).alias("e")).select(id_, "e.*"), "entities")
     again = _attempts(found.select("kind", "value").distinct(), surrogates)
-    retries = saved(found.join(again, ["kind", "value"]).groupBy("_id").agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("_retries")), "retries")
-    new = docs.drop("replaced").join(retries, F.col(id_col).eqNullSafe(F.col("_id")), "left").withColumn("_new", replace(F.col(text_col), F.col("_retries")))
-    columns = [F.col("_new.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "replaced"]
-    return new.select(*columns, F.col("_new.replaced").alias("replaced"))
+    retries = saved(found.join(again, ["kind", "value"]).groupBy(id_).agg(F.collect_set(F.struct("kind", "value", "attempt")).alias(retries_)), "retries")
+    new = docs.drop("replaced").join(retries, F.col(id_col).eqNullSafe(F.col(id_)), "left").withColumn(new_, replace(F.col(text_col), F.col(retries_)))
+    columns = [F.col(f"{new_}.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "replaced"]
+    return new.select(*columns, F.col(f"{new_}.replaced").alias("replaced"))

@@ -305,6 +305,23 @@ def test_phone_numbers_in_all_ways_of_writing(number, same):
     assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number) and new != number and new[:2] == number[:2]
 
 
+def test_account_numbers():
+    # Commonly printed sample numbers, of no real account.
+    for number in ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606"):
+        (found,) = surrogates.find_entities(f"Pay to {number} NOW or never.")
+        new = surrogates.Surrogates(b"secret").written(found)
+        assert (found.kind, found.written) == ("iban", number) and new != number and new[:2] == number[:2]
+        assert [c == " " for c in new] == [c == " " for c in number] and surrogates._iban_rest(new.replace(" ", "")) == 1
+        assert [c.isdigit() for c in new] == [c.isdigit() for c in number]
+    assert not [e for e in surrogates.find_entities("DE88 3704 0044 0532 0130 00") if e.kind == "iban"]
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "mail a.b@mail.example.com", 7, 8, 9)], "doc_id long, text string, _id long, _new long, _retries long")
+    row = surrogates.replace_personal_data(docs, b"secret").first()
+    assert (row._id, row._new, row._retries, row.replaced) == (7, 8, 9, 1)
+
+
 def test_other_numbers_are_no_phone_numbers():
     assert surrogates.find_entities("2024-01-15 12:30, 01.02.2024 12.30, 1 + 12345, 10 20 30 40 50, 0.12345678, 12345678901") == []
 
