@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -38,6 +41,25 @@ def test_pages_that_share_an_id_keep_their_payloads(spark, scratch):
     assert sorted(rows, key=str) == sorted(want, key=str)
 
 
+def test_a_record_is_read_alone_by_its_offset(spark, scratch):
+    rng = np.random.default_rng(3)
+    texts = {i: bytes(rng.integers(97, 123, 3_000, dtype=np.uint8)).decode() for i in range(40)} | {40: "x" * 17_000_000}
+    pages = spark.createDataFrame(list(texts.items()), "page_id long, html string").withColumn("url", F.lit("u")).coalesce(1)
+    warc.write_archives(pages, f"{scratch}/members", file_bytes=20_000)
+    files = sorted(Path(scratch, "members").glob("part-*"))
+    assert len(files) > 3 and all(f.name.endswith(".warc.gz") and f.stat().st_size < 45_000 for f in files)
+    assert b"".join(gzip.decompress(f.read_bytes()) for f in files).count(b"WARC/1.1\r\n") == len(texts)
+    for row in warc.read_archives(spark, f"{scratch}/members").collect():
+        member = zlib.decompressobj(wbits=31)
+        record = member.decompress(Path(scratch, "members", row.archive).read_bytes()[row.offset :])
+        assert member.eof and record.startswith(b"WARC/1.1\r\n") and record.endswith(f"\r\n\r\n{texts[row.page_id]}\r\n\r\n".encode())
+
+
+def test_no_pages_give_no_records(spark, scratch):
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert warc.read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_url_verdicts(spark):
     urls = {
         1: "https://WWW.Shop.Example.NET/en/1?x", 2: "http://example.net/de/1", 3: "http://example.net", 4: "http://example.com/de/#a",
