@@ -8,7 +8,8 @@ The number of bands follows from the least similarity that a window with a notic
 has to its template, so that such a window is retrieved with a probability of at
 least 0.9999.  A retrieved notice
 counts if the text there contains at least 80 per cent of the template's 5-word
-shingles.  Case and punctuation do not matter.
+shingles.  A wording of fewer than five words is one shingle of its own length.
+Case and punctuation do not matter.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ["Attribution-NonCommercial-NoDerivs", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-No Derivative Works"],
 }
 _VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# SPDX names that files state in a line "SPDX-License-Identifier: ...", besides those of Creative Commons licences.
+_TAGGED = (
+    "0BSD AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later "
+    "ISC LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT MIT-0 MPL-2.0 Unlicense Zlib"
+).split()
 # Common notices and the opening sentences of licence texts, each with the licence's SPDX name.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
@@ -69,6 +75,7 @@ TEMPLATES = (
         (f"CC-{terms}-{version}", f"under {article} Creative Commons {name} {version}")
         for terms, names in _CREATIVE_COMMONS.items() for name in names for version in _VERSIONS for article in ("a", "the")
     ),
+    *((name, f"SPDX-License-Identifier: {name}") for name in (*_TAGGED, *(f"CC-{terms}-{version}" for terms in _CREATIVE_COMMONS for version in _VERSIONS))),
 )
 CONTAINMENT = 0.8
 RECALL = 0.9999
@@ -79,9 +86,13 @@ FOUND = "array<struct<license: string, containment: double, first_word: bigint,
 
 
 class TemplateClass:
-    """Templates of like length, the windows that find them and the bands they are filed under."""
+    """Templates of like length, the windows that find them and the bands they are filed under.
 
-    def __init__(self, templates: list[tuple[int, np.ndarray]], containment: float):
+    Their shingles have ``shingle_words`` words each.
+    """
+
+    def __init__(self, templates: list[tuple[int, np.ndarray]], containment: float, shingle_words: int):
+        self.shingle_words = shingle_words
         sizes = [len(t) for _, t in templates]
         self.step = max(1, min(sizes) // 4)
         self.steps = ceil((max(sizes) + self.step - 1) / self.step)
@@ -125,22 +136,25 @@ class NoticeFinder:
         self.containment = containment
         self.names = [name for name, _ in templates]
         # Each wording's shingles in the order of their hashes, and where each of them first stands in the wording.
-        self.shingles, self.orders = [], []
-        for _, text in templates:
-            distinct, first = np.unique(words.shingles(words.words(np.frombuffer(text.encode(), np.uint8), words.PUNCTUATION)), return_index=True)
+        self.shingles, self.orders, by_words = [], [], {}
+        for i, (_, text) in enumerate(templates):
+            hashes = words.words(np.frombuffer(text.encode(), np.uint8), words.PUNCTUATION)
+            distinct, first = np.unique(words.shingles(hashes), return_index=True)
             self.shingles.append(distinct)
             self.orders.append(first)
-        hashed = self.shingles
-        self.classes, group = [], []
-        for i in sorted((i for i, h in enumerate(hashed) if len(h)), key=lambda i: len(hashed[i])):
-            if group and len(hashed[i]) > len(group[0][1]) * CLASS_GROWTH:
-                self.classes.append(TemplateClass(group, containment))
-                group = []
-            group.append((i, hashed[i]))
-        if group:
-            self.classes.append(TemplateClass(group, containment))
-
-    def _passages(self, shingles: np.ndarray, rows: np.ndarray, start: int, end: int, template: int):
+            if len(hashes):
+                by_words.setdefault(min(len(hashes), words.SHINGLE_WORDS), []).append((i, distinct))
+        self.classes = []
+        for size, alike in by_words.items():
+            group = []
+            for template in sorted(alike, key=lambda t: len(t[1])):
+                if group and len(template[1]) > len(group[0][1]) * CLASS_GROWTH:
+                    self.classes.append(TemplateClass(group, containment, size))
+                    group = []
+                group.append(template)
+            self.classes.append(TemplateClass(group, containment, size))
+
+    def _passages(self, shingles: np.ndarray, rows: np.ndarray, start: int, end: int, template: int, size: int):
         """(containment, first, end) of each of the template's passages in a window.
 
         A passage lies in one text.  Where the wording starts again, so does the passage.
@@ -154,18 +168,19 @@ class NoticeFinder:
         for passage in np.split(at, np.flatnonzero(again) + 1):
             share = len(np.unique(shingles[passage])) / len(wanted)
             if share >= self.containment:
-                yield share, int(passage[0]), int(passage[-1]) + words.SHINGLE_WORDS
+                yield share, int(passage[0]), int(passage[-1]) + size
 
     def find(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text (licence, containment, first word, words) of each notice, in order; of notices that overlap, the one most fully contained."""
         longest = 3 * max(map(len, self.shingles), default=0) + words.SHINGLE_WORDS
         candidates: dict[int, set] = {}
         for hashes, rows, places in words.in_blocks(texts, longest, words.PUNCTUATION):
-            shingles = words.shingles(hashes)
+            by_words = {size: words.shingles(hashes, size) for size in {kind.shingle_words for kind in self.classes} if size <= len(hashes)}
             for kind in self.classes:
+                shingles = by_words.get(kind.shingle_words, hashes[:0])
                 for start, end, template in kind.near(shingles):
-                    for share, first, last in self._passages(shingles, rows, start, end, template):
-                        if rows[first] == rows[min(last, len(rows)) - 1]:
+                    for share, first, last in self._passages(shingles, rows, start, end, template, kind.shingle_words):
+                        if rows[first] == rows[last - 1]:
                             candidates.setdefault(int(rows[first]), set()).add((share, last - first, int(places[first]), template))
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for row, notices in candidates.items():
@@ -181,7 +196,7 @@ def with_licenses(docs: DataFrame, templates=TEMPLATES, text_col: str = "text",
     """``docs`` with ``licenses``: every licence notice in the text and where it is, in words.
 
     ``templates`` are (licence, wording) pairs; wordings of fewer than five words
-    must appear as the whole text.  Null and empty texts hold none.  Documents
+    must appear unchanged.  Null and empty texts hold none.  Documents
     are read in place and never shuffled.
     """
     python_workers_import_logtally(docs.sparkSession)

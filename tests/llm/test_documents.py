@@ -211,9 +211,12 @@ def test_common_short_wordings(spark):
     notices = {
         "licensed under the terms of the MIT license": "MIT", "distributed under the MIT License": "MIT", "Licensed under the Apache License 2.0": "Apache-2.0",
         "GNU General Public License v3.0": "GPL-3.0", "released under the BSD 3-Clause License": "BSD-3-Clause", "released under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
     }
     docs = table(spark, {i: " ".join([*prose(i, 30), notice, *prose(i + 500, 30)]) for i, notice in enumerate(notices)})
     assert sorted((r.doc_id, r.license) for r in licenses.license_notices(docs).collect()) == list(enumerate(notices.values()))
+    alone = table(spark, {1: "SPDX-License-Identifier: MIT", 2: "// SPDX-License-Identifier:", 3: "MIT"})
+    assert [(r.doc_id, r.license, r.first_word, r.n_words) for r in licenses.license_notices(alone).collect()] == [(1, "MIT", 0, 4)]
 
 
 def test_languages_of_held_out_texts(spark):
