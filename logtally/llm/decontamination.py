@@ -31,9 +31,9 @@ BLOCK_ERRORS = 1
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 # Window sizes and the steps between windows are multiples of this many words.
 STEP = 3
-# Items whose fingerprints are sent to the executors in one pass over the documents.
+# Items whose fingerprints are sent to the executors in one pass over the documents: below 100 MB.
 ITEMS_A_PASS = 20_000
-CHARACTERS_A_PASS = 10_000_000
+CHARACTERS_A_PASS = 3_000_000
 # Longer items are fingerprinted in segments of equal length, none longer than this.
 SEGMENT_WORDS = 250
 
@@ -73,8 +73,8 @@ class _Item:
 
     def __init__(self, item_id: int, hashes: np.ndarray):
         self.id = item_id
-        self.values, self.counts = np.unique(words.shingles(hashes), return_counts=True)
-        self.size = int(self.counts.sum())
+        self.values, counts = np.unique(words.shingles(hashes), return_counts=True)
+        self.size, self.counts = int(counts.sum()), counts.astype(np.int32)
 
     def _places(self, shingles: np.ndarray) -> np.ndarray:
         """Which of the item's shingles each one is, -1 for none."""
@@ -127,14 +127,14 @@ class _Windows:
 
     def __init__(self, entries: list[tuple[int, int, int]]):
         prints, items, offsets = zip(*entries)
-        self.prints, self.items, self.offsets = np.array(prints, np.uint64), np.array(items), np.array(offsets)
+        self.prints, self.items, self.offsets = np.array(prints, np.uint64), np.array(items, np.int32), np.array(offsets, np.int32)
         flips = np.array([0, *(1 << b for b in range(BLOCK_BITS))], np.uint16)
         values = (self.prints.view(np.uint16).reshape(-1, BLOCKS)[:, :, None] ^ flips).transpose(1, 0, 2)
         order = np.argsort(values.reshape(BLOCKS, -1), axis=1, kind="stable")
-        self.entry = order // len(flips)
-        self.counts = [np.bincount(v.ravel(), minlength=1 << BLOCK_BITS) for v in values]
-        self.starts = [np.cumsum(n) - n for n in self.counts]
-        self.filed = [n > 0 for n in self.counts]
+        self.entry = (order // len(flips)).astype(np.int32)
+        counts = [np.bincount(v.ravel(), minlength=1 << BLOCK_BITS) for v in values]
+        self.starts = [np.concatenate(([0], np.cumsum(n))).astype(np.int32) for n in counts]
+        self.filed = [n > 0 for n in counts]
 
     def near(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """(window, entry) pairs within the radius."""
@@ -142,7 +142,9 @@ class _Windows:
         for block in range(BLOCKS):
             values = np.ascontiguousarray(prints.view(np.uint16)[block::BLOCKS])
             at = np.flatnonzero(self.filed[block][values])
-            first, n = self.starts[block][values[at]], self.counts[block][values[at]]
+            value = values[at].astype(np.int32)
+            first = self.starts[block][value]
+            n = self.starts[block][value + 1] - first
             window = np.repeat(at, n)
             entry = self.entry[block][np.repeat(first - np.cumsum(n) + n, n) + np.arange(len(window))]
             close = np.flatnonzero(np.bitwise_count(prints[window] ^ self.prints[entry]) <= RADIUS)
@@ -156,6 +158,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], similarity: float):
         self.similarity = similarity
         self.items, self.longest, by_size = [], 0, {}
+        self.short: dict[int, list[tuple[int, int]]] = {}  # (item, words) of items of fewer words than a shingle
         for item_id, text in items:
             hashes = words.words(np.frombuffer(text.encode(), np.uint8))
             if len(hashes) >= words.SHINGLE_WORDS:
@@ -167,6 +170,9 @@ class ItemIndex:
                     by_size.setdefault(size, []).extend((int(p), len(self.items), first + offset) for offset, p in enumerate(prints))
                     self.longest = max(self.longest, end - first)
                 self.items.append(_Item(item_id, hashes))
+            elif len(hashes):
+                self.short.setdefault(int(words.shingles(hashes)[0]), []).append((len(self.items), len(hashes)))
+                self.items.append(_Item(item_id, hashes))
         self.windows = {size: _Windows(entries) for size, entries in sorted(by_size.items())}
 
     def _starts(self, texts: pa.Array) -> list[dict[int, set[int]]]:
@@ -184,6 +190,9 @@ class ItemIndex:
         """For each text its best passage of each item: {item: (similarity, first word, words)}."""
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for row, (text, starts) in enumerate(zip(words.texts(texts), self._starts(texts))):
+            if self.short and text is not None and 0 < len(text.tobytes().split(None, words.SHINGLE_WORDS - 1)) < words.SHINGLE_WORDS:
+                whole = int(words.shingles(words.words(text))[0])
+                found[row] = {item: (1.0, 0, n) for item, n in self.short.get(whole, ())}
             hashes = words.words(text) if starts else ()
             if len(hashes) >= words.SHINGLE_WORDS:
                 shingles = words.shingles(hashes)
@@ -206,8 +215,9 @@ def _finder(index: ItemIndex):
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", similarity: float = 0.8, id_col: str = "item_id", item_col: str = "text", column: str = "leaks") -> DataFrame:
     """``docs`` with ``leaks`` (or another ``column``, replaced if it exists): the benchmark items that each text holds, with the best passage of each.
 
-    Null and short texts hold none.  Items of fewer than five words, or null, are
-    ignored, as any text may hold those; repeated items are each reported.  The
+    Null and short texts hold none.  Items of fewer than five words are
+    found only in texts that consist of them, as any text may hold those; null and
+    empty ones nowhere; repeated items are each reported.  The
     documents are read in place.  A benchmark of more than ITEMS_A_PASS items or
     CHARACTERS_A_PASS characters is looked up in several passes one after the other,
     each of which writes what it finds, so that only one pass's items are in memory;

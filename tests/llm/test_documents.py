@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import pickle
 import random
 import re
 import weakref
@@ -119,12 +120,12 @@ def test_benchmark_passages_are_found_anywhere(spark):
     items = {i: " ".join(prose(100 + i, 12 + 3 * i)) for i in range(12)} | {50: None, 51: "too short", 52: ""}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     texts = {i: " ".join([*prose(i, 40 + i), items[i].upper(), *prose(i + 50, 25)]) for i in range(12)}
-    texts |= {20: None, 21: "", 22: "too short", 23: " ".join(prose(7, 20_000)), 24: f"{items[3]} {items[4]} {items[3]}", 25: " ".join(items[5].split()[:8])}
+    texts |= {20: None, 21: "", 22: "too short", 23: " ".join(prose(7, 20_000)), 24: f"{items[3]} {items[4]} {items[3]}", 25: " ".join(items[5].split()[:8]), 26: "not too short"}
     docs = table(spark, texts)
     found = {(r.doc_id, r.item_id): r.first_word for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
-    assert found == {(i, i): 40 + i for i in range(12)} | {(24, 3): 0, (24, 4): 21}
+    assert found == {(i, i): 40 + i for i in range(12)} | {(24, 3): 0, (24, 4): 21, (22, 51): 0}
     clean = decontamination.drop_contaminated(docs, benchmark)
-    assert {r.doc_id for r in clean.collect()} == {20, 21, 22, 23, 25} and clean.columns == docs.columns
+    assert {r.doc_id for r in clean.collect()} == {20, 21, 23, 25, 26} and clean.columns == docs.columns
     assert decontamination.benchmark_leaks(docs, benchmark.limit(0)).count() == 0
 
 
@@ -162,6 +163,32 @@ def test_a_large_benchmark_is_held_one_pass_at_a_time(spark, monkeypatch):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [20, 21]
 
 
+@pytest.mark.parametrize("n_words", [14, 40, 1000])
+def test_the_index_of_one_pass_is_small(n_words):
+    vocabulary, characters = prose(3, 5_000), decontamination.CHARACTERS_A_PASS // 10
+    rng, items = random.Random(4), []
+    while characters > 0 and len(items) < decontamination.ITEMS_A_PASS // 10:
+        items.append((len(items), " ".join(rng.choices(vocabulary, k=n_words + rng.randrange(n_words // 7 + 1)))))
+        characters -= len(items[-1][1])
+    tenth, hundredth = (len(pickle.dumps(decontamination.ItemIndex(part, 0.8))) for part in (items, items[::10]))
+    per_item = (tenth - hundredth) / (len(items) - len(items[::10]))
+    assert tenth + 9 * len(items) * per_item < 100_000_000
+
+
+def test_edited_items_are_found(spark):
+    rng, items, texts = random.Random(6), {}, {}
+    for i in range(300):
+        item = prose(1000 + i, rng.randint(20, 120))
+        copy = list(item)
+        copy[rng.randrange(len(copy))] = "changed"
+        sets = [shingle_set(" ".join(w)) for w in (item, copy)]
+        if len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1]):
+            items[i], texts[i] = " ".join(item), " ".join([*prose(2000 + i, rng.randint(0, 60)), *copy, *prose(3000 + i, 40)])
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(table(spark, texts), benchmark).collect()}
+    assert len(texts) > 150 and found <= {(i, i) for i in texts} and len(found) >= 0.99 * len(texts)
+
+
 def test_every_near_fingerprint_is_found():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**63, 300, dtype=np.uint64)
