@@ -12,6 +12,8 @@ takes the rows that its N reaches.  Runs with equal N and ranking get equal rows
 
 from __future__ import annotations
 
+import sys
+from contextlib import ExitStack, closing
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,8 +64,8 @@ def rows_of_runs(ranked: DataFrame, valid: DataFrame, few: bool) -> DataFrame:
     return dealt.join(salted, ["ranking", "part"]).where(reached)
 
 
-def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(report rows of every valid run, decisions of every run).
+def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(report rows of every valid run, decisions of every run, the ranked rows that the runs share).
 
     ``runs`` has run_id, env_arg, n_arg, ranking; ``lines`` has ``line``.
     Each ranking is ranked once, up to the largest N asked of it, and kept; runs
@@ -79,14 +81,32 @@ def requested_reports(runs: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
         # shared folder rather than scan, parse and count the lines again.
         pair_counts = pair_counts.checkpoint()
     parts = [ranked_rows(counts_by_ranking(pair_counts, name), name, int(largest)) for name, largest in sorted(wanted.items())]
-    columns = "run_id bigint, ranking string, hostname string, url string, accessDate date, count bigint"
-    if not parts:
-        return runs.sparkSession.createDataFrame([], columns), decisions
-    ranked = parts[0]
-    for part in parts[1:]:
+    ranked = runs.sparkSession.createDataFrame([], "ranking string, hostname string, url string, accessDate date, count bigint, rank int")
+    for part in parts:
         ranked = ranked.unionByName(part)
-    rows = rows_of_runs(ranked.checkpoint(), valid, sum(r.runs for r in asked) <= BROADCAST_RUNS)
-    return rows.select(*RUN_REPORT_COLUMNS, "rank", "sink"), decisions
+    ranked = ranked.checkpoint()
+    rows = rows_of_runs(ranked, valid, sum(r.runs for r in asked) <= BROADCAST_RUNS)
+    return rows.select(*RUN_REPORT_COLUMNS, "rank", "sink"), decisions, ranked
+
+
+def print_runs(ranked: DataFrame, decisions: DataFrame, out: TextIO | None = None) -> None:
+    """Print every row of every console run: by run, then day (NULL day last), then rank.
+
+    Many runs ask for the same rows.  Each ranking's rows are fetched once, up to
+    the largest N that a console run asks of it, and printed for every run from there.
+    """
+    out = out if out is not None else sys.stdout
+    printed = decisions.where(F.col("valid") & (F.col("sink") == "console")).select("run_id", "top_n", "ranking_used")
+    largest = printed.groupBy("ranking_used").agg(F.max("top_n").alias("n")).collect()
+    out.write("\t".join(RUN_REPORT_COLUMNS) + "\n")
+    with ExitStack() as opened:
+        lines = {}
+        for name, n in largest:
+            rows = ranked.where((F.col("ranking") == name) & (F.col("rank") <= n)).orderBy(F.col("accessDate").asc_nulls_last(), "rank")
+            lines[name] = opened.enter_context(closing(console.RankedLines(rows.select(*RUN_REPORT_COLUMNS[1:]), "accessDate")))
+        for run_id, n, name in printed.orderBy("run_id").toLocalIterator():
+            out.writelines(f"{run_id}\t{line}" for line in lines[name].top(n))
+    out.flush()
 
 
 def serve_runs(
@@ -105,21 +125,18 @@ def serve_runs(
     a distributed range sort, so a run asking for every row of a large table
     is written by many tasks (part files in order) rather than by one.
     """
-    rows, decisions = requested_reports(runs, lines)
+    rows, decisions, ranked = requested_reports(runs, lines)
     decisions.where(~F.col("valid")).select("run_id", "reason").write.mode("overwrite").parquet(
         f"{work_dir}/invalid_runs"
     )
-    kept = rows
-    order = ["run_id", F.col("accessDate").asc_nulls_last(), "rank"]
-    printed = kept.where(F.col("sink") == "console").orderBy(*order).select(*RUN_REPORT_COLUMNS)
-    console.print_report(printed, (), out)
+    print_runs(ranked, decisions, out)
     (
-        kept.where(F.col("sink") == "csv")
-        .orderBy(*order)
+        rows.where(F.col("sink") == "csv")
+        .orderBy("run_id", F.col("accessDate").asc_nulls_last(), "rank")
         .select("run_id", "hostname", "url", "accessDate", "count")
         .write.mode("overwrite")
         .options(**WRITE_OPTIONS)
         .partitionBy("run_id")
         .csv(f"{work_dir}/reports")
     )
-    return kept.select(*RUN_REPORT_COLUMNS)
+    return rows.select(*RUN_REPORT_COLUMNS)

@@ -59,3 +59,32 @@ def test_many_runs_get_the_same_rows_as_few(spark, scratch, monkeypatch):
     monkeypatch.setattr(runs, "BROADCAST_RUNS", 0)
     many = collections.Counter(map(tuple, runs.requested_reports(job_runs, lines)[0].collect()))
     assert many == few
+
+
+def test_rows_that_console_runs_share_are_fetched_once(spark, scratch, monkeypatch):
+    # Made-up requests and runs.
+    lines = spark.createDataFrame([(f'h{i} - - [0{1 + i % 3}/Jul/2025:00:00:00 +0000] "GET /{i} HTTP/1.0" 200 1',) for i in range(30)], "line string")
+    job_runs = spark.createDataFrame([(i, "local", str(4 + i), "pairs") for i in range(20)], "run_id bigint, env_arg string, n_arg string, ranking string")
+    fetched = []
+    fetch = type(lines).toLocalIterator
+
+    def counted(df, *args):
+        for row in fetch(df, *args):
+            fetched.append(row)
+            yield row
+
+    monkeypatch.setattr(type(lines), "toLocalIterator", counted)
+    buf = io.StringIO()
+    rows = runs.serve_runs(spark, job_runs, lines, scratch, buf).collect()
+    printed = buf.getvalue().splitlines()[1:]
+    assert sorted(printed) == sorted("\t".join("NULL" if v is None else str(v) for v in row) for row in rows)
+    order = [(int(run), day) for run, _, _, _, day, _ in (line.split("\t") for line in printed)]
+    assert order == sorted(order)
+    assert len(printed) == sum(3 * min(4 + i, 10) for i in range(20))
+    assert len(fetched) <= 30 + 20  # the ranked rows and the runs
+
+
+def test_no_valid_run_gives_no_rows(spark, scratch):
+    job_runs = spark.createDataFrame([(1, "local", "0", "pairs")], "run_id bigint, env_arg string, n_arg string, ranking string")
+    lines = spark.createDataFrame([("made up",)], "line string")
+    assert runs.serve_runs(spark, job_runs, lines, scratch, io.StringIO()).collect() == []
