@@ -71,6 +71,16 @@ def test_counts_and_report_survive_a_restart(spark, scratch):
     )
 
 
+def test_a_batch_uploads_only_changes_of_the_counts(spark, scratch):
+    table = daily.DailyCountsTable(os.path.join(scratch, "counts"))
+    checkpoint = os.path.join(scratch, "ckpt")
+    land(os.path.join(scratch, "landing"), 0, BATCHES[0])
+    run(spark, scratch, lambda s: daily.start_daily_counts_stream(s, table, checkpoint, available_now=True))
+    stored = [name for _, _, names in os.walk(os.path.join(checkpoint, "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in stored)
+    assert all(spark.conf.get(setting, None) is None for setting in daily.STATE_SETTINGS)
+
+
 def test_quarantine_stream_once_per_row(spark, scratch):
     start = lambda s: daily.start_quarantine_stream(
         s, os.path.join(scratch, "quarantine"), os.path.join(scratch, "ckpt"), available_now=True
