@@ -104,26 +104,23 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["id", "shingles"])
 
 
-def _marked(ids: DataFrame) -> DataFrame:
-    """A bitmap of the hashes of ``ids``, MARKS bits in rows of 4 KB."""
-    return ids.groupBy(_mark("id", MARK_ROW_BITS, row=True)).agg(F.bitmap_construct_agg(_mark("id", MARK_ROW_BITS)).alias("marks"))
+def _with_marks(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_marked``, true for rows whose id is in ``ids`` and for a few others.
 
-
-def _mark(column: str, row_bits: int, row: bool = False):
-    place = F.pmod(F.xxhash64(column), F.lit(MARKS))
-    return F.floor(place / row_bits).alias("row") if row else place % row_bits
+    Texts stay where they are read: what is sent to them is a bitmap of hashed ids,
+    MARKS bits (4 MB) in rows of 4 KB, however many ids there are.
+    """
+    place = F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(MARKS))
+    row, bit = F.floor(place / MARK_ROW_BITS), place % MARK_ROW_BITS
+    marks = ids.groupBy(row.alias("_row")).agg(F.bitmap_construct_agg(bit).alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.call_function("getbit", byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return docs.join(F.broadcast(marks), row == F.col("_row"), "left").select(*docs.columns, marked.alias("_marked"))
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(id, shingles) of the documents in ``ids``, and of a few others.
-
-    Texts stay where they are read: what is sent to them is a bitmap of hashed ids,
-    4 MB however many ids there are.
-    """
-    bit = _mark("id", MARK_ROW_BITS)
-    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = docs.withColumn("row", _mark("id", MARK_ROW_BITS, row=True)).join(F.broadcast(_marked(ids)), "row")
-    wanted = marked.filter(F.call_function("getbit", byte, (bit % 8).cast("int")) == 1).select("id", "text")
+    """(id, shingles) of the documents in ``ids``, and of a few others."""
+    wanted = _with_marks(docs, "id", ids).filter("_marked").select("id", "text")
     return wanted.mapInArrow(_shingle_sets, "id long, shingles array<long>")
 
 
@@ -240,7 +237,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     all stay, as do different texts under one id if one of them is kept.
     """
     copies = saved(near_duplicates(docs, id_col, text_col, percent).groupBy(id_col).agg(F.count_if("kept").alias("copies")), "kept")
-    once = docs.join(copies.filter("copies <> 1").select(id_col), id_col, "left_anti")
+    others = copies.filter("copies <> 1").select(id_col)
+    told = _with_marks(docs, id_col, others)
+    # Only the few rows that may have to go are shuffled with their texts.
+    doubtful = told.filter("_marked").select(docs.columns).join(others, id_col, "left_anti").select(docs.columns)
+    once = told.filter("not _marked").select(docs.columns).union(doubtful)
     repeated = copies.filter((F.col("copies") > 1) & F.col(id_col).isNotNull()).select(id_col)
     if repeated.isEmpty():
         return once

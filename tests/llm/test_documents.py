@@ -108,6 +108,19 @@ def test_repeated_rows_and_missing_ids_lose_no_text(spark):
     assert near_duplicates.near_duplicates(docs).filter("kept is null").count() == 0
 
 
+def test_texts_that_stay_are_not_moved_to_drop_the_others(spark):
+    texts = {i: " ".join(prose(i, 30)) for i in range(40, 0, -1)}
+    texts[0] = texts[7] + " end"
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with more ids than fit into a broadcast
+    try:
+        kept = [r.doc_id for r in near_duplicates.drop_near_duplicates(table(spark, texts).coalesce(1)).collect()]
+    finally:
+        spark.conf.set(threshold, before)
+    assert kept == [i for i in texts if i != 7]  # still in the order in which they are read
+
+
 def test_dropping_stages_leave_columns_of_their_own_names_alone(spark):
     docs = table(spark, {1: " ".join(prose(1, 30)), 2: "12"}).selectExpr("doc_id", "text", "'aa' AS lang", "7 AS score", "8 AS leaks")
     left = languages.drop_unidentified(docs, languages.learn_languages(docs))
