@@ -19,13 +19,15 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,11 +41,16 @@ FILE_TOKENS = 4_000_000
 BLOCK_BITS = 1 << 16
 # Words whose ids a Python worker remembers, in all its tasks.
 _REMEMBERED = 1_000_000
-_TEXTS_AT_ONCE, _PART_CHARACTERS = 256, 1_000_000
+_TEXTS_AT_ONCE, _PART_CHARACTERS = 2048, 8_000_000
 # Unicode's white space, and letters that every library takes for letters.
 _SPACE, _LETTER = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481"
 # Pieces that a byte-level tokenizer never looks across: words with the space before them, what follows a word's letters, and white space.
 _PIECE = re.compile(rf" ?[{_LETTER}]+(?=[{_SPACE}.,;:!?]|\Z)| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+# Byte 255, which no UTF-8 text holds, marks cuts: before spaces, between a word and the sign after it, and around a line end before a word.
+_CUTS = ((b"([A-Za-z])([.,;:!?])", b"\\1\xff\\2"), (b"\n([A-Za-z])", b"\xff\n\xff\\1"))
+# White space on both sides of a space may belong together, so such texts are cut into pieces instead.
+_AMID_SPACE = rf"[{_SPACE}] (?:[{_SPACE}]|\z)"
+_WORD = re.compile(rf" ?[{_LETTER}]+")
 _WORD_GAP = re.compile(rf"(?<=[{_LETTER}])(?= [{_LETTER}])")
 
 
@@ -72,6 +79,11 @@ class Encoder:
         config = json.loads(tokenizer)
         split = config["pre_tokenizer"] or {}
         self.by_word = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and config["normalizer"] is None
+        if self.by_word:
+            self.model = self.tokenizer.model
+            # How the tokenizer spells the bytes of letters and of the space for its model.
+            spell = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0x482)) if c == " " or _WORD.fullmatch(c)}
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -81,18 +93,46 @@ class Encoder:
         """The ids of each text as little-endian 32-bit numbers."""
         if not self.by_word:
             return list(self._encode(texts))
-        if max(map(len, texts), default=0) > _PART_CHARACTERS:
-            return [b"".join(self._encode_words([part])[0] for part in _parts(text)) for text in texts]
-        return self._encode_words(texts)
+        if sum(map(len, texts)) <= _PART_CHARACTERS:
+            return self._encode_words(texts)
+        if len(texts) == 1:
+            return [b"".join(self._encode_words([part])[0] for part in _parts(texts[0]))]
+        half = len(texts) // 2
+        return self(texts[:half]) + self(texts[half:])
 
     def _encode_words(self, texts: list[str]) -> list[bytes]:
-        pieces = [_PIECE.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(pieces)).difference(self.known))
+        whole = pa.array([text.encode() for text in texts], pa.binary())
+        marked = pc.replace_substring(whole, b" ", b"\xff ")
+        for pattern, cut in _CUTS:
+            marked = pc.replace_substring_regex(marked, pattern, cut)
+        words = pc.split_pattern(marked, b"\xff")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        _, ends, joined = pa.array([self.known[word] for word in distinct], pa.large_binary()).take(coded.indices).buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        encoded = [joined[a:b].to_pybytes() for a, b in pairwise(bounds)]
+        for at in np.flatnonzero(pc.match_substring_regex(whole.cast(pa.string()), _AMID_SPACE)):
+            pieces = _PIECE.findall(texts[at])
+            self._learn(pieces)
+            encoded[at] = b"".join(map(self.known.__getitem__, pieces))
+        return encoded
+
+    def _learn(self, words: list[str]) -> None:
+        """Make the ids of ``words`` known."""
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > _REMEMBERED:
             self.known.clear()
-            new = list(set(chain.from_iterable(pieces)))
-        self.known.update(zip(new, self._encode(new)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in pieces]
+            new = set(words)
+        mixed = {word: _PIECE.findall(word) for word in new if not _WORD.fullmatch(word)}
+        pieces = set(chain.from_iterable(mixed.values())).difference(self.known, new.difference(mixed))
+        others = [piece for piece in pieces if not _WORD.fullmatch(piece)]
+        self.known.update(zip(others, self._encode(others)))
+        for word in chain(new.difference(mixed), pieces.difference(others)):  # the tokenizer would hand it to its model whole
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+            self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, parts in mixed.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
 
 
 @lru_cache(maxsize=1)

@@ -136,6 +136,16 @@ def test_words_give_the_tokens_of_the_whole_text(name, monkeypatch):
         assert np.frombuffer(tokens, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text[:80])
 
 
+def test_plain_words_go_straight_to_the_model(tokenizer_path, monkeypatch):
+    with open(tokenizer_path, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    split, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: encode(split.extend(texts) or texts))
+    text = "Größe matters, она said.\nDon't ask  why 12 times"
+    assert encoder([text]) == list(encode([text]))
+    assert {piece.strip() for piece in split} <= {"", ",", ".", "Don't", "12"}
+
+
 def test_token_files_answer_without_being_decoded(spark, tmp_path, tokenizer_path):
     from tokenizers import Tokenizer
 
