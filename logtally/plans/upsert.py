@@ -1,10 +1,12 @@
 """A daily top-N report table kept current as batches of log lines land.
 
 A batch's counts are added to the stored counts of the same keys, and only these
-new totals are appended to the counts table; only its files of the batch's days are read.  The days a batch touches -- the
-NULL day included -- are re-ranked and only those day partitions of the report
-table are replaced; other days keep their rows and files.  Applying the latest
-batch again writes the same rows, so a retried batch is never counted twice.
+new totals are appended to the counts table; only its files of the batch's days
+are read, and their rows are shuffled once, together with the batch's.  The days
+a batch touches -- the NULL day included -- are re-ranked and only those day
+partitions of the report table are replaced; other days keep their rows and
+files.  Applying the latest batch again writes the same rows, so a retried batch
+is never counted twice.
 Batch ids must increase from one batch to the next.
 """
 
@@ -29,9 +31,10 @@ class DailyTopPairsTable:
         days = days_of(added)
         if not days:
             return
-        before = self._table.counts.before(lines.sparkSession, batch_id, day_filter(days))
-        both = before.withColumn("added", F.lit(0)).unionByName(added.withColumn("count", F.lit(0)))
-        totals = both.groupBy(*counts.PAIR_KEYS, "accessDate").agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
+        stored = self._table.counts.versions(lines.sparkSession, batch_id).where(F.col("batch_id") < int(batch_id)).where(day_filter(days))
+        both = stored.drop("batch_id").withColumn("added", F.lit(0)).unionByName(added.withColumn("count", F.lit(0)))
+        # Stored counts only rise: the largest is the current one.
+        totals = both.groupBy(*counts.PAIR_KEYS, "accessDate").agg(F.max("count").alias("count"), F.sum("added").alias("added"))
         changed = totals.where("added > 0").withColumn("count", F.col("count") + F.col("added"))
         self._table.publish(changed, batch_id)
 

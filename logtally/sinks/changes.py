@@ -70,9 +70,13 @@ class ChangeTable:
 
     def before(self, spark: SparkSession, batch_id: int, where=None) -> DataFrame:
         """The rows as they were before a batch, also if it has been written already."""
+        earlier = self.versions(spark, batch_id).where(f"batch_id < {int(batch_id)}")
+        return self.current(earlier if where is None else earlier.where(where))
+
+    def versions(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """All versions, each with its ``batch_id``, in the span of a batch: enough to know the current rows."""
         self._begin(spark, batch_id)
-        versions = self._versions(spark, batch_id // self.batches_per_span).where(f"batch_id < {int(batch_id)}")
-        return self.current(versions if where is None else versions.where(where))
+        return self._versions(spark, batch_id // self.batches_per_span)
 
     def _begin(self, spark: SparkSession, batch_id: int) -> None:
         """Store the current rows if the batch is the first of its span; once only, as others may be reading them."""

@@ -87,3 +87,20 @@ def test_a_batch_writes_only_changed_counts(spark, scratch):
     assert sorted((r.batch_id, r.hostname, r["count"]) for r in written) == [
         (0, "a", 1), (0, "b", 1), (0, "c", 1), (1, "b", 3), (1, "d", 1), (1, "e", 1), (2, "f", 1),
     ]
+
+
+def test_a_day_is_ranked_from_each_batch_s_leading_counts(spark, scratch):
+    # Made-up requests of one day: "b" overtakes "a" in the second batch, among many hosts with one request.
+    batches = [["a"] * 3 + ["b"] * 2, ["b"] * 2 + [f"h{k}" for k in range(50)], ["d"]]
+    frames = [spark.createDataFrame([(line(host, "/x", 1),) for host in batch], "line string") for batch in batches]
+    counts_path = os.path.join(scratch, "counts")
+    first = DailyTopPairsTable(counts_path, os.path.join(scratch, "report-a"), n=1)
+    first.apply(frames[0], 0)
+    first.apply(frames[1], 1)
+    # A report that lacks the day, as after an interrupted replacement.
+    second = DailyTopPairsTable(counts_path, os.path.join(scratch, "report-b"), n=1)
+    latest, ranked = second._table._latest, []
+    second._table._latest = lambda rows: (ranked.append(rows.count()), latest(rows))[1]
+    second.apply(frames[2], 2)
+    assert [(r.hostname, r["count"]) for r in second.read(spark).collect()] == [("b", 4)]
+    assert ranked == [3]  # one of each batch
