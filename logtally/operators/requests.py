@@ -17,13 +17,17 @@ POSITION = ("file_name", "line_no")
 _BLOCK_LINES = 1_000_000
 
 
-def once_per_position(lines: DataFrame) -> DataFrame:
+def once_per_position(lines: DataFrame, together: tuple[str, ...] = ()) -> DataFrame:
     """``lines`` with one row for each (file_name, line_no); rows of one position must be equal.
 
     Lines are brought together in long runs of a file, which mostly cover one
     day: a table partitioned by day can then be written without another shuffle,
-    and a file with most of the lines is spread over many tasks.
+    and a file with most of the lines is spread over many tasks.  Columns named in
+    ``together`` bring them together instead, for a caller that goes on to group by
+    these.
     """
+    if together:
+        return lines.repartition(*together).distinct()
     run = F.floor(F.col("line_no") / _BLOCK_LINES)
     return lines.withColumn("__run", run).repartition("file_name", "__run").distinct().drop("__run")
 

@@ -84,6 +84,35 @@ def test_paths_pass_over_images_keep_reloads_and_end_with_the_visit(spark):
     assert sorted(map(tuple, found.collect())) == sorted((path, 2) for path in stretches)
 
 
+@pytest.mark.parametrize("run_steps", [1, 2, 3])
+def test_paths_cross_the_runs_that_steps_are_cut_into(spark, monkeypatch, run_steps):
+    monkeypatch.setattr(paths, "RUN_STEPS", run_steps)
+    pages = ["/a", "/b", "/b", "/c", "/d", "/a"]
+    rows = log(spark, *[(host, at(f"10:00:{second:02}"), url, "200 1") for host in ("x", "y") for second, url in enumerate(pages)])
+    found = paths.frequent_paths(paths.page_steps(requests.typed_requests(rows, keep=requests.POSITION)))
+    stretches = {" ".join(pages[i:j]) for i in range(6) for j in range(i + 2, 7)}
+    assert sorted(map(tuple, found.collect())) == sorted((path, 2) for path in stretches)
+
+
+def test_paths_count_visits_not_requests_copies_or_lines_without_a_time(spark):
+    reloads = [("x", at(f"10:00:{second:02}"), url, "200 1") for second, url in enumerate(["/a", "/b"] * 3)]
+    rows = log(spark, *reloads, ("y", at("10:00:00"), "/b", "200 1"), ("y", at("25:00:00"), "/c", "200 1"), ("y", at("10:00:01"), "/c", "200 1"), ("z", at("10:00:00"), "/b", "200 1"), ("z", at("10:00:01"), "/c", "200 1"))
+    lines = rows.union(rows).union(spark.createDataFrame([("f", 99, None), ("f", 100, "")], rows.schema))
+    steps = paths.page_steps(requests.typed_requests(lines, keep=requests.POSITION))
+    assert steps.count() == 10
+    assert list(map(tuple, paths.frequent_paths(steps).collect())) == [("/b /c", 2)]
+
+
+def test_requests_are_shuffled_once_to_become_steps(spark):
+    rows = log(spark, *[("x", at("10:00:00"), url, "200 1") for url in ("/a", "/b")])
+    steps = paths.page_steps(requests.typed_requests(rows, keep=requests.POSITION))
+    steps.collect()
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    # Besides the requests only their minutes are shuffled: by host to find the visits, and back unless they are few.
+    assert len(shuffles) <= 3 and sum("REPARTITION_BY_COL" in line for line in shuffles) == 1 and "ReusedExchange" in plan
+
+
 def test_no_paths_without_requests(spark):
     assert paths.frequent_paths(paths.page_steps(requests.typed_requests(log(spark, ("x", at("25:00:00"), "/", "200 1")), keep=requests.POSITION))).isEmpty()
 
