@@ -97,6 +97,20 @@ def test_corrupt_and_undecodable_primaries_fall_back(spark, scratch):
     assert [r.line for r in failover.load_with_failover(cat).collect()] == ["caf\xe9", "caf\xe9"]
 
 
+def test_failures_are_counted_while_lines_are_written(spark, scratch, monkeypatch):
+    good = "file://" + write(os.path.join(scratch, "good.log"), b"a\n\nb\n")
+    cat = catalogue(spark, [(1, "good", "UTF-8", good, None), (2, "bad", "UTF-8", None, None), (3, "bad", None, "file:///missing", None)])
+    counted, check = [], failover.require_all_loaded
+    monkeypatch.setattr(failover, "require_all_loaded", lambda choices, failures=None: counted.append(failures))
+    for some, lines in (("file_id = 1", ["", "a", "b"]), ("file_id = 0", []), ("true", ["", "a", "b"])):
+        assert sorted(r.line for r in failover.load_with_failover(cat.where(some)).collect()) == lines
+    assert counted == [0, 0, 2]
+    unreadable = spark.range(1).selectExpr("CAST(raise_error('read') AS string) AS source", "'f' AS file_name", "'' AS error")
+    check(unreadable, failures=0)
+    with pytest.raises(Exception, match="read"):
+        check(unreadable)
+
+
 def test_each_source_is_opened_once_and_the_mirror_only_if_needed(monkeypatch):
     opened = []
 
